@@ -22,7 +22,7 @@ from isotherm.operators import (
     with_position,
 )
 from isotherm.operators.ordering import cluster_by_key
-from isotherm.sources import tables
+from isotherm.sources import files, tables
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,14 +91,13 @@ def file_year_partials_of(lines: DataFrame) -> DataFrame:
 
 
 def file_year_partials(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Summaries per archive file, station and year; written as a table when ``output`` is given.
+    """Summaries per archive file, station and year, written as a table and read back.
 
     The written table has the columns of the stored summaries, so the two can
-    be read and merged together.
+    be read and merged together. ``output`` defaults to a fresh scratch folder.
     """
     partials = file_year_partials_of(_lines(spark, folder))
-    if output is None:
-        return partials
+    output = output or files.scratch_path(spark, "file-year-summaries")
     partials.write.mode("overwrite").parquet(output)
     return partials.sparkSession.read.parquet(output)
 

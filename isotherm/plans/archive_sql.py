@@ -63,6 +63,10 @@ _MEANS = f"{mean_sql('sum_tmin', 'count_tmin')} AS mean_tmin, {mean_sql('sum_tma
 
 STATION_MEANS_SQL = _SLOTTED + f", {_STATION_TOTALS} SELECT station_id, {_MEANS} FROM totals"
 
+STATION_MEANS_AND_COUNTS_SQL = (
+    _SLOTTED + f", {_STATION_TOTALS} SELECT station_id, {_MEANS}, count_tmin, count_tmax FROM totals"
+)
+
 _YEAR_TOTALS = f"totals AS (SELECT station_id, year, {SUMS} FROM slots GROUP BY station_id, year) "
 _YEAR_MEANS = f"means AS (SELECT station_id, year, {_MEANS} FROM totals) "
 
@@ -91,3 +95,14 @@ SERIES_LINES_SQL = (
 )
 
 REPORT_LINES_SQL = f"SELECT line FROM ({MEANS_LINES_SQL})"
+
+# Java's String.hashCode of the station over its characters (stations are
+# Basic Multilingual Plane text, one UTF-16 unit per character), then |h rem 5|.
+_UNITS = "list_transform(string_split(station_id, ''), c -> unicode(c))"
+_UNSIGNED = f"list_reduce(list_prepend(0::BIGINT, {_UNITS}), (acc, x) -> (acc * 31 + x) % 4294967296)"
+_SIGNED = f"(CASE WHEN {_UNSIGNED} >= 2147483648 THEN {_UNSIGNED} - 4294967296 ELSE {_UNSIGNED} END)"
+
+REDUCER_LAYOUT_SQL = (
+    f"SELECT station_id, CAST(CASE WHEN station_id = '' THEN 0 ELSE abs({_SIGNED} % 5) END AS INTEGER) AS shard, "
+    f"line FROM ({SERIES_LINES_SQL})"
+)

@@ -8,6 +8,7 @@ run on the driver; rows are always read and written by Spark tasks.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
     It is the session's ``spark.checkpoint.dir`` (or the directory given to
-    ``SparkContext.setCheckpointDir``); a job that needs scratch space fails
-    with a clear message when neither is set.
+    ``SparkContext.setCheckpointDir``). When neither is set, a local-mode
+    session gets a temporary folder of its own; on a cluster a job that
+    needs scratch space fails with a clear message.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder serves every task.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="isotherm-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
