@@ -98,8 +98,8 @@ REPORT_LINES_SQL = f"SELECT line FROM ({MEANS_LINES_SQL})"
 
 # Java's String.hashCode of the station over its characters (stations are
 # Basic Multilingual Plane text, one UTF-16 unit per character), then |h rem 5|.
-_UNITS = "list_transform(string_split(station_id, ''), c -> unicode(c))"
-_UNSIGNED = f"list_reduce(list_prepend(0::BIGINT, {_UNITS}), (acc, x) -> (acc * 31 + x) % 4294967296)"
+_UNITS = "list_transform(string_split(station_id, ''), lambda c: unicode(c))"
+_UNSIGNED = f"list_reduce(list_prepend(0::BIGINT, {_UNITS}), lambda acc, x: (acc * 31 + x) % 4294967296)"
 _SIGNED = f"(CASE WHEN {_UNSIGNED} >= 2147483648 THEN {_UNSIGNED} - 4294967296 ELSE {_UNSIGNED} END)"
 
 REDUCER_LAYOUT_SQL = (

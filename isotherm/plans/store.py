@@ -70,24 +70,33 @@ def read_file_summaries(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*STORED)
 
 
-def upsert_deliveries(spark: SparkSession, folder: str, table: str, buckets: int = FILE_BUCKETS) -> DataFrame:
-    """Merge the deliveries of ``folder`` into the file summary table at ``table``.
+def replace_files(spark: SparkSession, table: str, replaced: DataFrame, new_rows: DataFrame,
+                  buckets: int = FILE_BUCKETS) -> None:
+    """Replace every path in ``replaced`` (``source_file``) by ``new_rows`` (stored layout).
 
-    Every delivered path is replaced by the summaries of its winning
-    delivery; all other rows stay as they are.
+    Only the buckets of the replaced paths are rewritten.
     """
-    replaced = current.winning_deliveries(spark, folder).select("source_file").withColumn(
-        "file_bucket", file_bucket(buckets)
-    )
-    new_rows = current.delivered_file_summaries(spark, folder, year=True).withColumn("file_bucket", file_bucket(buckets))
-    existing = spark.read.parquet(table)
+    replaced = replaced.select("source_file").distinct().withColumn("file_bucket", file_bucket(buckets))
     touched = replaced.select("file_bucket").distinct()
     kept = (
-        existing.join(touched, "file_bucket", "left_semi")
+        spark.read.parquet(table)
+        .join(touched, "file_bucket", "left_semi")
         .join(replaced.select("source_file"), "source_file", "left_anti")
     )
-    merged = kept.select(*STORED, "file_bucket").unionByName(new_rows.select(*STORED, "file_bucket"))
+    fresh = new_rows.select(*STORED).withColumn("file_bucket", file_bucket(buckets))
+    merged = kept.select(*STORED, "file_bucket").unionByName(fresh)
     _write_buckets(spark, merged, table, "file_bucket", touched)
+
+
+def upsert_deliveries(spark: SparkSession, folder: str, table: str, buckets: int = FILE_BUCKETS) -> DataFrame:
+    """Merge the deliveries of ``folder`` into the file summary table at ``table``.
+
+    Every delivered path is replaced by the summaries of its winning
+    delivery; all other rows stay as they are.
+    """
+    replaced = current.winning_deliveries(spark, folder).select("source_file")
+    new_rows = current.delivered_file_summaries(spark, folder, year=True)
+    replace_files(spark, table, replaced, new_rows, buckets)
     return read_file_summaries(spark, table)
 
 
@@ -105,11 +114,42 @@ def create_station_totals(spark: SparkSession, summaries: DataFrame, table: str,
         "station_bucket", station_bucket(buckets)
     )
     totals.repartition("station_bucket").write.mode("overwrite").partitionBy("station_bucket").parquet(table)
-    return spark.read.parquet(table).drop("station_bucket")
+    return read_station_totals(spark, table)
+
 
+def recompute_stations(spark: SparkSession, summary_table: str, totals_table: str, affected: DataFrame,
+                       buckets: int = STATION_BUCKETS) -> None:
+    """Recompute the totals of the ``affected`` stations from the file summary table.
 
-def refresh_station_totals(spark: SparkSession, folder: str, summary_table: str, totals_table: str,
-                           buckets: int = STATION_BUCKETS) -> DataFrame:
+    Only their buckets of the totals table are rewritten; a station with no
+    row left in the summary table loses its totals row.
+    """
+    affected = affected.select("station_id").distinct().withColumn("station_bucket", station_bucket(buckets))
+    recomputed = summarize(
+        read_file_summaries(spark, summary_table)
+        .join(affected.select("station_id"), "station_id", "left_semi")
+        .select("station_id", *SUMMARY),
+        "station_id",
+    ).withColumn("station_bucket", station_bucket(buckets))
+    touched = affected.select("station_bucket").distinct()
+    kept = (
+        spark.read.parquet(totals_table)
+        .join(touched, "station_bucket", "left_semi")
+        .join(affected.select("station_id"), "station_id", "left_anti")
+    )
+    columns = ["station_id", *SUMMARY, "station_bucket"]
+    _write_buckets(spark, kept.select(columns).unionByName(recomputed.select(columns)), totals_table,
+                   "station_bucket", touched)
+
+
+def stations_of_files(spark: SparkSession, summary_table: str, paths: DataFrame) -> DataFrame:
+    """Stations with a row for any of ``paths`` in the file summary table."""
+    return read_file_summaries(spark, summary_table).join(
+        paths.select("source_file").distinct(), "source_file", "left_semi"
+    ).select("station_id")
+
+
+def refresh_station_totals(spark: SparkSession, folder: str, summary_table: str, totals_table: str) -> DataFrame:
     """Apply the folder's deliveries to both tables, recomputing only affected stations.
 
     Affected stations are those in the old rows (read from the summary table
@@ -118,29 +158,20 @@ def refresh_station_totals(spark: SparkSession, folder: str, summary_table: str,
     archive lines, and written over their buckets of the totals table.
     """
     replaced = current.winning_deliveries(spark, folder).select("source_file")
-    old_stations = read_file_summaries(spark, summary_table).join(replaced, "source_file", "left_semi")
-    new_stations = current.delivered_file_summaries(spark, folder, year=False)
+    new_rows = current.delivered_file_summaries(spark, folder, year=False)
     affected = (
-        old_stations.select("station_id")
-        .unionByName(new_stations.select("station_id"))
+        stations_of_files(spark, summary_table, replaced)
+        .unionByName(new_rows.select("station_id"))
         .distinct()
-        .withColumn("station_bucket", station_bucket(buckets))
         .checkpoint(eager=True)
     )
-    summaries = upsert_deliveries(spark, folder, summary_table)
-    recomputed = summarize(
-        summaries.join(affected.select("station_id"), "station_id", "left_semi").select("station_id", *SUMMARY),
-        "station_id",
-    ).withColumn("station_bucket", station_bucket(buckets))
-    touched = affected.select("station_bucket").distinct()
-    existing = spark.read.parquet(totals_table)
-    kept = existing.join(touched, "station_bucket", "left_semi").join(
-        affected.select("station_id"), "station_id", "left_anti"
-    )
-    columns = ["station_id", *SUMMARY, "station_bucket"]
-    _write_buckets(spark, kept.select(columns).unionByName(recomputed.select(columns)), totals_table,
-                   "station_bucket", touched)
-    return spark.read.parquet(totals_table).drop("station_bucket")
+    upsert_deliveries(spark, folder, summary_table)
+    recompute_stations(spark, summary_table, totals_table, affected)
+    return read_station_totals(spark, totals_table)
+
+
+def read_station_totals(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select("station_id", *SUMMARY)
 
 
 def incremental_means_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
