@@ -7,15 +7,16 @@ distinct stored summary rows. Delivered lines that are not readable
 readings are dropped.
 
 Everything is computed at the level of per-file summaries: archive lines
-and delivered lines are first reduced to one row per file, station (and
-year) with partial aggregation in their map tasks, and only those rows
-take part in the anti-join that removes replaced files and in the final
-per-station aggregate. No raw line is ever joined.
+and delivered lines are first reduced to one row per file (or delivery),
+station (and year) with partial aggregation in their map tasks. Replacement
+is a window over those rows partitioned by path that keeps the best-ranked
+content; only delivery summaries are joined, to their manifest rows. No raw
+line is ever joined or shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators import SUMMARY, distinct_stored, measure_slots, readings, series, summarize, with_means
@@ -54,25 +55,63 @@ def delivered_file_summaries(spark: SparkSession, folder: str, *, year: bool = T
     at the level of summaries.
     """
     keys = _keys(year)
-    slots = measure_slots(accepted_readings(tables.delivery_lines(spark, folder)), keep=("delivery_id", *keys))
-    per_delivery = summarize(slots, "delivery_id", *keys)
     winners = winning_deliveries(spark, folder)
-    return per_delivery.join(winners, "delivery_id").select("source_file", *keys, *SUMMARY)
+    return delivery_summaries(spark, folder, year=year).join(winners, "delivery_id").select(
+        "source_file", *keys, *SUMMARY
+    )
+
+
+def delivery_summaries(spark: SparkSession, folder: str, *, year: bool = True) -> DataFrame:
+    """Per delivery and station (and year) summaries of its readable readings."""
+    keys = _keys(year)
+    slots = measure_slots(accepted_readings(tables.delivery_lines(spark, folder)), keep=("delivery_id", *keys))
+    return summarize(slots, "delivery_id", *keys)
+
+
+def file_generations(spark: SparkSession, folder: str, *, year: bool = True) -> DataFrame:
+    """Every candidate content of every file, ranked, with the file's best rank alongside.
+
+    Candidates are the archive summaries and distinct stored rows (rank
+    ``(0, null, null)``) and the summaries of each delivery naming the path
+    (rank ``(1, received_at, delivery_id)``), plus one marker row per
+    delivery so that a delivery with no readable reading still outranks the
+    old content. A window over the path adds ``_best``, the greatest rank.
+    The window shuffles only per-file summary rows (bounded by the stations
+    and years of one file), never raw lines, and no join touches the archive.
+    """
+    keys = list(_keys(year))
+    columns = ["source_file", *keys, *SUMMARY]
+    old_rank = F.struct(F.lit(0).alias("gen"), F.lit(None).cast("timestamp").alias("received_at"),
+                        F.lit(None).cast("long").alias("delivery_id"))
+    new_rank = F.struct(F.lit(1).alias("gen"), F.col("received_at"), F.col("delivery_id"))
+    manifest = tables.deliveries(spark, folder).select("delivery_id", "source_file", "received_at")
+    archive = archive_file_summaries(spark, folder, year=year).select(*columns)
+    stored = stored_file_summaries(spark, folder, year=year).select(*columns)
+    delivered = delivery_summaries(spark, folder, year=year).join(manifest, "delivery_id")
+    markers = manifest.select(
+        "source_file", *[F.lit(None).alias(k) for k in keys], *[F.lit(None).alias(c) for c in SUMMARY],
+        new_rank.alias("_rank"), F.lit(True).alias("_marker"),
+    )
+    candidates = (
+        archive.unionByName(stored)
+        .select(*columns, old_rank.alias("_rank"), F.lit(False).alias("_marker"))
+        .unionByName(delivered.select(*columns, new_rank.alias("_rank"), F.lit(False).alias("_marker")))
+        .unionByName(markers.select(*[F.col(c).cast(t) for c, t in archive.dtypes], "_rank", "_marker"))
+    )
+    return candidates.withColumn("_best", F.max("_rank").over(Window.partitionBy("source_file")))
 
 
 def current_file_summaries(spark: SparkSession, folder: str, *, year: bool = True) -> DataFrame:
     """Summaries per file and station (and year) of the current content of every file.
 
-    A replaced file keeps no earlier row: its archive and stored rows are
-    removed with an anti-join on the path, and its winning delivery's rows
-    take their place.
+    A file's current content is its best-ranked candidate (see
+    :func:`file_generations`): the latest delivery naming it, else its
+    archive or stored rows. A replaced file keeps no earlier row.
     """
-    replaced = winning_deliveries(spark, folder).select("source_file")
-    archive = archive_file_summaries(spark, folder, year=year).join(replaced, "source_file", "left_anti")
-    stored = stored_file_summaries(spark, folder, year=year).join(replaced, "source_file", "left_anti")
-    delivered = delivered_file_summaries(spark, folder, year=year)
-    columns = ["source_file", *_keys(year), *SUMMARY]
-    return archive.select(columns).unionByName(stored.select(columns)).unionByName(delivered.select(columns))
+    keys = _keys(year)
+    ranked = file_generations(spark, folder, year=year)
+    best = ranked.where((F.col("_rank") == F.col("_best")) & ~F.col("_marker"))
+    return best.select("source_file", *keys, *SUMMARY)
 
 
 def current_station_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,18 +134,16 @@ def replacement_sides(spark: SparkSession, folder: str, *, year: bool = True) ->
     """Old and new summaries of every replaced path, tagged ``side`` = ``old`` or ``new``.
 
     Old: the path's archive readings plus its distinct stored rows. New:
-    the readings of its winning delivery.
+    the readings of its winning delivery. A path is replaced when any
+    delivery names it.
     """
-    replaced = winning_deliveries(spark, folder).select("source_file")
-    keys = ["source_file", *_keys(year)]
-    old_archive = archive_file_summaries(spark, folder, year=year).join(replaced, "source_file", "left_semi")
-    old_stored = stored_file_summaries(spark, folder, year=year).join(replaced, "source_file", "left_semi")
-    new = delivered_file_summaries(spark, folder, year=year)
-    return (
-        old_archive.select(*keys, *SUMMARY, F.lit("old").alias("side"))
-        .unionByName(old_stored.select(*keys, *SUMMARY, F.lit("old").alias("side")))
-        .unionByName(new.select(*keys, *SUMMARY, F.lit("new").alias("side")))
+    keys = _keys(year)
+    ranked = file_generations(spark, folder, year=year).where(F.col("_best.gen") == 1)
+    old = ranked.where(F.col("_rank.gen") == 0).select("source_file", *keys, *SUMMARY, F.lit("old").alias("side"))
+    new = ranked.where((F.col("_rank") == F.col("_best")) & ~F.col("_marker")).select(
+        "source_file", *keys, *SUMMARY, F.lit("new").alias("side")
     )
+    return old.unionByName(new)
 
 
 def file_replacement_delta(spark: SparkSession, folder: str) -> DataFrame:
