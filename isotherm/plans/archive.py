@@ -150,3 +150,34 @@ def series_lines(station_series_df: DataFrame) -> DataFrame:
 def station_of_line(line: str = "line") -> F.Column:
     """The station of a report line: the text before its first comma."""
     return F.substring_index(F.col(line), ",", 1)
+
+
+def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: first and last year with a reading, years with a reading, and readings.
+
+    Counted per station and year first, so each map task pre-aggregates and
+    the distinct years never need a per-station set.
+    """
+    per_year = _readings(spark, folder, year=True).groupBy("station_id", "year").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_year.groupBy("station_id").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("years"),
+        F.sum("n").alias("readings"),
+    )
+
+
+def file_year(source_file: str = "source_file") -> F.Column:
+    """The year a by-year file stands for: its parent folder when that is four digits."""
+    text = F.regexp_extract(F.col(source_file), r"/([0-9]{4})/[^/]*$", 1)
+    return F.when(text != "", text.cast("int"))
+
+
+def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive readings whose year differs from the year of the by-year file that holds them."""
+    rows = _readings(spark, folder, year=True).withColumn("file_year", file_year())
+    return rows.where(F.col("file_year").isNotNull() & (F.col("year") != F.col("file_year"))).select(
+        "line_id", "source_file", "file_year", "station_id", "year", "element", "value"
+    )

@@ -106,3 +106,17 @@ REDUCER_LAYOUT_SQL = (
     f"SELECT station_id, CAST(CASE WHEN station_id = '' THEN 0 ELSE abs({_SIGNED} % 5) END AS INTEGER) AS shard, "
     f"line FROM ({SERIES_LINES_SQL})"
 )
+
+STATION_COVERAGE_SQL = (
+    f"WITH {readings_cte()}, per_year AS (SELECT station_id, year, count(*) AS n FROM readings "
+    "GROUP BY station_id, year) "
+    "SELECT station_id, min(year) AS first_year, max(year) AS last_year, CAST(count(*) AS BIGINT) AS years, "
+    "CAST(sum(n) AS BIGINT) AS readings FROM per_year GROUP BY station_id"
+)
+
+LATE_READINGS_SQL = (
+    f"WITH {readings_cte()}, r AS (SELECT *, TRY_CAST(regexp_extract(source_file, '/([0-9]{{4}})/[^/]*$', 1) "
+    "AS INTEGER) AS file_year FROM readings) "
+    "SELECT line_id, source_file, file_year, station_id, year, element, value FROM r "
+    "WHERE file_year IS NOT NULL AND year <> file_year"
+)

@@ -25,6 +25,8 @@ JOBS = [
     (archive.sort_by_station, archive_sql.STATIONS_IN_ORDER_SQL),
     (archive.format_means, archive_sql.MEANS_LINES_SQL),
     (archive.format_series, archive_sql.SERIES_LINES_SQL),
+    (archive.station_coverage, archive_sql.STATION_COVERAGE_SQL),
+    (archive.late_readings, archive_sql.LATE_READINGS_SQL),
 ]
 
 # Made-up observation files: a station over two files, unordered years, a gap
