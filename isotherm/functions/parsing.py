@@ -17,14 +17,10 @@ TMIN = "TMIN"
 TMAX = "TMAX"
 TEMPERATURE_ELEMENTS = (TMIN, TMAX)
 
-# Characters from U+0000 to U+0020, which a number's text may carry on either
-# side (spaces, tabs, a trailing carriage return, ...).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-
-# A readable value: optional sign, then decimal digits with an optional point
-# and optional exponent, or NaN.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NOT_A_NUMBER = r"^[+-]?NaN$"
+# The characters a readable value can contain: U+0000 to U+0020 (spaces,
+# tabs, a trailing carriage return, ... around the number), digits, point,
+# signs, the exponent letters and the letters of NaN.
+_VALUE_CHARACTERS = "".join(chr(c) for c in range(0x21)) + "0123456789.+-eENa"
 
 # A readable year: the first four characters of the date, an optional sign
 # followed by ASCII digits only.
@@ -32,8 +28,13 @@ _YEAR = r"^[+-]?[0-9]+$"
 
 
 def line_pieces(line: Column | str) -> Column:
-    """Split a line at every comma, keeping empty pieces (trailing ones too)."""
-    return F.split(F.col(line) if isinstance(line, str) else line, ",", -1)
+    """The first four comma-separated pieces of a line, then the unsplit rest.
+
+    Splitting keeps empty pieces. The limit of five means a long free-text
+    remainder after the fourth field is never cut into pieces, while the
+    first four pieces are exactly those of a full split.
+    """
+    return F.split(F.col(line) if isinstance(line, str) else line, ",", 5)
 
 
 def piece(pieces: Column, index: int) -> Column:
@@ -52,13 +53,17 @@ def read_value(raw_value: Column | str) -> Column:
 
     Characters up to U+0020 around the number are ignored. Decimal and
     exponent notation with an optional sign are read, and so is NaN.
+
+    Spark's cast from string reads Java's number syntax, which is this
+    syntax plus forms that need other characters (``Infinity``, ``inf``,
+    hexadecimal, ``d``/``f`` suffixes, lower-case ``nan``). Removing every
+    character a readable value may contain and requiring nothing to be left
+    rules those out, so the cast alone decides the rest. Both steps are plain
+    character scans, far cheaper per row than a regular expression.
     """
     raw = F.col(raw_value) if isinstance(raw_value, str) else raw_value
-    text = F.regexp_replace(raw, _EDGE_CONTROLS, "")
-    return (
-        F.when(text.rlike(_NUMBER), text.try_cast("double"))
-        .when(text.rlike(_NOT_A_NUMBER), F.lit(float("nan")))
-    )
+    only_number_characters = F.translate(raw, _VALUE_CHARACTERS, "") == ""
+    return F.when(only_number_characters, raw.try_cast("double"))
 
 
 def read_year(obs_date: Column | str) -> Column:
