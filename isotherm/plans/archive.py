@@ -1,8 +1,13 @@
-"""Jobs over the archive of observation lines (the ``obs_lines`` table).
+"""Jobs over archive observation lines.
 
-Each job takes the session and the folder holding the tables and returns a
-lazy DataFrame. Reading, filtering and typing happen in the scan's stage;
-the aggregating jobs shuffle only partial aggregates.
+Every aggregating job comes in two forms. ``name_of(lines)`` works on any
+DataFrame of lines with a ``line`` column (and ``source_file`` /
+``line_id`` where the job reports them): the ``obs_lines`` table, or text
+files read with :func:`isotherm.sources.read_lines`. ``name(spark, folder)``
+runs it over the ``obs_lines`` table in ``folder``.
+
+Reading, filtering and typing happen in the scan's stage; the aggregating
+jobs shuffle only partial aggregates.
 """
 
 from __future__ import annotations
@@ -29,8 +34,92 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.obs_lines(spark, folder)
 
 
-def _readings(spark: SparkSession, folder: str, *, year: bool = False) -> DataFrame:
-    return readings(_lines(spark, folder), year=year)
+# DataFrame-level jobs --------------------------------------------------------
+
+
+def station_partials_of(lines: DataFrame) -> DataFrame:
+    """Sum-and-count summary per station."""
+    return summarize(measure_slots(readings(lines), keep=("station_id",)), "station_id")
+
+
+def station_means_of(lines: DataFrame) -> DataFrame:
+    """``station_id, mean_tmin, mean_tmax`` over all readings."""
+    return with_means(station_partials_of(lines))
+
+
+def file_partials_of(lines: DataFrame) -> DataFrame:
+    """Sum-and-count summary per source file and station."""
+    slots = measure_slots(readings(lines), keep=("source_file", "station_id"))
+    return summarize(slots, "source_file", "station_id")
+
+
+def station_year_partials_of(lines: DataFrame) -> DataFrame:
+    """Sum-and-count summary per station and year."""
+    slots = measure_slots(readings(lines, year=True), keep=("station_id", "year"))
+    return summarize(slots, "station_id", "year")
+
+
+def file_year_partials_of(lines: DataFrame) -> DataFrame:
+    """Per source file, station and year summaries (the stored-summary layout)."""
+    slots = measure_slots(readings(lines, year=True), keep=("source_file", "station_id", "year"))
+    return summarize(slots, "source_file", "station_id", "year")
+
+
+def station_year_means_of(lines: DataFrame) -> DataFrame:
+    """``station_id, year, mean_tmin, mean_tmax``; years without readings are absent."""
+    return with_means(station_year_partials_of(lines))
+
+
+def station_series_of(lines: DataFrame) -> DataFrame:
+    """One row per station with its yearly means in ascending year order."""
+    return series(station_year_means_of(lines))
+
+
+def means_lines(means: DataFrame) -> DataFrame:
+    """Report lines (``station_id, line``) of a per-station means table."""
+    return means.select("station_id", means_line("station_id", "mean_tmin", "mean_tmax").alias("line"))
+
+
+def series_lines(station_series_df: DataFrame) -> DataFrame:
+    """Report lines (``station_id, line``) of a per-station series table."""
+    return station_series_df.select("station_id", series_line("station_id", "series").alias("line"))
+
+
+def station_coverage_of(lines: DataFrame) -> DataFrame:
+    """Per station: first and last year with a reading, years with a reading, and readings.
+
+    Counted per station and year first, so each map task pre-aggregates and
+    the distinct years never need a per-station set.
+    """
+    per_year = readings(lines, year=True).groupBy("station_id", "year").agg(F.count(F.lit(1)).alias("n"))
+    return per_year.groupBy("station_id").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("years"),
+        F.sum("n").alias("readings"),
+    )
+
+
+def file_year(source_file: str = "source_file") -> F.Column:
+    """The year a by-year file stands for: its parent folder when that is four digits."""
+    text = F.regexp_extract(F.col(source_file), r"/([0-9]{4})/[^/]*$", 1)
+    return F.when(text != "", text.cast("int"))
+
+
+def late_readings_of(lines: DataFrame) -> DataFrame:
+    """Readings whose year differs from the year of the by-year file that holds them."""
+    rows = readings(lines, year=True).withColumn("file_year", file_year())
+    return rows.where(F.col("file_year").isNotNull() & (F.col("year") != F.col("file_year"))).select(
+        "line_id", "source_file", "file_year", "station_id", "year", "element", "value"
+    )
+
+
+def station_of_line(line: str = "line") -> F.Column:
+    """The station of a report line: the text before its first comma."""
+    return F.substring_index(F.col(line), ",", 1)
+
+
+# Jobs over the obs_lines table in a folder -----------------------------------
 
 
 def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,45 +138,37 @@ def filter_temperatures(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature readings with a double ``value``; a bad value fails the job."""
-    return _readings(spark, folder).select("line_id", "station_id", "obs_date", "element", "value")
+    return readings(_lines(spark, folder)).select("line_id", "station_id", "obs_date", "element", "value")
 
 
 def derive_year(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature readings with their ``year``; a bad year fails the job."""
-    return _readings(spark, folder, year=True).select("line_id", "station_id", "year", "element", "value")
+    return readings(_lines(spark, folder), year=True).select("line_id", "station_id", "year", "element", "value")
 
 
 def split_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading as a one-reading summary with separate TMIN and TMAX slots."""
-    return measure_slots(_readings(spark, folder, year=True), keep=("line_id", "station_id", "year"))
+    return measure_slots(readings(_lines(spark, folder), year=True), keep=("line_id", "station_id", "year"))
 
 
 def station_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Sum-and-count summary per station."""
-    return summarize(measure_slots(_readings(spark, folder), keep=("station_id",)), "station_id")
+    return station_partials_of(_lines(spark, folder))
 
 
 def station_means(spark: SparkSession, folder: str) -> DataFrame:
     """``station_id, mean_tmin, mean_tmax`` over all archive readings."""
-    return with_means(station_partials(spark, folder))
+    return station_means_of(_lines(spark, folder))
 
 
 def file_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Sum-and-count summary per source file and station."""
-    slots = measure_slots(_readings(spark, folder), keep=("source_file", "station_id"))
-    return summarize(slots, "source_file", "station_id")
+    return file_partials_of(_lines(spark, folder))
 
 
 def station_year_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Sum-and-count summary per station and year."""
-    slots = measure_slots(_readings(spark, folder, year=True), keep=("station_id", "year"))
-    return summarize(slots, "station_id", "year")
-
-
-def file_year_partials_of(lines: DataFrame) -> DataFrame:
-    """Per source file, station and year summaries of a lines table (partial_store layout)."""
-    slots = measure_slots(readings(lines, year=True), keep=("source_file", "station_id", "year"))
-    return summarize(slots, "source_file", "station_id", "year")
+    return station_year_partials_of(_lines(spark, folder))
 
 
 def file_year_partials(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -99,17 +180,17 @@ def file_year_partials(spark: SparkSession, folder: str, output: str | None = No
     partials = file_year_partials_of(_lines(spark, folder))
     output = output or files.scratch_path(spark, "file-year-summaries")
     partials.write.mode("overwrite").parquet(output)
-    return partials.sparkSession.read.parquet(output)
+    return spark.read.parquet(output)
 
 
 def station_year_means(spark: SparkSession, folder: str) -> DataFrame:
     """``station_id, year, mean_tmin, mean_tmax``; years without readings are absent."""
-    return with_means(station_year_partials(spark, folder))
+    return station_year_means_of(_lines(spark, folder))
 
 
 def station_series(spark: SparkSession, folder: str) -> DataFrame:
     """One row per station with its yearly means in ascending year order."""
-    return series(station_year_means(spark, folder))
+    return station_series_of(_lines(spark, folder))
 
 
 def sort_by_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,58 +207,19 @@ def secondary_sort(spark: SparkSession, folder: str, shards: int = 5) -> DataFra
 
 def format_means(spark: SparkSession, folder: str) -> DataFrame:
     """``station_id, line`` with lines like ``ST002, None, 35.5``."""
-    means = station_means(spark, folder)
-    return means.select("station_id", means_line("station_id", "mean_tmin", "mean_tmax").alias("line"))
+    return means_lines(station_means(spark, folder))
 
 
 def format_series(spark: SparkSession, folder: str) -> DataFrame:
     """``station_id, line`` with lines like ``ST002, [(1880, None, 41.0), (1881, None, 30.0)]``."""
-    return station_series(spark, folder).select(
-        "station_id", series_line("station_id", "series").alias("line")
-    )
-
-
-def means_lines(means: DataFrame) -> DataFrame:
-    """Report lines of a per-station means table."""
-    return means.select("station_id", means_line("station_id", "mean_tmin", "mean_tmax").alias("line"))
-
-
-def series_lines(station_series_df: DataFrame) -> DataFrame:
-    """Report lines of a per-station series table."""
-    return station_series_df.select("station_id", series_line("station_id", "series").alias("line"))
-
-
-def station_of_line(line: str = "line") -> F.Column:
-    """The station of a report line: the text before its first comma."""
-    return F.substring_index(F.col(line), ",", 1)
+    return series_lines(station_series(spark, folder))
 
 
 def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per station: first and last year with a reading, years with a reading, and readings.
-
-    Counted per station and year first, so each map task pre-aggregates and
-    the distinct years never need a per-station set.
-    """
-    per_year = _readings(spark, folder, year=True).groupBy("station_id", "year").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return per_year.groupBy("station_id").agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.count(F.lit(1)).alias("years"),
-        F.sum("n").alias("readings"),
-    )
-
-
-def file_year(source_file: str = "source_file") -> F.Column:
-    """The year a by-year file stands for: its parent folder when that is four digits."""
-    text = F.regexp_extract(F.col(source_file), r"/([0-9]{4})/[^/]*$", 1)
-    return F.when(text != "", text.cast("int"))
+    """First and last year, years and readings per station over the archive lines."""
+    return station_coverage_of(_lines(spark, folder))
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Archive readings whose year differs from the year of the by-year file that holds them."""
-    rows = _readings(spark, folder, year=True).withColumn("file_year", file_year())
-    return rows.where(F.col("file_year").isNotNull() & (F.col("year") != F.col("file_year"))).select(
-        "line_id", "source_file", "file_year", "station_id", "year", "element", "value"
-    )
+    return late_readings_of(_lines(spark, folder))

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions import series_line
-from isotherm.operators import measure_slots, readings, series, summarize, with_means
+from isotherm.operators import series
 from isotherm.plans import archive, current, history
 from isotherm.sources import files, read_lines, read_report, tables
 from isotherm.sources.text import write_reducer_layout, write_report, write_sharded_report
@@ -37,14 +37,16 @@ def _read_back(spark: SparkSession, output: str) -> DataFrame:
 
 def means_lines_of(lines: DataFrame) -> DataFrame:
     """Means report lines (``station_id, line``) of any table with a ``line`` column."""
-    slots = measure_slots(readings(lines), keep=("station_id",))
-    return archive.means_lines(with_means(summarize(slots, "station_id")))
+    return archive.means_lines(archive.station_means_of(lines))
 
 
 def series_table_of(lines: DataFrame, shards: int | None = None) -> DataFrame:
-    """Per-station series of a lines table; clustered into ``shards`` partitions when given."""
-    slots = measure_slots(readings(lines, year=True), keep=("station_id", "year"))
-    yearly = with_means(summarize(slots, "station_id", "year"))
+    """Per-station series of a lines table; clustered into ``shards`` partitions when given.
+
+    Repartitioning the yearly means by station before the collect lets the
+    one exchange serve both the per-station collect and the file layout.
+    """
+    yearly = archive.station_year_means_of(lines)
     if shards is not None:
         yearly = yearly.repartition(shards, "station_id")
     return series(yearly)

@@ -64,6 +64,22 @@ def test_read_lines_keeps_carriage_returns_and_paths(spark, inbox):
     assert "ST001,18800103,TMIN,10,,,E,\r" in {r.line for r in rows}
 
 
+def test_file_partials_of_text_files(spark, inbox):
+    from isotherm.plans import archive
+
+    rows = {
+        (r.source_file.rsplit("/", 1)[-1], r.station_id): (r.sum_tmin, r.sum_tmax, r.count_tmin, r.count_tmax)
+        for r in archive.file_partials_of(read_lines(spark, inbox)).collect()
+    }
+    assert rows == {
+        ("a.csv", "ST001"): (-60.0, 100.0, 3, 1),
+        ("a.csv", "ST002"): (0.0, 30.0, 0, 1),
+        ("b.csv", "ST001"): (10.0, 55.0, 1, 1),
+        ("b.csv", "ST002"): (0.0, 41.0, 0, 1),
+        ("b.csv", "ST003"): (1.0, 0.0, 3, 0),
+    }
+
+
 def test_means_report_golden_and_sorted(spark, inbox, tmp_path):
     out = str(tmp_path / "means")
     got = sorted(r.line for r in reports.means_report(spark, inbox, out).collect())
