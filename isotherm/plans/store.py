@@ -39,8 +39,15 @@ def station_bucket(buckets: int = STATION_BUCKETS) -> F.Column:
 
 
 def _write_buckets(spark: SparkSession, rows: DataFrame, table: str, bucket: str, touched: DataFrame) -> None:
-    """Replace the ``touched`` buckets of ``table`` by ``rows`` (which hold only those buckets)."""
+    """Replace the ``touched`` buckets of ``table`` by ``rows`` (which hold only those buckets).
+
+    ``rows`` usually reads ``table`` itself, so it is checkpointed first. A
+    touched bucket left without rows is deleted; the bucket numbers fetched
+    to the driver are at most the bucket count.
+    """
     rows = rows.checkpoint(eager=True)
+    emptied = [r[0] for r in touched.select(bucket).distinct().join(
+        rows.select(bucket).distinct(), bucket, "left_anti").collect()]
     (
         rows.repartition(bucket)
         .write.mode("overwrite")
@@ -48,12 +55,10 @@ def _write_buckets(spark: SparkSession, rows: DataFrame, table: str, bucket: str
         .partitionBy(bucket)
         .parquet(table)
     )
-    written = {r[0] for r in rows.select(bucket).distinct().collect()}
-    for (number,) in touched.select(bucket).distinct().collect():
-        if number not in written:
-            path = f"{table}/{bucket}={number}"
-            if files.exists(spark, path):
-                files.delete_own(spark, path)
+    for number in emptied:
+        path = f"{table}/{bucket}={number}"
+        if files.exists(spark, path):
+            files.delete_own(spark, path)
 
 
 def create_file_summary_table(spark: SparkSession, folder: str, table: str,

@@ -193,8 +193,7 @@ def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source
         manifests = logs.read_log(session, f"{state}/manifests", _MANIFEST_LOG, up_to=epoch).drop(logs.EPOCH)
         partials = logs.read_log(session, f"{state}/partials", _PARTIAL_LOG, up_to=epoch).drop(logs.EPOCH)
         touched = manifests_now.select("delivery_id").unionByName(partials_now.select("delivery_id")).distinct()
-        paths = manifests.join(touched, "delivery_id", "left_semi").select("source_file").distinct()
-        paths = paths.checkpoint(eager=True)
+        paths = manifests.join(touched, "delivery_id", "left_semi").select("source_file").distinct().persist()
         winners = latest_deliveries(manifests.join(paths, "source_file", "left_semi")).select(
             "source_file", "delivery_id"
         )
@@ -206,17 +205,23 @@ def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source
             earlier = logs.read_log(session, f"{state}/affected", "station_id string", up_to=epoch).where(
                 F.col(logs.EPOCH) == epoch
             )
+            # Materialized by the log write, before the summary table changes.
             affected = (
                 store.stations_of_files(session, summary_table, paths)
                 .unionByName(new_rows.select("station_id"))
                 .unionByName(earlier.select("station_id"))
                 .distinct()
-                .checkpoint(eager=True)
+                .persist()
             )
             logs.write_epoch(affected, f"{state}/affected", epoch)
+            affected.unpersist()
+            affected = logs.read_log(session, f"{state}/affected", "station_id string", up_to=epoch).where(
+                F.col(logs.EPOCH) == epoch
+            )
         store.replace_files(session, summary_table, paths, new_rows)
         if totals:
             store.recompute_stations(session, summary_table, totals_table, affected)
+        paths.unpersist()
         batch.unpersist()
 
     events = delivery_events(spark, lines_source, manifest_source, max_files_per_trigger)
