@@ -22,11 +22,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.functions import series_line
 from isotherm.operators import series
 from isotherm.plans import archive, current, history
 from isotherm.sources import files, read_lines, read_report, tables
-from isotherm.sources.text import write_reducer_layout, write_report, write_sharded_report
+from isotherm.sources.text import write_reducer_layout, write_report
 
 
 def _read_back(spark: SparkSession, output: str) -> DataFrame:
@@ -52,6 +51,24 @@ def series_table_of(lines: DataFrame, shards: int | None = None) -> DataFrame:
     return series(yearly)
 
 
+def write_series_report(yearly_means: DataFrame, output: str, shards: int = 5) -> None:
+    """Write the series report of per-station-year means into at most ``shards`` files.
+
+    The yearly means are hash-partitioned by station into ``shards``
+    partitions once; collecting each station's series, formatting and
+    sorting within the partition need no further exchange, and each
+    partition becomes one file sorted by station.
+    """
+    table = series(yearly_means.repartition(shards, "station_id"))
+    (
+        archive.series_lines(table)
+        .sortWithinPartitions("station_id")
+        .select("line")
+        .write.mode("overwrite")
+        .text(output)
+    )
+
+
 def means_report(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Write the means report of the text files under ``input_folder``; return its lines.
 
@@ -73,14 +90,7 @@ def series_report(spark: SparkSession, input_folder: str, output_folder: str, sh
     years fail the job.
     """
     files.refuse_overlap(spark, input_folder, output_folder)
-    table = series_table_of(read_lines(spark, input_folder), shards)
-    report = table.select("station_id", series_line("station_id", "series").alias("line"))
-    (
-        report.sortWithinPartitions("station_id")
-        .select("line")
-        .write.mode("overwrite")
-        .text(output_folder)
-    )
+    write_series_report(archive.station_year_means_of(read_lines(spark, input_folder)), output_folder, shards)
     return _read_back(spark, output_folder)
 
 
@@ -97,7 +107,7 @@ def written_series_report(spark: SparkSession, folder: str, output: str | None =
     """Write the archive table's series report into at most ``shards`` files; read ``file, line`` back."""
     output = output or files.scratch_path(spark, "series-report")
     files.refuse_overlap(spark, tables.table_path(folder, tables.OBS_LINES), output)
-    write_sharded_report(archive.format_series(spark, folder), output, shards)
+    write_series_report(archive.station_year_means(spark, folder), output, shards)
     return read_report(spark, output)
 
 
@@ -132,7 +142,7 @@ def history_series_report(spark: SparkSession, folder: str, output: str | None =
                           shards: int = 5) -> DataFrame:
     """Write the whole-history series report into at most ``shards`` files; read it back."""
     output = output or files.scratch_path(spark, "history-series-report")
-    write_sharded_report(history.history_series_lines(spark, folder), output, shards)
+    write_series_report(history.history_station_year_means(spark, folder), output, shards)
     return _read_back(spark, output)
 
 
@@ -147,5 +157,5 @@ def current_series_report(spark: SparkSession, folder: str, output: str | None =
                           shards: int = 5) -> DataFrame:
     """Write the sharded series report of current content (after deliveries); read it back."""
     output = output or files.scratch_path(spark, "current-series-report")
-    write_sharded_report(archive.series_lines(current.current_station_series(spark, folder)), output, shards)
+    write_series_report(current.current_station_year_means(spark, folder), output, shards)
     return _read_back(spark, output)
