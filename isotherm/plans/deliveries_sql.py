@@ -36,7 +36,8 @@ REJECTED_LINES_SQL = (
 )
 
 ACCEPTED_READINGS_SQL = (
-    f"WITH {CLASSIFIED_CTE} SELECT c.line_id, c.delivery_id, d.source_file, d.received_at, c.station_id, "
+    f"WITH {CLASSIFIED_CTE} SELECT c.line_id, c.delivery_id, d.source_file, "
+    "CAST(d.received_at AS TIMESTAMP) AS received_at, c.station_id, "
     "c.y AS year, c.element, c.v AS value FROM classified c JOIN deliveries d USING (delivery_id) "
     "WHERE c.status = 'reading'"
 )
@@ -62,7 +63,8 @@ WINNERS_CTE = (
 )
 
 LATEST_DELIVERY_SQL = (
-    f"WITH {WINNERS_CTE} SELECT source_file, delivery_id, received_at, CAST(n AS BIGINT) AS deliveries, "
+    f"WITH {WINNERS_CTE} SELECT source_file, delivery_id, CAST(received_at AS TIMESTAMP) AS received_at, "
+    "CAST(n AS BIGINT) AS deliveries, "
     "CASE WHEN source_file IN (SELECT source_file FROM obs_lines) THEN 'archive' "
     "WHEN source_file IN (SELECT source_file FROM partial_store) THEN 'summary' ELSE 'none' END AS replaces "
     "FROM win"
