@@ -211,7 +211,9 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
 def resend_detection(spark: SparkSession, folder: str) -> DataFrame:
     """``delivery_id, same_as``: the first earlier delivery of the same path with identical content.
 
-    Content is the set of ``(line_no, line)`` pairs. Deliveries of one path
+    Content is the set of ``(line_no, line)`` pairs, so the pairs are made
+    distinct first (and checkpointed, since the rounds read them again).
+    Deliveries of one path
     are grouped by fingerprint; the earliest of a group (by arrival, then
     id) is its representative, and every other member is checked line by
     line against the representative alone (one join on ``line_no``, linear
@@ -220,7 +222,9 @@ def resend_detection(spark: SparkSession, folder: str) -> DataFrame:
     exact. No pairs within a group are formed.
     """
     manifest = tables.deliveries(spark, folder).select("delivery_id", "source_file", "received_at")
-    lines = tables.delivery_lines(spark, folder).select("delivery_id", "line_no", "line")
+    # Content is a set: a pair repeated within a delivery counts once.
+    lines = tables.delivery_lines(spark, folder).select("delivery_id", "line_no", "line").distinct()
+    lines = lines.checkpoint(eager=True)
     prints = content_fingerprints(lines)
     members = manifest.join(prints, "delivery_id", "left").select(
         "delivery_id",

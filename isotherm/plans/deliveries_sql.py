@@ -71,8 +71,9 @@ LATEST_DELIVERY_SQL = (
 )
 
 RESENDS_SQL = (
-    "WITH content AS (SELECT delivery_id, list((line_no, line) ORDER BY line_no) AS c "
-    "FROM delivery_lines GROUP BY delivery_id), "
+    "WITH pairs AS (SELECT DISTINCT delivery_id, line_no, line FROM delivery_lines), "
+    "content AS (SELECT delivery_id, list((line_no, line) ORDER BY line_no, line) AS c "
+    "FROM pairs GROUP BY delivery_id), "
     "d AS (SELECT d.delivery_id, d.source_file, d.received_at, coalesce(c.c, []) AS c "
     "FROM deliveries d LEFT JOIN content c USING (delivery_id)), "
     "f AS (SELECT delivery_id, first_value(delivery_id) OVER (PARTITION BY source_file, c "
