@@ -79,6 +79,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside a folder, sorted."""
+    fs, p = _jvm_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move one file or folder, raising when the file system refuses."""
     fs, src = _jvm_path(spark, source)

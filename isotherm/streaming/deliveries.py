@@ -34,6 +34,7 @@ MANIFEST_SCHEMA = (
     "delivery_id bigint, source_file string, received_at timestamp, kind string, declared_lines bigint"
 )
 MANIFEST = "manifest"
+COMPACT_EVERY = 10
 
 _EVENT_COLUMNS = [
     ("kind", "string"),
@@ -102,6 +103,10 @@ def _await(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _due(epoch: int, every: int | None) -> bool:
+    return bool(every) and epoch % every == every - 1
+
+
 def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     manifests = batch.where(F.col("kind") == MANIFEST).select("delivery_id", "source_file", "received_at")
     readings = batch.where(F.col("kind") == READING).select(
@@ -112,11 +117,14 @@ def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def start_delivery_ingest(spark: SparkSession, lines_source: str, manifest_source: str, state: str, *,
-                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                          compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Start the ingest: accepted readings with their delivery, rejected lines to quarantine.
 
     Tables under ``state``: ``manifests``, ``pending`` (readings waiting for
-    their manifest), ``readings`` (the output) and ``quarantine``.
+    their manifest), ``readings`` (the output) and ``quarantine``. Every
+    ``compact_every`` batches the pending log is compacted to the readings
+    still waiting.
     """
     def handler(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
@@ -127,10 +135,16 @@ def start_delivery_ingest(spark: SparkSession, lines_source: str, manifest_sourc
         known = logs.read_log(session, f"{state}/manifests", _MANIFEST_LOG, up_to=epoch).drop(logs.EPOCH)
         matched = readings_now.join(known, "delivery_id")
         logs.write_epoch(readings_now.join(known, "delivery_id", "left_anti"), f"{state}/pending", epoch)
-        waiting = logs.read_log(session, f"{state}/pending", _READING_LOG, up_to=epoch - 1).drop(logs.EPOCH)
+        waiting = logs.read_state(session, f"{state}/pending", _READING_LOG, up_to=epoch - 1).drop(logs.EPOCH)
         released = waiting.join(manifests_now, "delivery_id")
         columns = [c.split(" ")[0] for c in _INGESTED_LOG.split(", ")]
         logs.write_epoch(matched.select(columns).unionByName(released.select(columns)), f"{state}/readings", epoch)
+        if _due(epoch, compact_every):
+            # Keep only readings whose manifest had not arrived by the epoch compacted.
+            before = epoch - 1
+            arrived = logs.read_log(session, f"{state}/manifests", _MANIFEST_LOG, up_to=before).select("delivery_id")
+            logs.compact(session, f"{state}/pending", _READING_LOG, before,
+                         lambda rows: rows.drop(logs.EPOCH).join(arrived, "delivery_id", "left_anti"))
         batch.unpersist()
 
     events = delivery_events(spark, lines_source, manifest_source, max_files_per_trigger)
@@ -148,10 +162,11 @@ def quarantined_lines(spark: SparkSession, state: str) -> DataFrame:
 
 
 def streaming_delivery_ingest(spark: SparkSession, lines_source: str, manifest_source: str, state: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Run the ingest over what has arrived; return the accepted readings."""
     _await(start_delivery_ingest(spark, lines_source, manifest_source, state,
-                                 max_files_per_trigger=max_files_per_trigger))
+                                 max_files_per_trigger=max_files_per_trigger, compact_every=compact_every))
     return ingested_readings(spark, state)
 
 
@@ -169,7 +184,7 @@ def prepare_summary_state(spark: SparkSession, folder: str, state: str, *, total
 
 def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source: str, state: str, *,
                          totals: bool = False, max_files_per_trigger: int | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Start the stream that applies deliveries to the file summary table (and station totals).
 
     Call :func:`prepare_summary_state` first. Per batch: log the manifests and
@@ -191,7 +206,7 @@ def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source
         logs.write_epoch(manifests_now, f"{state}/manifests", epoch)
         logs.write_epoch(partials_now, f"{state}/partials", epoch)
         manifests = logs.read_log(session, f"{state}/manifests", _MANIFEST_LOG, up_to=epoch).drop(logs.EPOCH)
-        partials = logs.read_log(session, f"{state}/partials", _PARTIAL_LOG, up_to=epoch).drop(logs.EPOCH)
+        partials = logs.read_state(session, f"{state}/partials", _PARTIAL_LOG, up_to=epoch).drop(logs.EPOCH)
         touched = manifests_now.select("delivery_id").unionByName(partials_now.select("delivery_id")).distinct()
         paths = manifests.join(touched, "delivery_id", "left_semi").select("source_file").distinct().persist()
         winners = latest_deliveries(manifests.join(paths, "source_file", "left_semi")).select(
@@ -221,6 +236,10 @@ def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source
         store.replace_files(session, summary_table, paths, new_rows)
         if totals:
             store.recompute_stations(session, summary_table, totals_table, affected)
+        if _due(epoch, compact_every):
+            logs.compact(session, f"{state}/partials", _PARTIAL_LOG, epoch - 1,
+                         lambda rows: summarize(rows.drop(logs.EPOCH), "delivery_id", "station_id", "year"))
+            logs.drop_before(session, f"{state}/affected", epoch)
         paths.unpersist()
         batch.unpersist()
 
@@ -229,18 +248,20 @@ def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source
 
 
 def streaming_upsert_file_partials(spark: SparkSession, folder: str, lines_source: str, manifest_source: str,
-                                   state: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                                   state: str, max_files_per_trigger: int | None = None,
+                                   compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Start from the archive and stored summaries, apply streamed deliveries; return the table."""
     prepare_summary_state(spark, folder, state, totals=False)
     _await(start_summary_upsert(spark, lines_source, manifest_source, state,
-                                max_files_per_trigger=max_files_per_trigger))
+                                max_files_per_trigger=max_files_per_trigger, compact_every=compact_every))
     return store.read_file_summaries(spark, f"{state}/file_summaries")
 
 
 def streaming_current_means(spark: SparkSession, folder: str, lines_source: str, manifest_source: str,
-                            state: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                            state: str, max_files_per_trigger: int | None = None,
+                            compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Keep per-station totals current as streamed deliveries replace files; return means."""
     prepare_summary_state(spark, folder, state, totals=True)
     _await(start_summary_upsert(spark, lines_source, manifest_source, state, totals=True,
-                                max_files_per_trigger=max_files_per_trigger))
+                                max_files_per_trigger=max_files_per_trigger, compact_every=compact_every))
     return with_means(store.read_station_totals(spark, f"{state}/station_totals"), keep_counts=True)

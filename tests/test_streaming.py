@@ -125,7 +125,8 @@ def test_streaming_ingest_survives_restarts(spark, tables_dir, scratch):
     lines_src, manifest_src = _sources(spark, tables_dir, scratch, "restart")
     state = os.path.join(scratch, "restart-state")
     for stop_after in (1, 2, 3):
-        query = delivery_streams.start_delivery_ingest(spark, lines_src, manifest_src, state, max_files_per_trigger=1)
+        query = delivery_streams.start_delivery_ingest(spark, lines_src, manifest_src, state,
+                                                       max_files_per_trigger=1, compact_every=2)
         deadline = time.time() + 120
         while query.isActive and time.time() < deadline:
             progress = query.lastProgress
@@ -133,7 +134,8 @@ def test_streaming_ingest_survives_restarts(spark, tables_dir, scratch):
                 break
             time.sleep(0.05)
         query.stop()
-    query = delivery_streams.start_delivery_ingest(spark, lines_src, manifest_src, state, max_files_per_trigger=1)
+    query = delivery_streams.start_delivery_ingest(spark, lines_src, manifest_src, state,
+                                                   max_files_per_trigger=1, compact_every=2)
     query.awaitTermination()
     got = delivery_streams.ingested_readings(spark, state).collect()
     assert len(got) == len({r.line_id for r in got})
@@ -146,11 +148,11 @@ def test_streaming_ingest_survives_restarts(spark, tables_dir, scratch):
 def test_streaming_upsert_and_current_means_equal_batch(spark, tables_dir, scratch):
     lines_src, manifest_src = _sources(spark, tables_dir, scratch, "upsert")
     table = delivery_streams.streaming_upsert_file_partials(
-        spark, tables_dir, lines_src, manifest_src, os.path.join(scratch, "upsert-state"), 1
+        spark, tables_dir, lines_src, manifest_src, os.path.join(scratch, "upsert-state"), 1, compact_every=2
     )
     assert_same_rows(table.collect(), store.upsert_file_partials(spark, tables_dir).collect())
     means = delivery_streams.streaming_current_means(
-        spark, tables_dir, lines_src, manifest_src, os.path.join(scratch, "current-state"), 1
+        spark, tables_dir, lines_src, manifest_src, os.path.join(scratch, "current-state"), 1, compact_every=2
     )
     assert_same_rows(means.collect(), current.current_station_means(spark, tables_dir).collect())
 
@@ -165,3 +167,26 @@ def test_batch_current_content_by_hand(spark, tables_dir):
     assert rows["ST7"] == (None, 25.0, 0, 1)
     assert rows["ST8"] == (12.0, 100.0, 1, 1)
     assert rows["ST9"] == (None, 33.0, 0, 1)
+
+
+def test_compacted_streams_survive_restarts(spark, tables_dir, scratch):
+    obs = spark.read.parquet(os.path.join(tables_dir, "obs_lines.parquet"))
+    src = _split(obs, os.path.join(scratch, "obs-src3"), 5, F.col("line_id") % 5)
+    state = os.path.join(scratch, "st-compact")
+    for stop_after in (1, 3):
+        query = observation_streams.start_station_series(spark, src, state, max_files_per_trigger=1, compact_every=2)
+        deadline = time.time() + 120
+        while query.isActive and time.time() < deadline:
+            progress = query.lastProgress
+            if progress is not None and progress["batchId"] + 1 >= stop_after:
+                break
+            time.sleep(0.05)
+        query.stop()
+    query = observation_streams.start_station_series(spark, src, state, max_files_per_trigger=1, compact_every=2)
+    query.awaitTermination()
+    assert_same_rows(observation_streams.station_series_view(spark, state).collect(),
+                     archive.station_series(spark, tables_dir).collect())
+    totals = observation_streams.station_totals(spark, state, year=True)
+    assert_same_rows(totals.collect(), archive.station_year_partials(spark, tables_dir).collect())
+    remaining = [n for n in os.listdir(os.path.join(state, "totals")) if n.startswith("epoch=")]
+    assert len(remaining) <= 2
