@@ -21,6 +21,7 @@ JOBS = [
     (history.history_station_series, history_sql.HISTORY_SERIES_SQL),
     (reports.history_means_report, history_sql.HISTORY_MEANS_LINES_SQL),
     (reports.history_series_report, history_sql.HISTORY_SERIES_LINES_SQL),
+    (history.history_series_lines, history_sql.HISTORY_SERIES_LINES_SQL),
     (deliveries.validate_lines, deliveries_sql.LINE_STATUS_SQL),
     (deliveries.quarantine_lines, deliveries_sql.REJECTED_LINES_SQL),
     (deliveries.ingest_deliveries, deliveries_sql.ACCEPTED_READINGS_SQL),

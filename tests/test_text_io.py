@@ -178,3 +178,21 @@ def test_written_reports_read_back(spark, sf001):
     assert_same_rows(means.collect(), archive.format_means(spark, sf001).select("line").collect())
     sharded = reports.written_series_report(spark, sf001, shards=5)
     assert sharded.select(F.countDistinct("file")).first()[0] <= 5
+
+
+def test_write_sharded_report_layout(spark, tmp_path):
+    from isotherm.sources import write_sharded_report
+
+    stations = [f"K{i:04d}" for i in range(200)]
+    report = spark.createDataFrame([(s, f"{s}, [(1900, 1.0, None)]") for s in reversed(stations)],
+                                   "station_id string, line string").repartition(7)
+    out = str(tmp_path / "sharded")
+    write_sharded_report(report, out, shards=5)
+    written = _files(out)
+    assert 1 <= len(written) <= 5
+    keys = [line.split(",")[0] for lines in written.values() for line in lines]
+    assert sorted(keys) == stations
+    for lines in written.values():
+        assert lines == sorted(lines, key=lambda s: s.encode())
+    write_sharded_report(report.limit(3), out, shards=5)
+    assert sum(len(v) for v in _files(out).values()) == 3
