@@ -59,5 +59,8 @@ def readings(lines: DataFrame, *, year: bool = False, line: str = "line") -> Dat
     value`` (and ``year``). The means jobs never read the date, so a bad year
     only fails the jobs that ask for it.
     """
-    out = typed_values(temperature_rows(split_fields(lines, line)), line)
+    # A reading's third field is TMIN or TMAX, so its line contains "TM"; a
+    # byte search drops most other lines before the costlier split.
+    candidates = lines.where(F.col(line).contains("TM"))
+    out = typed_values(temperature_rows(split_fields(candidates, line)), line)
     return with_year(out, line) if year else out
