@@ -78,7 +78,7 @@ def means_report(spark: SparkSession, input_folder: str, output_folder: str) ->
     before anything is written.
     """
     files.refuse_overlap(spark, input_folder, output_folder)
-    write_report(means_lines_of(read_lines(spark, input_folder)), output_folder)
+    write_report(means_lines_of(read_lines(spark, input_folder, paths=False)), output_folder)
     return _read_back(spark, output_folder)
 
 
@@ -90,7 +90,8 @@ def series_report(spark: SparkSession, input_folder: str, output_folder: str, sh
     years fail the job.
     """
     files.refuse_overlap(spark, input_folder, output_folder)
-    write_series_report(archive.station_year_means_of(read_lines(spark, input_folder)), output_folder, shards)
+    lines = read_lines(spark, input_folder, paths=False)
+    write_series_report(archive.station_year_means_of(lines), output_folder, shards)
     return _read_back(spark, output_folder)
 
 

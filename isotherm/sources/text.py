@@ -15,18 +15,22 @@ from isotherm.functions import java_partition
 from isotherm.sources import files
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, *, paths: bool = True) -> DataFrame:
     """``source_file, line`` for every line of every text file under a folder.
 
     Subfolders are read too (``recursiveFileLookup``), and names starting
     with ``_`` or ``.`` are skipped as Spark always does. Repeated lines stay.
+    With ``paths=False`` only ``line`` is returned, and the scan builds no
+    file metadata per row.
     """
-    return (
+    text = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
     )
+    if not paths:
+        return text.select(F.col("value").alias("line"))
+    return text.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
 
 
 def write_lines(report: DataFrame, folder: str, column: str = "line") -> None:
