@@ -196,3 +196,16 @@ def test_write_sharded_report_layout(spark, tmp_path):
         assert lines == sorted(lines, key=lambda s: s.encode())
     write_sharded_report(report.limit(3), out, shards=5)
     assert sum(len(v) for v in _files(out).values()) == 3
+
+
+def test_command_line_reports(spark, inbox, tmp_path):
+    from isotherm.__main__ import main
+
+    out = str(tmp_path / "cli-means")
+    assert main(["means-report", inbox, out]) == 0
+    assert [line for lines in _files(out).values() for line in lines] == [
+        "ST001, -12.5, 77.5", "ST002, None, 35.5", "ST003, 0.3333333333333333, None",
+    ]
+    out = str(tmp_path / "cli-series")
+    assert main(["series-report", inbox, out, "--shards", "2"]) == 0
+    assert 1 <= len(_files(out)) <= 2
