@@ -15,6 +15,12 @@ copied unchanged. Each merge result is checkpointed before it is written,
 so the job never reads a folder it is overwriting, and applying the same
 deliveries twice leaves the tables as they were. Buckets left with no row
 are deleted; the bucket numbers involved are at most the bucket count.
+
+The bucket count grows with the table: a table is created with about
+``ROWS_PER_BUCKET`` rows per bucket (a power of two, at least
+``MIN_BUCKETS``), and the count is kept beside the data in a ``_BUCKETS_N``
+marker that Spark's readers ignore, so every later merge uses the same
+layout.
 """
 
 from __future__ import annotations
@@ -26,18 +32,51 @@ from isotherm.operators import STORED, SUMMARY, summarize, with_means
 from isotherm.plans import current
 from isotherm.sources import files
 
-FILE_BUCKETS = 64
-STATION_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 16
+MAX_BUCKETS = 1 << 16
+_MARKER = "_BUCKETS_"
 
 
-def file_bucket(buckets: int = FILE_BUCKETS) -> F.Column:
+def file_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
 
 
-def station_bucket(buckets: int = STATION_BUCKETS) -> F.Column:
+def station_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("station_id"), F.lit(buckets)).cast("int")
 
 
+def choose_buckets(rows: int) -> int:
+    """A power of two giving about ``ROWS_PER_BUCKET`` rows per bucket, within the limits."""
+    buckets = MIN_BUCKETS
+    while buckets * ROWS_PER_BUCKET < rows and buckets < MAX_BUCKETS:
+        buckets *= 2
+    return buckets
+
+
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """The bucket count a table was created with."""
+    for name in files.list_names(spark, table):
+        if name.startswith(_MARKER):
+            return int(name[len(_MARKER):])
+    raise ValueError(f"{table!r} has no bucket marker; create it with this module")
+
+
+def _create_bucketed(spark: SparkSession, rows: DataFrame, table: str, bucket: str, key_bucket,
+                     buckets: int | None) -> None:
+    """Write ``rows`` partitioned into hash buckets, sized from the row count unless given."""
+    rows = rows.checkpoint(eager=True)
+    buckets = buckets or choose_buckets(rows.count())
+    (
+        rows.withColumn(bucket, key_bucket(buckets))
+        .repartition(bucket)
+        .write.mode("overwrite")
+        .partitionBy(bucket)
+        .parquet(table)
+    )
+    files.create_empty(spark, f"{table}/{_MARKER}{buckets}")
+
+
 def _write_buckets(spark: SparkSession, rows: DataFrame, table: str, bucket: str, touched: DataFrame) -> None:
     """Replace the ``touched`` buckets of ``table`` by ``rows`` (which hold only those buckets).
 
@@ -62,12 +101,12 @@ def _write_buckets(spark: SparkSession, rows: DataFrame, table: str, bucket: str
 
 
 def create_file_summary_table(spark: SparkSession, folder: str, table: str,
-                              buckets: int = FILE_BUCKETS) -> DataFrame:
+                              buckets: int | None = None) -> DataFrame:
     """Write the file summary table from the archive lines and the distinct stored rows."""
     archive = current.archive_file_summaries(spark, folder, year=True)
     stored = current.stored_file_summaries(spark, folder, year=True)
-    rows = archive.select(*STORED).unionByName(stored.select(*STORED)).withColumn("file_bucket", file_bucket(buckets))
-    rows.repartition("file_bucket").write.mode("overwrite").partitionBy("file_bucket").parquet(table)
+    rows = archive.select(*STORED).unionByName(stored.select(*STORED))
+    _create_bucketed(spark, rows, table, "file_bucket", file_bucket, buckets)
     return read_file_summaries(spark, table)
 
 
@@ -75,12 +114,12 @@ def read_file_summaries(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*STORED)
 
 
-def replace_files(spark: SparkSession, table: str, replaced: DataFrame, new_rows: DataFrame,
-                  buckets: int = FILE_BUCKETS) -> None:
+def replace_files(spark: SparkSession, table: str, replaced: DataFrame, new_rows: DataFrame) -> None:
     """Replace every path in ``replaced`` (``source_file``) by ``new_rows`` (stored layout).
 
     Only the buckets of the replaced paths are rewritten.
     """
+    buckets = bucket_count(spark, table)
     replaced = replaced.select("source_file").distinct().withColumn("file_bucket", file_bucket(buckets))
     touched = replaced.select("file_bucket").distinct()
     kept = (
@@ -93,7 +132,7 @@ def replace_files(spark: SparkSession, table: str, replaced: DataFrame, new_rows
     _write_buckets(spark, merged, table, "file_bucket", touched)
 
 
-def upsert_deliveries(spark: SparkSession, folder: str, table: str, buckets: int = FILE_BUCKETS) -> DataFrame:
+def upsert_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Merge the deliveries of ``folder`` into the file summary table at ``table``.
 
     Every delivered path is replaced by the summaries of its winning
@@ -101,7 +140,7 @@ def upsert_deliveries(spark: SparkSession, folder: str, table: str, buckets: int
     """
     replaced = current.winning_deliveries(spark, folder).select("source_file")
     new_rows = current.delivered_file_summaries(spark, folder, year=True)
-    replace_files(spark, table, replaced, new_rows, buckets)
+    replace_files(spark, table, replaced, new_rows)
     return read_file_summaries(spark, table)
 
 
@@ -113,22 +152,20 @@ def upsert_file_partials(spark: SparkSession, folder: str, table: str | None = N
 
 
 def create_station_totals(spark: SparkSession, summaries: DataFrame, table: str,
-                          buckets: int = STATION_BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Write per-station sums and counts of a file summary table."""
-    totals = summarize(summaries.select("station_id", *SUMMARY), "station_id").withColumn(
-        "station_bucket", station_bucket(buckets)
-    )
-    totals.repartition("station_bucket").write.mode("overwrite").partitionBy("station_bucket").parquet(table)
+    totals = summarize(summaries.select("station_id", *SUMMARY), "station_id")
+    _create_bucketed(spark, totals, table, "station_bucket", station_bucket, buckets)
     return read_station_totals(spark, table)
 
 
-def recompute_stations(spark: SparkSession, summary_table: str, totals_table: str, affected: DataFrame,
-                       buckets: int = STATION_BUCKETS) -> None:
+def recompute_stations(spark: SparkSession, summary_table: str, totals_table: str, affected: DataFrame) -> None:
     """Recompute the totals of the ``affected`` stations from the file summary table.
 
     Only their buckets of the totals table are rewritten; a station with no
     row left in the summary table loses its totals row.
     """
+    buckets = bucket_count(spark, totals_table)
     affected = affected.select("station_id").distinct().withColumn("station_bucket", station_bucket(buckets))
     recomputed = summarize(
         read_file_summaries(spark, summary_table)

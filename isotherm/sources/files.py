@@ -79,6 +79,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of everything directly inside a folder, hidden names included, sorted."""
+    fs, p = _jvm_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside a folder, sorted."""
     fs, p = _jvm_path(spark, folder)

@@ -50,3 +50,18 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     assert_same_rows(job(spark, odd).collect(), duck(odd, sql))
+
+
+def test_bucket_count_grows_with_rows():
+    assert store.choose_buckets(0) == store.MIN_BUCKETS
+    assert store.choose_buckets(store.MIN_BUCKETS * store.ROWS_PER_BUCKET) == store.MIN_BUCKETS
+    assert store.choose_buckets(store.MIN_BUCKETS * store.ROWS_PER_BUCKET + 1) == 2 * store.MIN_BUCKETS
+    assert store.choose_buckets(10**12) == store.MAX_BUCKETS
+
+
+def test_merge_twice_changes_nothing(spark, sf001, scratch):
+    table = os.path.join(scratch, "merge-twice")
+    first = store.upsert_file_partials(spark, sf001, table).collect()
+    assert store.bucket_count(spark, table) == store.MIN_BUCKETS
+    again = store.upsert_deliveries(spark, sf001, table).collect()
+    assert_same_rows(again, first)
