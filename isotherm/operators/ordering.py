@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.sources.files import checkpointed
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -21,8 +23,7 @@ def with_position(df: DataFrame, *order: str, name: str = "position") -> DataFra
     Ties get distinct, arbitrary positions. Uses the session's checkpoint
     folder to pin the sorted layout between the two passes.
     """
-    ordered = df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
     part = F.shiftright("_row", _ROW_BITS)
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -224,7 +224,7 @@ def resend_detection(spark: SparkSession, folder: str) -> DataFrame:
     manifest = tables.deliveries(spark, folder).select("delivery_id", "source_file", "received_at")
     # Content is a set: a pair repeated within a delivery counts once.
     lines = tables.delivery_lines(spark, folder).select("delivery_id", "line_no", "line").distinct()
-    lines = lines.checkpoint(eager=True)
+    lines = files.checkpointed(lines)
     prints = content_fingerprints(lines)
     members = manifest.join(prints, "delivery_id", "left").select(
         "delivery_id",
@@ -234,7 +234,7 @@ def resend_detection(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("h1", F.lit(0).cast("decimal(38,0)")).alias("h1"),
         F.coalesce("h2", F.lit(0).cast("decimal(38,0)")).alias("h2"),
     )
-    members = members.checkpoint(eager=True)
+    members = files.checkpointed(members)
     resolved = None
     pending = members
     while True:
@@ -257,7 +257,7 @@ def resend_detection(spark: SparkSession, folder: str) -> DataFrame:
         checked = others.join(matched, "delivery_id", "left").withColumn(
             "_ok", F.coalesce(F.col("_matched"), F.lit(0)) == F.col("n_lines")
         )
-        checked = checked.checkpoint(eager=True)
+        checked = files.checkpointed(checked)
         confirmed = checked.where("_ok").select("delivery_id", F.col("rep").alias("same_as"))
         reps = assigned.where(F.col("delivery_id") == F.col("rep")).select("delivery_id")
         failed = checked.where(~F.col("_ok")).select("delivery_id")
@@ -265,5 +265,5 @@ def resend_detection(spark: SparkSession, folder: str) -> DataFrame:
         resolved = done if resolved is None else resolved.unionByName(done)
         if failed.isEmpty():
             break
-        pending = pending.join(failed, "delivery_id", "left_semi").checkpoint(eager=True)
+        pending = files.checkpointed(pending.join(failed, "delivery_id", "left_semi"))
     return resolved

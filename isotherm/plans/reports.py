@@ -1,6 +1,6 @@
 """End-to-end report jobs: observation lines in, text report files out.
 
-``means_report`` and ``series_report`` are the two original pipelines: they
+``means_report`` and ``series_report`` are the two report pipelines: they
 read every text file under an input folder and write the report to an
 output folder, refusing an output that overlaps the input and replacing any
 earlier output. The other jobs here write reports of the archive table or

@@ -65,7 +65,7 @@ def bucket_count(spark: SparkSession, table: str) -> int:
 def _create_bucketed(spark: SparkSession, rows: DataFrame, table: str, bucket: str, key_bucket,
                      buckets: int | None) -> None:
     """Write ``rows`` partitioned into hash buckets, sized from the row count unless given."""
-    rows = rows.checkpoint(eager=True)
+    rows = files.checkpointed(rows)
     buckets = buckets or choose_buckets(rows.count())
     (
         rows.withColumn(bucket, key_bucket(buckets))
@@ -84,7 +84,7 @@ def _write_buckets(spark: SparkSession, rows: DataFrame, table: str, bucket: str
     touched bucket left without rows is deleted; the bucket numbers fetched
     to the driver are at most the bucket count.
     """
-    rows = rows.checkpoint(eager=True)
+    rows = files.checkpointed(rows)
     emptied = [r[0] for r in touched.select(bucket).distinct().join(
         rows.select(bucket).distinct(), bucket, "left_anti").collect()]
     (
@@ -201,11 +201,8 @@ def refresh_station_totals(spark: SparkSession, folder: str, summary_table: str,
     """
     replaced = current.winning_deliveries(spark, folder).select("source_file")
     new_rows = current.delivered_file_summaries(spark, folder, year=False)
-    affected = (
-        stations_of_files(spark, summary_table, replaced)
-        .unionByName(new_rows.select("station_id"))
-        .distinct()
-        .checkpoint(eager=True)
+    affected = files.checkpointed(
+        stations_of_files(spark, summary_table, replaced).unionByName(new_rows.select("station_id")).distinct()
     )
     upsert_deliveries(spark, folder, summary_table)
     recompute_stations(spark, summary_table, totals_table, affected)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -61,6 +61,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the checkpoint folder, its lineage cut.
+
+    Used where a result must not change between two reads (a sorted layout,
+    rows read from a table that is about to be overwritten) and must
+    survive the loss of an executor, which a cache would not.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
