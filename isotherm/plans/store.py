@@ -13,8 +13,8 @@ station, with dynamic partition overwrite: rows of replaced files are
 removed, their new rows inserted, and the other rows of those buckets are
 copied unchanged. Each merge result is checkpointed before it is written,
 so the job never reads a folder it is overwriting, and applying the same
-deliveries twice leaves the tables as they were. Buckets left with no row
-are deleted; the bucket numbers involved are at most the bucket count.
+deliveries twice leaves the tables as they were. A bucket left with no row
+is rewritten with a placeholder row that readers skip; nothing is deleted.
 
 The bucket count grows with the table: a table is created with about
 ``ROWS_PER_BUCKET`` rows per bucket (a power of two, at least
@@ -81,12 +81,19 @@ def _write_buckets(spark: SparkSession, rows: DataFrame, table: str, bucket: str
     """Replace the ``touched`` buckets of ``table`` by ``rows`` (which hold only those buckets).
 
     ``rows`` usually reads ``table`` itself, so it is checkpointed first. A
-    touched bucket left without rows is deleted; the bucket numbers fetched
-    to the driver are at most the bucket count.
+    touched bucket left without rows is written with one placeholder row
+    (every other column null), which the readers skip, so its old rows are
+    replaced without deleting anything. The bucket numbers fetched to the
+    driver are at most the bucket count.
     """
     rows = files.checkpointed(rows)
     emptied = [r[0] for r in touched.select(bucket).distinct().join(
         rows.select(bucket).distinct(), bucket, "left_anti").collect()]
+    if emptied:
+        placeholders = spark.createDataFrame([(n,) for n in emptied], f"{bucket} int").select(
+            *[F.lit(None).cast(t).alias(c) if c != bucket else F.col(bucket) for c, t in rows.dtypes]
+        )
+        rows = rows.unionByName(placeholders)
     (
         rows.repartition(bucket)
         .write.mode("overwrite")
@@ -94,10 +101,6 @@ def _write_buckets(spark: SparkSession, rows: DataFrame, table: str, bucket: str
         .partitionBy(bucket)
         .parquet(table)
     )
-    for number in emptied:
-        path = f"{table}/{bucket}={number}"
-        if files.exists(spark, path):
-            files.delete_own(spark, path)
 
 
 def create_file_summary_table(spark: SparkSession, folder: str, table: str,
@@ -110,8 +113,13 @@ def create_file_summary_table(spark: SparkSession, folder: str, table: str,
     return read_file_summaries(spark, table)
 
 
+def _file_rows(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of the file summary table with their bucket, placeholders skipped."""
+    return spark.read.parquet(table).where(F.col("source_file").isNotNull())
+
+
 def read_file_summaries(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*STORED)
+    return _file_rows(spark, table).select(*STORED)
 
 
 def replace_files(spark: SparkSession, table: str, replaced: DataFrame, new_rows: DataFrame) -> None:
@@ -123,7 +131,7 @@ def replace_files(spark: SparkSession, table: str, replaced: DataFrame, new_rows
     replaced = replaced.select("source_file").distinct().withColumn("file_bucket", file_bucket(buckets))
     touched = replaced.select("file_bucket").distinct()
     kept = (
-        spark.read.parquet(table)
+        _file_rows(spark, table)
         .join(touched, "file_bucket", "left_semi")
         .join(replaced.select("source_file"), "source_file", "left_anti")
     )
@@ -175,7 +183,7 @@ def recompute_stations(spark: SparkSession, summary_table: str, totals_table: st
     ).withColumn("station_bucket", station_bucket(buckets))
     touched = affected.select("station_bucket").distinct()
     kept = (
-        spark.read.parquet(totals_table)
+        _totals_rows(spark, totals_table)
         .join(touched, "station_bucket", "left_semi")
         .join(affected.select("station_id"), "station_id", "left_anti")
     )
@@ -209,8 +217,13 @@ def refresh_station_totals(spark: SparkSession, folder: str, summary_table: str,
     return read_station_totals(spark, totals_table)
 
 
+def _totals_rows(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of the station totals table with their bucket, placeholders skipped."""
+    return spark.read.parquet(table).where(F.col("station_id").isNotNull())
+
+
 def read_station_totals(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("station_id", *SUMMARY)
+    return _totals_rows(spark, table).select("station_id", *SUMMARY)
 
 
 def incremental_means_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

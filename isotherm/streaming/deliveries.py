@@ -239,7 +239,6 @@ def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source
         if _due(epoch, compact_every):
             logs.compact(session, f"{state}/partials", _PARTIAL_LOG, epoch - 1,
                          lambda rows: summarize(rows.drop(logs.EPOCH), "delivery_id", "station_id", "year"))
-            logs.drop_before(session, f"{state}/affected", epoch)
         paths.unpersist()
         batch.unpersist()
 

@@ -65,3 +65,18 @@ def test_merge_twice_changes_nothing(spark, sf001, scratch):
     assert store.bucket_count(spark, table) == store.MIN_BUCKETS
     again = store.upsert_deliveries(spark, sf001, table).collect()
     assert_same_rows(again, first)
+
+
+def test_replacing_a_bucket_with_nothing_leaves_no_rows(spark, scratch):
+    from tests.support import obs_rows, write_tables
+
+    # Made-up archive of one file, then that file replaced by an empty delivery.
+    folder = write_tables(spark, os.path.join(scratch, "emptied"),
+                          obs_lines=obs_rows({"/archive/by_year/1990/a.csv": ["S,19900101,TMIN,5"]}))
+    table = os.path.join(scratch, "emptied-table")
+    assert len(store.create_file_summary_table(spark, folder, table).collect()) == 1
+    paths = spark.createDataFrame([("/archive/by_year/1990/a.csv",)], "source_file string")
+    nothing = spark.createDataFrame([], store.read_file_summaries(spark, table).schema)
+    for _ in range(2):
+        store.replace_files(spark, table, paths, nothing)
+        assert store.read_file_summaries(spark, table).collect() == []

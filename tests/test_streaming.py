@@ -188,5 +188,6 @@ def test_compacted_streams_survive_restarts(spark, tables_dir, scratch):
                      archive.station_series(spark, tables_dir).collect())
     totals = observation_streams.station_totals(spark, state, year=True)
     assert_same_rows(totals.collect(), archive.station_year_partials(spark, tables_dir).collect())
-    remaining = [n for n in os.listdir(os.path.join(state, "totals")) if n.startswith("epoch=")]
-    assert len(remaining) <= 2
+    snapshots = [n for n in os.listdir(os.path.join(state, "totals_snapshots")) if n.startswith("epoch=")]
+    assert snapshots and all(os.path.exists(os.path.join(state, "totals_snapshots", n, "_COMPLETE"))
+                             for n in snapshots)
