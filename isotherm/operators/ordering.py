@@ -50,12 +50,13 @@ def cluster_by_key(df: DataFrame, shards: int, key: str, *then: str) -> DataFram
     """Put all rows of a key in one of ``shards`` shards, sorted by key then ``then``.
 
     Adds ``shard`` (0 to shards-1) and ``position``, the 1-based place of the
-    row within its shard. One hash exchange on the shard number clusters the
-    rows; the window ranks within each shard with no further shuffle.
+    row within its shard. One range exchange on the shard number gives each
+    shard its own task (hashing the shard numbers could put two in one);
+    the window ranks within each shard with no further shuffle.
     """
     in_shard = Window.partitionBy("shard").orderBy(key, *then)
     return (
         df.withColumn("shard", shard_of(key, shards))
-        .repartition(shards, "shard")
+        .repartitionByRange(shards, "shard")
         .withColumn("position", F.row_number().over(in_shard).cast("long"))
     )

@@ -74,7 +74,7 @@ def write_reducer_layout(spark: SparkSession, report: DataFrame, folder: str, sh
     """
     staged = (
         report.withColumn("shard", java_partition(key, shards))
-        .repartition(shards, "shard")
+        .repartitionByRange(shards, "shard")
         .sortWithinPartitions("shard", key)
     )
     staged.select("shard", "line").write.mode("overwrite").partitionBy("shard").text(folder)
