@@ -100,6 +100,19 @@ def station_coverage_of(lines: DataFrame) -> DataFrame:
     )
 
 
+def station_gap_years_of(lines: DataFrame) -> DataFrame:
+    """``station_id, year`` for each year between a station's first and last year with no reading.
+
+    The span of a station is expanded with ``sequence`` (at most the range of
+    four-character years), and the years that have readings are removed with
+    an anti-join on the per-station-year keys; no list of years is collected.
+    """
+    present = readings(lines, year=True).select("station_id", "year").distinct()
+    spans = present.groupBy("station_id").agg(F.min("year").alias("first"), F.max("year").alias("last"))
+    every = spans.select("station_id", F.explode(F.sequence("first", "last")).alias("year"))
+    return every.join(present, ["station_id", "year"], "left_anti")
+
+
 def file_year(source_file: str = "source_file") -> F.Column:
     """The year a by-year file stands for: its parent folder when that is four digits."""
     text = F.regexp_extract(F.col(source_file), r"/([0-9]{4})/[^/]*$", 1)
@@ -223,3 +236,8 @@ def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Archive readings whose year differs from the year of the by-year file that holds them."""
     return late_readings_of(_lines(spark, folder))
+
+
+def station_gap_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Years without a reading inside each station's span of years, over the archive lines."""
+    return station_gap_years_of(_lines(spark, folder))

@@ -120,3 +120,10 @@ LATE_READINGS_SQL = (
     "SELECT line_id, source_file, file_year, station_id, year, element, value FROM r "
     "WHERE file_year IS NOT NULL AND year <> file_year"
 )
+
+STATION_GAP_YEARS_SQL = (
+    f"WITH {readings_cte()}, present AS (SELECT DISTINCT station_id, year FROM readings), "
+    "spans AS (SELECT station_id, min(year) AS first, max(year) AS last FROM present GROUP BY station_id), "
+    "every AS (SELECT station_id, CAST(unnest(generate_series(first, last)) AS INTEGER) AS year FROM spans) "
+    "SELECT station_id, year FROM every EXCEPT SELECT station_id, year FROM present"
+)

@@ -125,3 +125,16 @@ def test_late_readings_are_those_outside_their_file_year(spark, scratch):
     assert [(r.line_id, r.file_year, r.year) for r in rows] == [(1, 1882, 1881)]
     coverage = archive.station_coverage(spark, folder).first()
     assert (coverage.first_year, coverage.last_year, coverage.years, coverage.readings) == (1880, 1882, 3, 3)
+
+
+def test_gap_years_by_hand(spark, generated):
+    files, folder = generated
+    years = defaultdict(set)
+    for lines in files.values():
+        for line in lines:
+            station, date, element = line.split(",")[:3]
+            if element in ("TMIN", "TMAX"):
+                years[station].add(int(date[:4]))
+    expected = sorted((s, y) for s, ys in years.items() for y in range(min(ys), max(ys) + 1) if y not in ys)
+    got = sorted(tuple(r) for r in archive.station_gap_years(spark, folder).collect())
+    assert got == expected
