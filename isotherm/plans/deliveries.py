@@ -211,19 +211,30 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
 def resend_detection(spark: SparkSession, folder: str) -> DataFrame:
     """``delivery_id, same_as``: the first earlier delivery of the same path with identical content.
 
-    Content is the set of ``(line_no, line)`` pairs, so the pairs are made
-    distinct first (and checkpointed, since the rounds read them again).
-    Deliveries of one path
-    are grouped by fingerprint; the earliest of a group (by arrival, then
+    Only deliveries of a path delivered more than once can repeat another,
+    so the line work below covers those alone; every other delivery gets a
+    null. Content is the set of ``(line_no, line)`` pairs, so the pairs are
+    made distinct first (and checkpointed, since the rounds read them
+    again). Deliveries of one path are grouped by fingerprint; the earliest of a group (by arrival, then
     id) is its representative, and every other member is checked line by
     line against the representative alone (one join on ``line_no``, linear
     in the lines). A member that fails the check is a fingerprint collision
     and starts a new round among the remaining members, so the answer is
     exact. No pairs within a group are formed.
     """
-    manifest = tables.deliveries(spark, folder).select("delivery_id", "source_file", "received_at")
+    everything = tables.deliveries(spark, folder).select("delivery_id", "source_file", "received_at")
+    repeated_paths = everything.groupBy("source_file").count().where(F.col("count") > 1).select("source_file")
+    manifest = files.checkpointed(everything.join(repeated_paths, "source_file", "left_semi"))
+    singles = everything.join(manifest.select("delivery_id"), "delivery_id", "left_anti").select(
+        "delivery_id", F.lit(None).cast("long").alias("same_as")
+    )
     # Content is a set: a pair repeated within a delivery counts once.
-    lines = tables.delivery_lines(spark, folder).select("delivery_id", "line_no", "line").distinct()
+    lines = (
+        tables.delivery_lines(spark, folder)
+        .select("delivery_id", "line_no", "line")
+        .join(manifest.select("delivery_id"), "delivery_id", "left_semi")
+        .distinct()
+    )
     lines = files.checkpointed(lines)
     prints = content_fingerprints(lines)
     members = manifest.join(prints, "delivery_id", "left").select(
@@ -266,4 +277,4 @@ def resend_detection(spark: SparkSession, folder: str) -> DataFrame:
         if failed.isEmpty():
             break
         pending = files.checkpointed(pending.join(failed, "delivery_id", "left_semi"))
-    return resolved
+    return resolved.unionByName(singles)
