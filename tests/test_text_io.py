@@ -209,3 +209,9 @@ def test_command_line_reports(spark, inbox, tmp_path):
     out = str(tmp_path / "cli-series")
     assert main(["series-report", inbox, out, "--shards", "2"]) == 0
     assert 1 <= len(_files(out)) <= 2
+
+
+def test_read_lines_without_paths(spark, inbox):
+    lines = read_lines(spark, inbox, paths=False)
+    assert lines.columns == ["line"]
+    assert sorted(r.line for r in lines.collect()) == sorted(A_CSV + B_CSV)
