@@ -46,7 +46,8 @@ def spread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
 def remove_spread_lines(docs: DataFrame, site: str = "source", least_sites: int = 10, least_words: int = 3) -> DataFrame:
     """``docs`` with the text of each document freed of lines on ``least_sites`` sites or more.
 
-    Adds ``removed_lines``, the number of lines taken out. Lines with fewer
+    Adds ``removed_lines``, the number of lines taken out; a column of that name is
+    replaced. Lines with fewer
     than ``least_words`` words stay, as short lines recur by chance. Other
     lines keep their text and order. A null text stays null. Rows that share
     an id are treated as one document. An empty table stays empty.
@@ -61,7 +62,7 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", least_sites: int
     left = F.filter(text_lines(), lambda line: ~F.array_contains("taken", line_hash(line)))
     cleaned = joined.withColumn("left", F.when(F.col("taken").isNotNull() & F.col("text").isNotNull(), left))
     return cleaned.select(
-        *(F.coalesce(F.array_join("left", "\n"), "text").alias(name) if name == "text" else F.col(f"document.`{name}`") for name in docs.columns),
+        *(F.coalesce(F.array_join("left", "\n"), "text").alias(name) if name == "text" else F.col(f"document.`{name}`") for name in docs.columns if name != "removed_lines"),
         F.coalesce(F.size(text_lines()) - F.size("left"), F.lit(0)).alias("removed_lines"))
 
 
