@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.columns import documents
+from isotherm.llm.columns import WORD, documents
+from isotherm.sources.files import checkpointed
 
 SKETCH_ERROR = 0.2  # relative standard deviation of the spread estimate: 32 registers a line
 
@@ -52,8 +53,9 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", least_sites: int
     lines keep their text and order. A null text stays null. Rows that share
     an id are treated as one document. An empty table stays empty.
     """
-    wordy = F.filter(text_lines(), lambda line: F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")) >= least_words)
-    lines = docs.select("doc_id", F.col(site).alias("site"), F.explode(F.array_distinct(F.transform(wordy, line_hash))).alias("line"))
+    wordy = F.filter(text_lines(), lambda line: F.regexp_count(line, F.lit(WORD)) >= least_words)
+    hashed = checkpointed(docs.select("doc_id", F.col(site).alias("site"), F.array_distinct(F.transform(wordy, line_hash)).alias("lines")))
+    lines = hashed.select("doc_id", "site", F.explode("lines").alias("line"))
     taken = (lines.select("doc_id", "line").join(spread_lines(lines, least_sites), "line")
              .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
              .groupBy("doc_id").agg(F.collect_set("line").alias("taken")).withColumnRenamed("doc_id", "found"))
@@ -63,7 +65,7 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", least_sites: int
     cleaned = joined.withColumn("left", F.when(F.col("taken").isNotNull() & F.col("text").isNotNull(), left))
     return cleaned.select(
         *(F.coalesce(F.array_join("left", "\n"), "text").alias(name) if name == "text" else F.col(f"document.`{name}`") for name in docs.columns if name != "removed_lines"),
-        F.coalesce(F.size(text_lines()) - F.size("left"), F.lit(0)).alias("removed_lines"))
+        F.when(F.col("left").isNotNull(), F.size(text_lines()) - F.size("left")).otherwise(0).alias("removed_lines"))
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
