@@ -38,8 +38,9 @@ def spread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
         F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("keeper"))
     wide = spread.where(F.col("sites") >= least_sites * (1 - 2.5 * SKETCH_ERROR))
     sure = F.col("sites") > least_sites * (1 + 5 * SKETCH_ERROR)
-    exact = (lines.join(wide.where(~sure).select("line"), "line", "left_semi").distinct()
-             .groupBy("line").agg(F.count_distinct("site").alias("sites"), F.min("doc_id").alias("keeper"))
+    by_site = lines.groupBy("line", "site").agg(F.min("doc_id").alias("keeper"))
+    exact = (by_site.join(wide.where(~sure).select("line"), "line")
+             .groupBy("line").agg(F.count("site").alias("sites"), F.min("keeper").alias("keeper"))
              .where(F.col("sites") >= least_sites))
     return wide.where(sure).select("line", "keeper").unionByName(exact.select("line", "keeper"))
 
