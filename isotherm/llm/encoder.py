@@ -10,6 +10,7 @@ several times faster.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class TextEncoder:
     ``remembered`` bounds the distinct pieces kept between batches.
     """
 
-    def __init__(self, definition: str, remembered: int = 800_000):
+    def __init__(self, definition: str, remembered: int = 400_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._kinds, self._letters = character_kinds(self._tokenizer), byte_letters()
         self._added, self._remembered = added_tokens(self._tokenizer), remembered
@@ -85,3 +86,9 @@ class TextEncoder:
         for at in np.flatnonzero(special).tolist():
             parts[at] = np.array(self._tokenizer.encode(texts[at].as_py(), add_special_tokens=False).ids, np.uint32)
         return np.concatenate(parts), np.array([len(part) for part in parts])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> TextEncoder:
+    """The encoder of this Python process; later tasks find the pieces of earlier ones encoded."""
+    return TextEncoder(definition)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.llm.columns import documents, text_slices
-from isotherm.llm.encoder import TextEncoder
+from isotherm.llm.encoder import shared_encoder
 from isotherm.llm.token_counts import tokenizer_definition
 from isotherm.llm.token_files import with_end
 from isotherm.sources.files import checkpointed
@@ -71,7 +71,7 @@ def token_pieces(docs: DataFrame, definition: str, limit: int, end: int) -> Data
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = shared_encoder(shared.value)
         for batch in text_slices(batches):
             ids, sizes = with_end(*encoder.encode(batch.column("text")), end)
             content = ids.astype("<u4").tobytes()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,12 @@ class TextCounter:
         return tokens
 
 
+@lru_cache(maxsize=1)
+def shared_counter(definition: str) -> TextCounter:
+    """The counter of this Python process, so later tasks find transitions of earlier ones compiled."""
+    return TextCounter(definition)
+
+
 def count_tokens(docs: DataFrame, definition: str, limit: int = 512) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for each row of ``docs`` (``doc_id, text``).
 
@@ -64,7 +71,7 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 512) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TextCounter(shared.value)
+        counter = shared_counter(shared.value)
         for batch in text_slices(batches):
             texts = batch.column("text")
             tokens = pa.array(counter.count(texts), pa.int64())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm import simple8b
 from isotherm.llm.columns import documents, text_slices
-from isotherm.llm.encoder import TextEncoder
+from isotherm.llm.encoder import shared_encoder
 from isotherm.llm.token_counts import tokenizer_definition
 from isotherm.sources.files import scratch_path
 
@@ -47,7 +47,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end: int =
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = TextEncoder(shared.value), 0
+        encoder, before = shared_encoder(shared.value), 0
         for batch in text_slices(batches):
             ids, sizes = with_end(*encoder.encode(batch.column("text")), end)
             words, blocks = simple8b.encode(ids)
