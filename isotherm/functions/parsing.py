@@ -23,8 +23,8 @@ TEMPERATURE_ELEMENTS = (TMIN, TMAX)
 _VALUE_CHARACTERS = "".join(chr(c) for c in range(0x21)) + "0123456789.+-eENa"
 
 # A readable year: the first four characters of the date, an optional sign
-# followed by ASCII digits only.
-_YEAR = r"^[+-]?[0-9]+$"
+# followed by ASCII digits only, up to the very end (``$`` would pass a final line break).
+_YEAR = r"^[+-]?[0-9]+\z"
 
 
 def line_pieces(line: Column | str) -> Column:

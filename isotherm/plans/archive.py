@@ -27,7 +27,7 @@ from isotherm.operators import (
     with_position,
 )
 from isotherm.operators.ordering import cluster_by_key
-from isotherm.sources import files, tables
+from isotherm.sources import files, read_file_lines, tables
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +142,37 @@ def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scan_observation_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``source_file`` and the first four fields of every line of the text files under ``folder``.
+
+    A line ends at a line feed, a carriage return or both. ``source_file`` is
+    the file's path below the folder, with a slash in front. Blank lines and
+    headers are rows like any other.
+    """
+    return split_fields(read_file_lines(spark, folder)).drop("line")
+
+
+def duplicate_reading_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive file, how many temperature lines repeat exactly in the same or another file.
+
+    Lines are counted per text and file first, so a line repeated any number
+    of times is one row when texts are compared. ``surplus`` counts the lines
+    that would go if each text counted once.
+    """
+    lines = tables.obs_lines(spark, folder).select("source_file", "line_id", "line")
+    readings_only = temperature_rows(split_fields(lines.where(F.col("line").contains("TM"))))
+    held = readings_only.groupBy("source_file", F.regexp_replace("line", "\\r\\z", "").alias("text")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first"))
+    everywhere = held.groupBy("text").agg(F.count(F.lit(1)).alias("files"), F.min("first").alias("earliest"))
+    per_file = held.join(everywhere, "text").groupBy("source_file").agg(
+        F.sum("n").alias("readings"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("same_file"),
+        F.sum(F.when(F.col("files") > 1, F.col("n")).otherwise(0)).alias("other_file"),
+        F.sum(F.col("n") - (F.col("first") == F.col("earliest")).cast("long")).alias("surplus"))
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("readings", "same_file", "other_file", "surplus")]
+    return lines.select("source_file").distinct().join(per_file, "source_file", "left").select("source_file", *counts)
+
+
 def filter_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive lines whose element is exactly TMIN or TMAX, value still as text."""
     return temperature_rows(split_fields(_lines(spark, folder))).select(
@@ -191,6 +222,7 @@ def file_year_partials(spark: SparkSession, folder: str, output: str | None = No
     be read and merged together. ``output`` defaults to a fresh scratch folder.
     """
     partials = file_year_partials_of(_lines(spark, folder))
+    tables.refuse_table_overlap(spark, folder, output)
     output = output or files.scratch_path(spark, "file-year-summaries")
     partials.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)

@@ -23,6 +23,30 @@ SCANNED_FIELDS_SQL = (
     "SELECT line_id, source_file, station_id, obs_date, element, raw_value FROM fields"
 )
 
+FILE_LINE_FIELDS_SQL = """
+WITH text AS (SELECT source_file, string_split(regexp_replace(line, '\\r$', ''), ',') AS p FROM obs_lines)
+SELECT source_file, p[1] AS station_id, p[2] AS obs_date, p[3] AS element, p[4] AS raw_value FROM text
+"""
+
+DUPLICATE_READINGS_SQL = """
+WITH held AS (
+  SELECT source_file, line_id, regexp_replace(line, '\\r$', '') AS text
+  FROM obs_lines WHERE string_split(line, ',')[3] IN ('TMIN', 'TMAX')
+), marked AS (
+  SELECT source_file,
+    count(*) OVER (PARTITION BY text, source_file) AS here,
+    count(*) OVER (PARTITION BY text) AS everywhere,
+    min(line_id) OVER (PARTITION BY text) < line_id AS later
+  FROM held
+), counted AS (
+  SELECT source_file, count(*) AS readings, count(*) FILTER (here > 1) AS same_file,
+    count(*) FILTER (everywhere > here) AS other_file, count(*) FILTER (later) AS surplus
+  FROM marked GROUP BY source_file
+)
+SELECT source_file, coalesce(readings, 0), coalesce(same_file, 0), coalesce(other_file, 0), coalesce(surplus, 0)
+FROM (SELECT DISTINCT source_file FROM obs_lines) LEFT JOIN counted USING (source_file)
+"""
+
 TEMPERATURE_LINES_SQL = (
     f"WITH {fields_cte()} "
     "SELECT line_id, station_id, obs_date, element, raw_value FROM fields "

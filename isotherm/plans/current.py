@@ -8,15 +8,15 @@ readings are dropped.
 
 Everything is computed at the level of per-file summaries: archive lines
 and delivered lines are first reduced to one row per file (or delivery),
-station (and year) with partial aggregation in their map tasks. Replacement
-is a window over those rows partitioned by path that keeps the best-ranked
-content; only delivery summaries are joined, to their manifest rows. No raw
-line is ever joined or shuffled.
+station (and year) with partial aggregation in their map tasks. The manifest
+alone tells which delivery stands for a path. Old rows of delivered paths drop
+out by an anti-join, and the summaries of the winning deliveries take their
+place, so no task needs all deliveries of one path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators import SUMMARY, distinct_stored, measure_slots, readings, series, summarize, with_means
@@ -28,10 +28,17 @@ def _keys(year: bool) -> tuple[str, ...]:
     return ("station_id", "year") if year else ("station_id",)
 
 
-def archive_file_summaries(spark: SparkSession, folder: str, *, year: bool = True) -> DataFrame:
-    """Per archive file and station (and year) summaries of the archive lines."""
+def archive_file_summaries(spark: SparkSession, folder: str, *, year: bool = True,
+                           paths: DataFrame | None = None) -> DataFrame:
+    """Per archive file and station (and year) summaries of the archive lines.
+
+    With ``paths`` (``source_file``), only the lines of those files are parsed.
+    """
     keys = ("source_file", *_keys(year))
-    slots = measure_slots(readings(tables.obs_lines(spark, folder), year=year), keep=keys)
+    lines = tables.obs_lines(spark, folder).select("source_file", "line")
+    if paths is not None:
+        lines = lines.join(paths, "source_file", "left_semi")
+    slots = measure_slots(readings(lines, year=year), keep=keys)
     return summarize(slots, *keys)
 
 
@@ -68,50 +75,17 @@ def delivery_summaries(spark: SparkSession, folder: str, *, year: bool = True) -
     return summarize(slots, "delivery_id", *keys)
 
 
-def file_generations(spark: SparkSession, folder: str, *, year: bool = True) -> DataFrame:
-    """Every candidate content of every file, ranked, with the file's best rank alongside.
-
-    Candidates are the archive summaries and distinct stored rows (rank
-    ``(0, null, null)``) and the summaries of each delivery naming the path
-    (rank ``(1, received_at, delivery_id)``), plus one marker row per
-    delivery so that a delivery with no readable reading still outranks the
-    old content. A window over the path adds ``_best``, the greatest rank.
-    The window shuffles only per-file summary rows (bounded by the stations
-    and years of one file), never raw lines, and no join touches the archive.
-    """
-    keys = list(_keys(year))
-    columns = ["source_file", *keys, *SUMMARY]
-    old_rank = F.struct(F.lit(0).alias("gen"), F.lit(None).cast("timestamp").alias("received_at"),
-                        F.lit(None).cast("long").alias("delivery_id"))
-    new_rank = F.struct(F.lit(1).alias("gen"), F.col("received_at"), F.col("delivery_id"))
-    manifest = tables.deliveries(spark, folder).select("delivery_id", "source_file", "received_at")
-    archive = archive_file_summaries(spark, folder, year=year).select(*columns)
-    stored = stored_file_summaries(spark, folder, year=year).select(*columns)
-    delivered = delivery_summaries(spark, folder, year=year).join(manifest, "delivery_id")
-    markers = manifest.select(
-        "source_file", *[F.lit(None).alias(k) for k in keys], *[F.lit(None).alias(c) for c in SUMMARY],
-        new_rank.alias("_rank"), F.lit(True).alias("_marker"),
-    )
-    candidates = (
-        archive.unionByName(stored)
-        .select(*columns, old_rank.alias("_rank"), F.lit(False).alias("_marker"))
-        .unionByName(delivered.select(*columns, new_rank.alias("_rank"), F.lit(False).alias("_marker")))
-        .unionByName(markers.select(*[F.col(c).cast(t) for c, t in archive.dtypes], "_rank", "_marker"))
-    )
-    return candidates.withColumn("_best", F.max("_rank").over(Window.partitionBy("source_file")))
-
-
 def current_file_summaries(spark: SparkSession, folder: str, *, year: bool = True) -> DataFrame:
     """Summaries per file and station (and year) of the current content of every file.
 
-    A file's current content is its best-ranked candidate (see
-    :func:`file_generations`): the latest delivery naming it, else its
-    archive or stored rows. A replaced file keeps no earlier row.
+    A delivered path has the rows of its latest delivery alone, even if that
+    holds no readable reading.
     """
-    keys = _keys(year)
-    ranked = file_generations(spark, folder, year=year)
-    best = ranked.where((F.col("_rank") == F.col("_best")) & ~F.col("_marker"))
-    return best.select("source_file", *keys, *SUMMARY)
+    columns = ["source_file", *_keys(year), *SUMMARY]
+    old = archive_file_summaries(spark, folder, year=year).select(*columns).unionByName(
+        stored_file_summaries(spark, folder, year=year).select(*columns))
+    delivered = winning_deliveries(spark, folder).select("source_file")
+    return old.join(delivered, "source_file", "left_anti").unionByName(delivered_file_summaries(spark, folder, year=year))
 
 
 def current_station_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,13 +111,12 @@ def replacement_sides(spark: SparkSession, folder: str, *, year: bool = True) ->
     the readings of its winning delivery. A path is replaced when any
     delivery names it.
     """
-    keys = _keys(year)
-    ranked = file_generations(spark, folder, year=year).where(F.col("_best.gen") == 1)
-    old = ranked.where(F.col("_rank.gen") == 0).select("source_file", *keys, *SUMMARY, F.lit("old").alias("side"))
-    new = ranked.where((F.col("_rank") == F.col("_best")) & ~F.col("_marker")).select(
-        "source_file", *keys, *SUMMARY, F.lit("new").alias("side")
-    )
-    return old.unionByName(new)
+    columns = ["source_file", *_keys(year), *SUMMARY]
+    paths = winning_deliveries(spark, folder).select("source_file")
+    archive = archive_file_summaries(spark, folder, year=year, paths=paths).select(*columns)
+    stored = stored_file_summaries(spark, folder, year=year).join(paths, "source_file", "left_semi").select(*columns)
+    new = delivered_file_summaries(spark, folder, year=year)
+    return archive.unionByName(stored).withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
 
 
 def file_replacement_delta(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,7 @@ def validate_lines(spark: SparkSession, folder: str, quarantine: str | None = No
     The rejected lines are also written, with their text and reason, to the
     ``quarantine`` table (a fresh scratch folder when not given).
     """
+    tables.refuse_table_overlap(spark, folder, quarantine)
     quarantine = quarantine or files.scratch_path(spark, "quarantine")
     write_quarantine(rejected_lines(spark, folder), quarantine)
     return classify(tables.delivery_lines(spark, folder)).select("line_id", "delivery_id", "status", "reason")
@@ -74,6 +75,7 @@ def validate_lines(spark: SparkSession, folder: str, quarantine: str | None = No
 
 def quarantine_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write rejected temperature lines as the quarantine table at ``output``; read it back."""
+    tables.refuse_table_overlap(spark, folder, output)
     output = output or files.scratch_path(spark, "quarantine")
     write_quarantine(rejected_lines(spark, folder), output)
     return spark.read.parquet(output)
@@ -89,8 +91,27 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, output: str) -> None:
-    """Write quarantine rows as a Parquet table, replacing earlier content."""
-    rejected.write.mode("overwrite").parquet(output)
+    """Add rejected lines to the quarantine table; lines that it already holds are left out."""
+    add_new_lines(rejected, output)
+
+
+def add_new_lines(rows: DataFrame, output: str, day: str | None = None) -> None:
+    """Append the rows whose ``line_id`` the table at ``output`` does not hold yet.
+
+    With ``day``, the table is partitioned by that date column and only the
+    days in ``rows`` are compared. There are at most as many as the calendar
+    has. Rows of a day are gathered before writing, so files stay large.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, output):
+        held = spark.read.schema(rows.schema).parquet(output)
+        if day:
+            held = held.where(F.col(day).isin([row[0] for row in rows.select(day).distinct().collect()]))
+        rows = rows.join(held.select("line_id"), "line_id", "left_anti").select(rows.columns)
+    if day:
+        rows.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(output)
+    else:
+        rows.write.mode("append").parquet(output)
 
 
 def ingest(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -112,20 +133,15 @@ def ingest_deliveries(spark: SparkSession, folder: str, output: str | None = Non
     """Accepted readings of every delivery, written to ``output`` and read back.
 
     Rejected lines are written to ``quarantine``. Either folder defaults to
-    a fresh scratch folder. The output table is partitioned by arrival day and written with dynamic
-    partition overwrite, so ingesting the same deliveries again replaces
-    their rows instead of adding copies.
+    a fresh scratch folder. Both tables grow from run to run: new lines are
+    added, and lines ingested before are left out, so running again over the
+    same deliveries adds nothing.
     """
-    readings = ingest(tables.delivery_lines(spark, folder), tables.deliveries(spark, folder))
+    tables.refuse_table_overlap(spark, folder, output, quarantine)
     output = output or files.scratch_path(spark, "accepted-readings")
     write_quarantine(rejected_lines(spark, folder), quarantine or files.scratch_path(spark, "quarantine"))
-    (
-        readings.withColumn("received_on", F.to_date("received_at"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("received_on")
-        .parquet(output)
-    )
+    readings = ingest(tables.delivery_lines(spark, folder), tables.deliveries(spark, folder))
+    add_new_lines(readings.withColumn("received_on", F.to_date("received_at")), output, day="received_on")
     return spark.read.parquet(output).drop("received_on")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.operators import series
 from isotherm.plans import archive, current, history
 from isotherm.sources import files, read_lines, read_report, tables
-from isotherm.sources.text import write_reducer_layout, write_report
+from isotherm.sources.text import write_lines, write_reducer_layout, write_report
 
 
 def _read_back(spark: SparkSession, output: str) -> DataFrame:
@@ -39,34 +39,19 @@ def means_lines_of(lines: DataFrame) -> DataFrame:
     return archive.means_lines(archive.station_means_of(lines))
 
 
-def series_table_of(lines: DataFrame, shards: int | None = None) -> DataFrame:
-    """Per-station series of a lines table; clustered into ``shards`` partitions when given.
+def sharded_series_lines(yearly_means: DataFrame, shards: int) -> DataFrame:
+    """Series report lines of per-station-year means in at most ``shards`` sorted partitions.
 
-    Repartitioning the yearly means by station before the collect lets the
-    one exchange serve both the per-station collect and the file layout.
+    The yearly means are hash-partitioned by station once; collecting each
+    station's series, formatting and sorting need no further exchange.
     """
-    yearly = archive.station_year_means_of(lines)
-    if shards is not None:
-        yearly = yearly.repartition(shards, "station_id")
-    return series(yearly)
+    table = series(yearly_means.repartition(shards, "station_id"))
+    return archive.series_lines(table).sortWithinPartitions("station_id")
 
 
 def write_series_report(yearly_means: DataFrame, output: str, shards: int = 5) -> None:
-    """Write the series report of per-station-year means into at most ``shards`` files.
-
-    The yearly means are hash-partitioned by station into ``shards``
-    partitions once; collecting each station's series, formatting and
-    sorting within the partition need no further exchange, and each
-    partition becomes one file sorted by station.
-    """
-    table = series(yearly_means.repartition(shards, "station_id"))
-    (
-        archive.series_lines(table)
-        .sortWithinPartitions("station_id")
-        .select("line")
-        .write.mode("overwrite")
-        .text(output)
-    )
+    """Write the series report into at most ``shards`` files, each sorted by station."""
+    write_lines(sharded_series_lines(yearly_means, shards), output)
 
 
 def means_report(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -98,7 +83,7 @@ def series_report(spark: SparkSession, input_folder: str, output_folder: str, sh
 def written_means_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the archive table's means report to ``output`` and read its ``line`` back."""
     output = output or files.scratch_path(spark, "means-report")
-    files.refuse_overlap(spark, tables.table_path(folder, tables.OBS_LINES), output)
+    tables.refuse_table_overlap(spark, folder, output)
     write_report(archive.format_means(spark, folder), output)
     return read_report(spark, output).select("line")
 
@@ -107,7 +92,7 @@ def written_series_report(spark: SparkSession, folder: str, output: str | None =
                           shards: int = 5) -> DataFrame:
     """Write the archive table's series report into at most ``shards`` files; read ``file, line`` back."""
     output = output or files.scratch_path(spark, "series-report")
-    files.refuse_overlap(spark, tables.table_path(folder, tables.OBS_LINES), output)
+    tables.refuse_table_overlap(spark, folder, output)
     write_series_report(archive.station_year_means(spark, folder), output, shards)
     return read_report(spark, output)
 
@@ -122,7 +107,7 @@ def reducer_layout_report(spark: SparkSession, folder: str, output: str | None =
     from pyspark.sql import functions as F
 
     output = output or files.scratch_path(spark, "series-report-by-reducer")
-    files.refuse_overlap(spark, tables.table_path(folder, tables.OBS_LINES), output)
+    tables.refuse_table_overlap(spark, folder, output)
     write_reducer_layout(spark, archive.format_series(spark, folder), output, shards)
     back = read_report(spark, output)
     return back.select(
@@ -135,6 +120,7 @@ def reducer_layout_report(spark: SparkSession, folder: str, output: str | None =
 def history_means_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the whole-history means report (archive plus stored summaries); read it back."""
     output = output or files.scratch_path(spark, "history-means-report")
+    tables.refuse_table_overlap(spark, folder, output)
     write_report(history.history_means_lines(spark, folder), output)
     return _read_back(spark, output)
 
@@ -143,6 +129,7 @@ def history_series_report(spark: SparkSession, folder: str, output: str | None =
                           shards: int = 5) -> DataFrame:
     """Write the whole-history series report into at most ``shards`` files; read it back."""
     output = output or files.scratch_path(spark, "history-series-report")
+    tables.refuse_table_overlap(spark, folder, output)
     write_series_report(history.history_station_year_means(spark, folder), output, shards)
     return _read_back(spark, output)
 
@@ -150,6 +137,7 @@ def history_series_report(spark: SparkSession, folder: str, output: str | None =
 def current_means_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the means report of current content (after deliveries); read it back."""
     output = output or files.scratch_path(spark, "current-means-report")
+    tables.refuse_table_overlap(spark, folder, output)
     write_report(archive.means_lines(current.current_station_means(spark, folder)), output)
     return _read_back(spark, output)
 
@@ -158,5 +146,6 @@ def current_series_report(spark: SparkSession, folder: str, output: str | None =
                           shards: int = 5) -> DataFrame:
     """Write the sharded series report of current content (after deliveries); read it back."""
     output = output or files.scratch_path(spark, "current-series-report")
+    tables.refuse_table_overlap(spark, folder, output)
     write_series_report(current.current_station_year_means(spark, folder), output, shards)
     return _read_back(spark, output)

@@ -1,26 +1,18 @@
 """Stored summary tables kept current by merging deliveries.
 
-Two Parquet tables carry state between runs:
-
-* the **file summary table**: one row per source file, station and year
-  (the layout of ``partial_store``), partitioned by ``file_bucket``, a hash
-  bucket of the path;
-* the **station totals table**: one row per station with its sums and
-  counts, partitioned by ``station_bucket``.
-
-A merge rewrites only the buckets that hold a replaced file or an affected
-station, with dynamic partition overwrite: rows of replaced files are
-removed, their new rows inserted, and the other rows of those buckets are
-copied unchanged. Each merge result is checkpointed before it is written,
-so the job never reads a folder it is overwriting, and applying the same
-deliveries twice leaves the tables as they were. A bucket left with no row
-is rewritten with a placeholder row that readers skip; nothing is deleted.
-
-The bucket count grows with the table: a table is created with about
-``ROWS_PER_BUCKET`` rows per bucket (a power of two, at least
-``MIN_BUCKETS``), and the count is kept beside the data in a ``_BUCKETS_N``
-marker that Spark's readers ignore, so every later merge uses the same
-layout.
+Two tables carry state between runs:
+
+* the **file summary table**: one row per source file, station and year, in
+  the layout of ``partial_store``, with the delivery that each replaced path
+  now stands for;
+* the **station totals table**: one row per station with its sums and counts.
+
+A merge writes the rows of the replaced files and the totals of the stations
+in them, and nothing else (:mod:`isotherm.sources.generations`). A delivery is
+merged only if it arrived after the one that stands for its path, so a late
+older copy changes nothing. Totals are published before the summaries they
+follow from. A merge that stops in between is simply run again: it finds the
+old summaries and writes the same totals.
 """
 
 from __future__ import annotations
@@ -30,212 +22,99 @@ from pyspark.sql import functions as F
 
 from isotherm.operators import STORED, SUMMARY, summarize, with_means
 from isotherm.plans import current
-from isotherm.sources import files
+from isotherm.plans.deliveries import latest_deliveries
+from isotherm.sources import files, generations, tables
 
-ROWS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 16
-MAX_BUCKETS = 1 << 16
-_MARKER = "_BUCKETS_"
+_SUMS = "sum_tmin double, sum_tmax double, count_tmin long, count_tmax long"
+_ROWS = f"source_file string, station_id string, year int, {_SUMS}"
+_MERGED = "source_file string, received_at timestamp, delivery_id long"
+_TOTALS = f"station_id string, {_SUMS}"
 
 
-def file_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
-
-
-def station_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("station_id"), F.lit(buckets)).cast("int")
-
-
-def choose_buckets(rows: int) -> int:
-    """A power of two giving about ``ROWS_PER_BUCKET`` rows per bucket, within the limits."""
-    buckets = MIN_BUCKETS
-    while buckets * ROWS_PER_BUCKET < rows and buckets < MAX_BUCKETS:
-        buckets *= 2
-    return buckets
-
-
-def bucket_count(spark: SparkSession, table: str) -> int:
-    """The bucket count a table was created with."""
-    for name in files.list_names(spark, table):
-        if name.startswith(_MARKER):
-            return int(name[len(_MARKER):])
-    raise ValueError(f"{table!r} has no bucket marker; create it with this module")
-
-
-def _create_bucketed(spark: SparkSession, rows: DataFrame, table: str, bucket: str, key_bucket,
-                     buckets: int | None) -> None:
-    """Write ``rows`` partitioned into hash buckets, sized from the row count unless given."""
-    rows = files.checkpointed(rows)
-    buckets = buckets or choose_buckets(rows.count())
-    (
-        rows.withColumn(bucket, key_bucket(buckets))
-        .repartition(bucket)
-        .write.mode("overwrite")
-        .partitionBy(bucket)
-        .parquet(table)
-    )
-    files.create_empty(spark, f"{table}/{_MARKER}{buckets}")
-
-
-def _write_buckets(spark: SparkSession, rows: DataFrame, table: str, bucket: str, touched: DataFrame) -> None:
-    """Replace the ``touched`` buckets of ``table`` by ``rows`` (which hold only those buckets).
-
-    ``rows`` usually reads ``table`` itself, so it is checkpointed first. A
-    touched bucket left without rows is written with one placeholder row
-    (every other column null), which the readers skip, so its old rows are
-    replaced without deleting anything. The bucket numbers fetched to the
-    driver are at most the bucket count.
-    """
-    rows = files.checkpointed(rows)
-    emptied = [r[0] for r in touched.select(bucket).distinct().join(
-        rows.select(bucket).distinct(), bucket, "left_anti").collect()]
-    if emptied:
-        placeholders = spark.createDataFrame([(n,) for n in emptied], f"{bucket} int").select(
-            *[F.lit(None).cast(t).alias(c) if c != bucket else F.col(bucket) for c, t in rows.dtypes]
-        )
-        rows = rows.unionByName(placeholders)
-    (
-        rows.repartition(bucket)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(bucket)
-        .parquet(table)
-    )
-
-
-def create_file_summary_table(spark: SparkSession, folder: str, table: str,
-                              buckets: int | None = None) -> DataFrame:
+def create_file_summary_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Write the file summary table from the archive lines and the distinct stored rows."""
     archive = current.archive_file_summaries(spark, folder, year=True)
     stored = current.stored_file_summaries(spark, folder, year=True)
-    rows = archive.select(*STORED).unionByName(stored.select(*STORED))
-    _create_bucketed(spark, rows, table, "file_bucket", file_bucket, buckets)
+    generations.create(spark, table, archive.select(*STORED).unionByName(stored.select(*STORED)),
+                       spark.createDataFrame([], _MERGED))
     return read_file_summaries(spark, table)
 
 
-def _file_rows(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of the file summary table with their bucket, placeholders skipped."""
-    return spark.read.parquet(table).where(F.col("source_file").isNotNull())
-
-
 def read_file_summaries(spark: SparkSession, table: str) -> DataFrame:
-    return _file_rows(spark, table).select(*STORED)
-
-
-def replace_files(spark: SparkSession, table: str, replaced: DataFrame, new_rows: DataFrame) -> None:
-    """Replace every path in ``replaced`` (``source_file``) by ``new_rows`` (stored layout).
-
-    Only the buckets of the replaced paths are rewritten.
-    """
-    buckets = bucket_count(spark, table)
-    replaced = replaced.select("source_file").distinct().withColumn("file_bucket", file_bucket(buckets))
-    touched = replaced.select("file_bucket").distinct()
-    kept = (
-        _file_rows(spark, table)
-        .join(touched, "file_bucket", "left_semi")
-        .join(replaced.select("source_file"), "source_file", "left_anti")
-    )
-    fresh = new_rows.select(*STORED).withColumn("file_bucket", file_bucket(buckets))
-    merged = kept.select(*STORED, "file_bucket").unionByName(fresh)
-    _write_buckets(spark, merged, table, "file_bucket", touched)
-
-
-def upsert_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Merge the deliveries of ``folder`` into the file summary table at ``table``.
-
-    Every delivered path is replaced by the summaries of its winning
-    delivery; all other rows stay as they are.
-    """
-    replaced = current.winning_deliveries(spark, folder).select("source_file")
-    new_rows = current.delivered_file_summaries(spark, folder, year=True)
-    replace_files(spark, table, replaced, new_rows)
-    return read_file_summaries(spark, table)
+    return generations.read(spark, table, _ROWS, "source_file").select(*STORED)
 
 
-def upsert_file_partials(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Create the file summary table at ``table`` and merge the folder's deliveries into it."""
-    table = table or files.scratch_path(spark, "file-summaries")
-    create_file_summary_table(spark, folder, table)
-    return upsert_deliveries(spark, folder, table)
-
-
-def create_station_totals(spark: SparkSession, summaries: DataFrame, table: str,
-                          buckets: int | None = None) -> DataFrame:
+def create_station_totals(spark: SparkSession, summaries: DataFrame, table: str) -> DataFrame:
     """Write per-station sums and counts of a file summary table."""
     totals = summarize(summaries.select("station_id", *SUMMARY), "station_id")
-    _create_bucketed(spark, totals, table, "station_bucket", station_bucket, buckets)
+    generations.create(spark, table, totals, spark.createDataFrame([], "station_id string"))
     return read_station_totals(spark, table)
 
 
-def recompute_stations(spark: SparkSession, summary_table: str, totals_table: str, affected: DataFrame) -> None:
-    """Recompute the totals of the ``affected`` stations from the file summary table.
+def read_station_totals(spark: SparkSession, table: str) -> DataFrame:
+    return generations.read(spark, table, _TOTALS, "station_id").select("station_id", *SUMMARY)
 
-    Only their buckets of the totals table are rewritten; a station with no
-    row left in the summary table loses its totals row.
-    """
-    buckets = bucket_count(spark, totals_table)
-    affected = affected.select("station_id").distinct().withColumn("station_bucket", station_bucket(buckets))
-    recomputed = summarize(
-        read_file_summaries(spark, summary_table)
-        .join(affected.select("station_id"), "station_id", "left_semi")
-        .select("station_id", *SUMMARY),
-        "station_id",
-    ).withColumn("station_bucket", station_bucket(buckets))
-    touched = affected.select("station_bucket").distinct()
-    kept = (
-        _totals_rows(spark, totals_table)
-        .join(touched, "station_bucket", "left_semi")
-        .join(affected.select("station_id"), "station_id", "left_anti")
-    )
-    columns = ["station_id", *SUMMARY, "station_bucket"]
-    _write_buckets(spark, kept.select(columns).unionByName(recomputed.select(columns)), totals_table,
-                   "station_bucket", touched)
-
-
-def stations_of_files(spark: SparkSession, summary_table: str, paths: DataFrame) -> DataFrame:
-    """Stations with a row for any of ``paths`` in the file summary table."""
-    return read_file_summaries(spark, summary_table).join(
-        paths.select("source_file").distinct(), "source_file", "left_semi"
-    ).select("station_id")
-
-
-def refresh_station_totals(spark: SparkSession, folder: str, summary_table: str, totals_table: str) -> DataFrame:
-    """Apply the folder's deliveries to both tables, recomputing only affected stations.
-
-    Affected stations are those in the old rows (read from the summary table
-    before the merge) or the new rows of any replaced path. After the merge
-    their totals are recomputed from the summary table alone, never from the
-    archive lines, and written over their buckets of the totals table.
+
+def merge_deliveries(spark: SparkSession, table: str, winners: DataFrame, new_rows: DataFrame,
+                     totals_table: str | None = None) -> None:
+    """Replace each path of ``winners`` by its rows in ``new_rows``, unless a later delivery stands for it.
+
+    ``winners``: ``source_file, received_at, delivery_id``; ``new_rows``: the
+    stored layout. With ``totals_table``, the totals of every station in the
+    old or new rows of a replaced path are recomputed from the summaries. A
+    station left without rows loses its totals.
     """
-    replaced = current.winning_deliveries(spark, folder).select("source_file")
-    new_rows = current.delivered_file_summaries(spark, folder, year=False)
-    affected = files.checkpointed(
-        stations_of_files(spark, summary_table, replaced).unionByName(new_rows.select("station_id")).distinct()
-    )
-    upsert_deliveries(spark, folder, summary_table)
-    recompute_stations(spark, summary_table, totals_table, affected)
-    return read_station_totals(spark, totals_table)
+    merged = generations.read_keys(spark, table, _MERGED, "source_file").select(
+        "source_file", F.struct("received_at", "delivery_id").alias("standing"))
+    newer = F.col("standing").isNull() | (F.struct("received_at", "delivery_id") >= F.col("standing"))
+    replaced = files.checkpointed(
+        winners.join(merged, "source_file", "left").where(newer).select("source_file", "received_at", "delivery_id"))
+    if replaced.isEmpty():
+        return
+    paths = replaced.select("source_file")
+    rows = files.checkpointed(new_rows.select(*STORED).join(paths, "source_file", "left_semi"))
+    if totals_table:
+        old = read_file_summaries(spark, table)
+        affected = files.checkpointed(
+            old.join(paths, "source_file", "left_semi").select("station_id").unionByName(rows.select("station_id")).distinct())
+        after = (old.join(affected, "station_id", "left_semi").join(paths, "source_file", "left_anti")
+                 .select("station_id", *SUMMARY).unionByName(rows.select("station_id", *SUMMARY)))
+        generations.replace(spark, totals_table, summarize(after, "station_id"), affected, _TOTALS, "station_id string")
+    generations.replace(spark, table, rows, replaced, _ROWS, _MERGED)
+
+
+def upsert_deliveries(spark: SparkSession, folder: str, table: str, totals_table: str | None = None) -> DataFrame:
+    """Merge the deliveries of ``folder`` into the file summary table at ``table`` (and the station totals)."""
+    winners = latest_deliveries(tables.deliveries(spark, folder)).drop("deliveries")
+    merge_deliveries(spark, table, winners, current.delivered_file_summaries(spark, folder, year=True), totals_table)
+    return read_file_summaries(spark, table)
 
 
-def _totals_rows(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of the station totals table with their bucket, placeholders skipped."""
-    return spark.read.parquet(table).where(F.col("station_id").isNotNull())
+def upsert_file_partials(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the folder's deliveries into the file summary table at ``table``, created first if need be."""
+    table = table or files.scratch_path(spark, "file-summaries")
+    if not generations.exists(spark, table):
+        create_file_summary_table(spark, folder, table)
+    return upsert_deliveries(spark, folder, table)
 
 
-def read_station_totals(spark: SparkSession, table: str) -> DataFrame:
-    return _totals_rows(spark, table).select("station_id", *SUMMARY)
+def prepare_tables(spark: SparkSession, folder: str, summary_table: str, totals_table: str | None = None) -> None:
+    """Create the tables from the archive; those that are complete stay, half-written ones are built anew."""
+    if not generations.exists(spark, summary_table):
+        create_file_summary_table(spark, folder, summary_table)
+    if totals_table and not generations.exists(spark, totals_table):
+        create_station_totals(spark, read_file_summaries(spark, summary_table), totals_table)
 
 
 def incremental_means_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Build both tables under ``state`` from the archive, then refresh them with the deliveries.
+    """Refresh the tables under ``state`` with the folder's deliveries, creating them first if need be.
 
     Returns per-station means and total counts after the refresh, which equal
-    the means over current content.
+    the means over current content. Later runs over the same ``state`` read
+    no archive line.
     """
     state = state or files.scratch_path(spark, "means-state")
-    summary_table = f"{state}/file_summaries"
-    totals_table = f"{state}/station_totals"
-    summaries = create_file_summary_table(spark, folder, summary_table)
-    create_station_totals(spark, summaries, totals_table)
-    totals = refresh_station_totals(spark, folder, summary_table, totals_table)
-    return with_means(totals.select("station_id", *SUMMARY), keep_counts=True)
+    summary_table, totals_table = f"{state}/file_summaries", f"{state}/station_totals"
+    prepare_tables(spark, folder, summary_table, totals_table)
+    upsert_deliveries(spark, folder, summary_table, totals_table)
+    return with_means(read_station_totals(spark, totals_table), keep_counts=True)

@@ -13,12 +13,12 @@ from isotherm.sources.tables import (
     table_path,
 )
 from isotherm.sources.text import (
+    read_file_lines,
     read_lines,
     read_report,
     write_lines,
     write_reducer_layout,
     write_report,
-    write_sharded_report,
 )
 
 __all__ = [
@@ -30,6 +30,7 @@ __all__ = [
     "delivery_lines",
     "obs_lines",
     "partial_store",
+    "read_file_lines",
     "read_lines",
     "read_report",
     "read_table",
@@ -37,5 +38,4 @@ __all__ = [
     "write_lines",
     "write_reducer_layout",
     "write_report",
-    "write_sharded_report",
 ]

@@ -27,16 +27,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return p.toString().rstrip("/")
 
 
+def url_path(spark: SparkSession, path: str) -> str:
+    """The path part of a folder's URI, encoded as in Spark's file metadata, without a trailing slash."""
+    return _jvm_path(spark, path)[1].toUri().getRawPath().rstrip("/")
+
+
 def refuse_overlap(spark: SparkSession, inputs: str | list[str], output: str) -> None:
     """Raise ``ValueError`` when the output folder is, contains or lies in an input.
 
-    Overwriting such a folder would delete the data the job is reading.
+    Overwriting such a folder would delete the data the job is reading. Input
+    patterns such as ``in/*`` are expanded first.
     """
     out = qualified(spark, output) + "/"
     for path in [inputs] if isinstance(inputs, str) else inputs:
-        src = qualified(spark, path) + "/"
-        if out.startswith(src) or src.startswith(out):
-            raise ValueError(f"output folder {output!r} overlaps input {path!r}")
+        fs, pattern = _jvm_path(spark, path)
+        matches = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+        for found in [*matches, pattern.toString()]:
+            src = found.rstrip("/") + "/"
+            if out.startswith(src) or src.startswith(out):
+                raise ValueError(f"output folder {output!r} overlaps input {path!r}")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -110,6 +119,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move one file or folder, raising when the file system refuses."""
     fs, src = _jvm_path(spark, source)
     _, dst = _jvm_path(spark, target)
+    fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not rename {source!r} to {target!r}")
 

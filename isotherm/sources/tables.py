@@ -11,16 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.sources import files
+
 OBS_LINES = "obs_lines"
 PARTIAL_STORE = "partial_store"
 DELIVERIES = "deliveries"
 DELIVERY_LINES = "delivery_lines"
+NAMES = (OBS_LINES, PARTIAL_STORE, DELIVERIES, DELIVERY_LINES)
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def refuse_table_overlap(spark: SparkSession, folder: str, *outputs: str | None) -> None:
+    """Raise ``ValueError`` when an output folder overlaps a table of the data folder."""
+    for output in filter(None, outputs):
+        files.refuse_overlap(spark, [table_path(folder, name) for name in NAMES], output)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 

@@ -33,6 +33,18 @@ def read_lines(spark: SparkSession, folder: str, *, paths: bool = True) -> DataF
     return text.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
 
 
+def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``source_file, line`` for every line under a folder, whichever line ending a file uses.
+
+    ``source_file`` is the file's path below the folder, with a slash in front.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(folder)
+    root = files.url_path(spark, folder)
+    path = F.col("_metadata.file_path")
+    below = F.substr(path, F.locate(root + "/", path) + len(root))
+    return text.select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("source_file"), F.col("value").alias("line"))
+
+
 def write_lines(report: DataFrame, folder: str, column: str = "line") -> None:
     """Write one text line per row, replacing earlier content of the folder."""
     report.select(column).write.mode("overwrite").text(folder)
@@ -48,21 +60,6 @@ def write_report(report: DataFrame, folder: str, key: str = "station_id") -> Non
     write_lines(report.orderBy(key), folder)
 
 
-def write_sharded_report(report: DataFrame, folder: str, shards: int = 5, key: str = "station_id") -> None:
-    """Write at most ``shards`` files, each key in one file, each file sorted.
-
-    One hash exchange on the key decides the file; ``sortWithinPartitions``
-    orders each file without a global sort.
-    """
-    (
-        report.repartition(shards, key)
-        .sortWithinPartitions(key)
-        .select("line")
-        .write.mode("overwrite")
-        .text(folder)
-    )
-
-
 def write_reducer_layout(spark: SparkSession, report: DataFrame, folder: str, shards: int = 5,
                          key: str = "station_id") -> None:
     """Write ``part-r-0000S`` files with Java-hash partitioning of the key.
@@ -77,7 +74,7 @@ def write_reducer_layout(spark: SparkSession, report: DataFrame, folder: str, sh
         .repartitionByRange(shards, "shard")
         .sortWithinPartitions("shard", key)
     )
-    staged.select("shard", "line").write.mode("overwrite").partitionBy("shard").text(folder)
+    staged.select("shard", "line").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").text(folder)
     for shard in range(shards):
         target = f"{folder}/part-r-{shard:05d}"
         shard_dir = f"{folder}/shard={shard}"

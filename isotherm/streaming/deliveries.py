@@ -5,16 +5,15 @@ layout) and manifest rows (``deliveries`` layout). Either may run ahead of
 the other: a delivery's lines can arrive before its manifest row. Both are
 read as one stream of events, classified line by line on the way in
 (skipped lines are dropped at once), and handled per micro-batch with
-``foreachBatch``. Every table a batch writes is an epoch log or a bucketed
-table rewritten from logged input only, so a batch replayed after a stop
-writes exactly what its first attempt wrote, and a restarted job counts no
-line twice and loses none.
+``foreachBatch``. A batch writes epoch logs, which a replay replaces, and
+merges into the stored tables, which may be repeated. So a restarted job counts
+no line twice and loses none.
 
 The ingest holds readings whose manifest has not arrived in a pending log
 and releases them in the batch that brings the manifest. The summary jobs
 log per-delivery partial sums; after each batch they recompute the files
 whose deliveries changed (latest arrival wins, so an older delivery
-arriving late never does) and rewrite only those files' buckets.
+arriving late never does) and write those files' rows alone.
 """
 
 from __future__ import annotations
@@ -132,7 +131,7 @@ def start_delivery_ingest(spark: SparkSession, lines_source: str, manifest_sourc
         manifests_now, readings_now, rejected_now = _split(batch)
         logs.write_epoch(manifests_now, f"{state}/manifests", epoch)
         logs.write_epoch(rejected_now, f"{state}/quarantine", epoch)
-        known = logs.read_log(session, f"{state}/manifests", _MANIFEST_LOG, up_to=epoch).drop(logs.EPOCH)
+        known = logs.read_state(session, f"{state}/manifests", _MANIFEST_LOG, up_to=epoch).drop(logs.EPOCH)
         matched = readings_now.join(known, "delivery_id")
         logs.write_epoch(readings_now.join(known, "delivery_id", "left_anti"), f"{state}/pending", epoch)
         waiting = logs.read_state(session, f"{state}/pending", _READING_LOG, up_to=epoch - 1).drop(logs.EPOCH)
@@ -142,7 +141,8 @@ def start_delivery_ingest(spark: SparkSession, lines_source: str, manifest_sourc
         if _due(epoch, compact_every):
             # Keep only readings whose manifest had not arrived by the epoch compacted.
             before = epoch - 1
-            arrived = logs.read_log(session, f"{state}/manifests", _MANIFEST_LOG, up_to=before).select("delivery_id")
+            logs.compact(session, f"{state}/manifests", _MANIFEST_LOG, before, lambda rows: rows.drop(logs.EPOCH))
+            arrived = logs.read_state(session, f"{state}/manifests", _MANIFEST_LOG, up_to=before).select("delivery_id")
             logs.compact(session, f"{state}/pending", _READING_LOG, before,
                          lambda rows: rows.drop(logs.EPOCH).join(arrived, "delivery_id", "left_anti"))
         batch.unpersist()
@@ -173,13 +173,9 @@ def streaming_delivery_ingest(spark: SparkSession, lines_source: str, manifest_s
 def prepare_summary_state(spark: SparkSession, folder: str, state: str, *, totals: bool) -> None:
     """Create the file summary table (and station totals) from the archive, unless they exist.
 
-    A restarted job finds its tables and keeps them.
+    A restarted job keeps the tables that are complete and builds the others anew.
     """
-    summary_table, totals_table = f"{state}/file_summaries", f"{state}/station_totals"
-    if not files.exists(spark, summary_table):
-        store.create_file_summary_table(spark, folder, summary_table)
-    if totals and not files.exists(spark, totals_table):
-        store.create_station_totals(spark, store.read_file_summaries(spark, summary_table), totals_table)
+    store.prepare_tables(spark, folder, f"{state}/file_summaries", f"{state}/station_totals" if totals else None)
 
 
 def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source: str, state: str, *,
@@ -190,8 +186,7 @@ def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source
     Call :func:`prepare_summary_state` first. Per batch: log the manifests and
     per-delivery partial sums, find the paths whose deliveries changed, and
     replace each by its winning delivery's summed partials. With ``totals``,
-    the stations of the old and new rows are logged for the epoch and their
-    totals recomputed from the summary table.
+    the totals of the stations in the old and new rows follow.
     """
     summary_table, totals_table = f"{state}/file_summaries", f"{state}/station_totals"
 
@@ -205,41 +200,21 @@ def start_summary_upsert(spark: SparkSession, lines_source: str, manifest_source
         )
         logs.write_epoch(manifests_now, f"{state}/manifests", epoch)
         logs.write_epoch(partials_now, f"{state}/partials", epoch)
-        manifests = logs.read_log(session, f"{state}/manifests", _MANIFEST_LOG, up_to=epoch).drop(logs.EPOCH)
+        manifests = logs.read_state(session, f"{state}/manifests", _MANIFEST_LOG, up_to=epoch).drop(logs.EPOCH)
         partials = logs.read_state(session, f"{state}/partials", _PARTIAL_LOG, up_to=epoch).drop(logs.EPOCH)
         touched = manifests_now.select("delivery_id").unionByName(partials_now.select("delivery_id")).distinct()
-        paths = manifests.join(touched, "delivery_id", "left_semi").select("source_file").distinct().persist()
-        winners = latest_deliveries(manifests.join(paths, "source_file", "left_semi")).select(
-            "source_file", "delivery_id"
-        )
+        paths = manifests.join(touched, "delivery_id", "left_semi").select("source_file").distinct()
+        winners = files.checkpointed(
+            latest_deliveries(manifests.join(paths, "source_file", "left_semi")).drop("deliveries"))
         new_rows = summarize(
             partials.join(winners, "delivery_id").select("source_file", "station_id", "year", *SUMMARY),
             "source_file", "station_id", "year",
         )
-        if totals:
-            earlier = logs.read_log(session, f"{state}/affected", "station_id string", up_to=epoch).where(
-                F.col(logs.EPOCH) == epoch
-            )
-            # Materialized by the log write, before the summary table changes.
-            affected = (
-                store.stations_of_files(session, summary_table, paths)
-                .unionByName(new_rows.select("station_id"))
-                .unionByName(earlier.select("station_id"))
-                .distinct()
-                .persist()
-            )
-            logs.write_epoch(affected, f"{state}/affected", epoch)
-            affected.unpersist()
-            affected = logs.read_log(session, f"{state}/affected", "station_id string", up_to=epoch).where(
-                F.col(logs.EPOCH) == epoch
-            )
-        store.replace_files(session, summary_table, paths, new_rows)
-        if totals:
-            store.recompute_stations(session, summary_table, totals_table, affected)
+        store.merge_deliveries(session, summary_table, winners, new_rows, totals_table if totals else None)
         if _due(epoch, compact_every):
             logs.compact(session, f"{state}/partials", _PARTIAL_LOG, epoch - 1,
                          lambda rows: summarize(rows.drop(logs.EPOCH), "delivery_id", "station_id", "year"))
-        paths.unpersist()
+            logs.compact(session, f"{state}/manifests", _MANIFEST_LOG, epoch - 1, lambda rows: rows.drop(logs.EPOCH))
         batch.unpersist()
 
     events = delivery_events(spark, lines_source, manifest_source, max_files_per_trigger)

@@ -28,6 +28,7 @@ JOBS = [
     (archive.station_coverage, archive_sql.STATION_COVERAGE_SQL),
     (archive.late_readings, archive_sql.LATE_READINGS_SQL),
     (archive.station_gap_years, archive_sql.STATION_GAP_YEARS_SQL),
+    (archive.duplicate_reading_summary, archive_sql.DUPLICATE_READINGS_SQL),
 ]
 
 # Made-up observation files: a station over two files, unordered years, a gap

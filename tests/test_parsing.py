@@ -40,8 +40,9 @@ def test_value_reading_matches_reference_syntax(spark):
 def test_year_reading_matches_reference_syntax(spark):
     rng = random.Random(5)
     dates = ["18800101", "1880-01-01", "+880", "-880", "188", "", "0x1F", "2O23", " 188", "١٨٨٠0101",
-             "00990101", "+-88", "++88"]
-    dates += ["".join(rng.choice("0123456789+- x") for _ in range(rng.randint(0, 6))) for _ in range(5000)]
+             "00990101", "+-88", "++88",
+             "188\r", "188\n", "88\r\n1", "1880\r\n"]
+    dates += ["".join(rng.choice("0123456789+- x\r\n") for _ in range(rng.randint(0, 6))) for _ in range(5000)]
     got = spark.createDataFrame([(i, d) for i, d in enumerate(dates)], "i int, d string").select(
         "i", read_year("d").alias("y")
     ).collect()

@@ -7,7 +7,6 @@ import re
 import pytest
 
 from isotherm.plans import archive, current, deliveries, history, reports
-from isotherm.sources import tables
 
 
 def _plan(df) -> str:
@@ -39,8 +38,7 @@ def test_shuffle_count(spark, sf001, job, shuffles):
 
 
 def test_series_report_shares_the_station_exchange(spark, sf001):
-    lines = tables.obs_lines(spark, sf001)
-    assert _exchanges(reports.series_table_of(lines, shards=5)) == 2
+    assert _exchanges(reports.sharded_series_lines(archive.station_year_means(spark, sf001), 5)) == 2
 
 
 def test_archive_scan_reads_only_the_line(spark, sf001):
@@ -69,5 +67,16 @@ def test_no_python_in_plans(spark, sf001, job):
 
 def test_current_content_never_joins_raw_lines(spark, sf001):
     plan = _plan(current.current_station_means(spark, sf001))
-    # The only join is per-delivery summaries against their manifest rows.
-    assert len(re.findall(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)", plan)) == 1
+    # Old rows leave by path after they are summarized; delivery summaries meet their manifest rows.
+    assert "LeftAnti" in plan and "Window" not in plan
+    for scan in re.findall(r"ReadSchema: struct<[^>]*>", plan):
+        assert "line_id" not in scan
+
+
+@pytest.mark.parametrize("job", [current.affected_stations, current.file_replacement_delta], ids=lambda f: f.__name__)
+def test_replacements_summarize_only_delivered_paths(spark, sf001, job):
+    tree = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    archive_scan = next(i for i, line in enumerate(tree.splitlines()) if "Relation" in line and "source_file" in line and "line_id" in line)
+    above = tree.splitlines()[:archive_scan]
+    nearest = [max(i for i, line in enumerate(above) if node in line) for node in ("Aggregate", "LeftSemi")]
+    assert nearest == sorted(nearest)  # the semi-join lies below the aggregate, next to the scan

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.functions import java_string_hash
-from isotherm.plans import reports
+from isotherm.plans import archive, reports
 from isotherm.sources import read_lines, write_reducer_layout
+from tests.support import assert_same_rows
 
 # Made-up observation files (the golden case: two files, unordered years, a
 # gap year, missing measures, zeros and a station with no temperatures).
@@ -180,24 +181,43 @@ def test_written_reports_read_back(spark, sf001):
     assert sharded.select(F.countDistinct("file")).first()[0] <= 5
 
 
-def test_write_sharded_report_layout(spark, tmp_path):
-    from isotherm.sources import write_sharded_report
-
+def test_series_report_layout(spark, tmp_path):
     stations = [f"K{i:04d}" for i in range(200)]
-    report = spark.createDataFrame([(s, f"{s}, [(1900, 1.0, None)]") for s in reversed(stations)],
-                                   "station_id string, line string").repartition(7)
+    means = spark.createDataFrame([(s, 1900, 1.0, None) for s in reversed(stations)],
+                                  "station_id string, year int, mean_tmin double, mean_tmax double").repartition(7)
     out = str(tmp_path / "sharded")
-    write_sharded_report(report, out, shards=5)
+    reports.write_series_report(means, out, shards=5)
     written = _files(out)
     assert 1 <= len(written) <= 5
     keys = [line.split(",")[0] for lines in written.values() for line in lines]
     assert sorted(keys) == stations
     for lines in written.values():
         assert lines == sorted(lines, key=lambda s: s.encode())
-    write_sharded_report(report.limit(3), out, shards=5)
+    reports.write_series_report(means.limit(3), out, shards=5)
     assert sum(len(v) for v in _files(out).values()) == 3
 
 
+def test_fields_of_files_with_any_line_ending(spark, tmp_path):
+    # Made-up files: a header, blank lines and all three line endings, in a folder with a space.
+    folder = tmp_path / "daily in"
+    (folder / "1990").mkdir(parents=True)
+    (folder / "1990" / "a b+c.csv").write_bytes(b"ID,DATE\r\n\r\nS,19900101,TMIN,5,x\r\n")
+    (folder / "z.csv").write_bytes(b"T,,\rU,1,2,3")
+    assert_same_rows(archive.scan_observation_files(spark, str(folder)).collect(), [
+        ("/1990/a b+c.csv", "ID", "DATE", None, None), ("/1990/a b+c.csv", "", None, None, None),
+        ("/1990/a b+c.csv", "S", "19900101", "TMIN", "5"), ("/z.csv", "T", "", "", None), ("/z.csv", "U", "1", "2", "3")])
+
+
+@pytest.mark.parametrize("output", ["in/1990", "in", "in/1990/deeper"])
+def test_patterns_never_hide_an_overlap(spark, tmp_path, output):
+    (tmp_path / "in" / "1990").mkdir(parents=True)
+    kept = tmp_path / "in" / "1990" / "a.csv"
+    kept.write_text("S,19900101,TMIN,5\n")
+    with pytest.raises(ValueError, match="overlaps"):
+        reports.means_report(spark, str(tmp_path / "in" / "*"), str(tmp_path / output))
+    assert kept.read_text() == "S,19900101,TMIN,5\n"
+
+
 def test_command_line_reports(spark, inbox, tmp_path):
     from isotherm.__main__ import main
 
