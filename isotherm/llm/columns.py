@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
