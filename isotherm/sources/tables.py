@@ -3,7 +3,8 @@
 A data folder holds one Parquet table per name: ``obs_lines`` (the archive,
 one row per text line of a by-year file), ``partial_store`` (sum-and-count
 summaries of files whose lines are no longer kept), ``deliveries`` (the
-manifest of delivered files) and ``delivery_lines`` (their raw lines).
+manifest of delivered files), ``delivery_lines`` (their raw lines) and
+``station_registry`` (where each station stands).
 Reads are lazy; Catalyst prunes columns and pushes filters into the scan.
 """
 
@@ -17,7 +18,8 @@ OBS_LINES = "obs_lines"
 PARTIAL_STORE = "partial_store"
 DELIVERIES = "deliveries"
 DELIVERY_LINES = "delivery_lines"
-NAMES = (OBS_LINES, PARTIAL_STORE, DELIVERIES, DELIVERY_LINES)
+STATION_REGISTRY = "station_registry"
+NAMES = (OBS_LINES, PARTIAL_STORE, DELIVERIES, DELIVERY_LINES, STATION_REGISTRY)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,3 +54,8 @@ def deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, delivery_id, line_no, line``: raw lines of delivered files."""
     return read_table(spark, folder, DELIVERY_LINES)
+
+
+def station_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """``station_id, name, latitude, longitude, elevation, network``: one row per registered station."""
+    return read_table(spark, folder, STATION_REGISTRY)

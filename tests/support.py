@@ -50,7 +50,7 @@ def obs_rows(files: dict[str, list[str]]) -> list[tuple]:
 
 def duck(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, "station_registry"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/**/*.parquet')"
