@@ -61,6 +61,14 @@ def test_spread_lines_stay_in_one_document(spark, sites, removed):
     assert rows[1].removed_lines == removed
 
 
+@pytest.mark.parametrize("words,sites,removed", [(20, 1, False), (20, 2, True), (19, 2, False)])
+def test_long_lines_are_spread_from_two_sites_on(spark, words, sites, removed):
+    passage = " ".join(f"w{i}" for i in range(words))
+    texts = [f"Own text number {i}\n{passage}" for i in range(6)]
+    rows = {row.doc_id: row for row in boilerplate.remove_spread_lines(table(spark, texts, ["a", "b"][:sites])).collect()}
+    assert [rows[i].text for i in range(6)] == [texts[0], *(f"Own text number {i}" if removed else texts[i] for i in range(1, 6))]
+
+
 def flips(bits, count, rng):
     for bit in rng.sample(range(64), count):
         bits ^= 1 << bit
