@@ -3,7 +3,7 @@
 Three signs of poor text are counted in each document: repeated lines,
 repeated runs of five words, and markup characters. A fourth comes from
 comparing documents: a line that many documents of one host carry is a menu, a
-notice or a template. Such lines do not count as content, and a document that
+notice or a template. Such lines are taken out of the text, and a document that
 keeps too little without them is rejected.
 
 Everything is built from DataFrame functions. A document's lines are reduced
@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.columns import SPACE, WORD, documents
+from isotherm.llm.boilerplate import line_hash, text_lines
+from isotherm.llm.columns import SPACE, WORD, documents, word_count
 
 RUN = 5
 
@@ -59,57 +60,58 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > RUN, counted).otherwise(0).cast("long")
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of each row."""
+def text_statistics(docs: DataFrame, *kept: str) -> DataFrame:
+    """``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of each row, after the columns ``kept``."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     words = F.array_remove(F.split(text, f"{SPACE}+"), "")
     return docs.select(
-        "doc_id",
+        F.struct(*kept).alias("row"),
         _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"))).alias("w"),
         (F.length(text) - F.regexp_count(text, F.lit(SPACE))).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         _let(lines, lambda line: F.size(line) - F.size(F.array_distinct(line))).cast("long").alias("n_dup_lines"),
-    ).select("doc_id", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words")
+    ).select("row.*", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words")
 
 
 def host_lines(docs: DataFrame, host: str) -> DataFrame:
-    """``doc_id, host, line, words``: each document's distinct lines by hash, with the words they hold.
+    """``doc_id, host, line``: each document's distinct lines by hash.
 
     Lines are compared in lower case with single spaces. Lines without a word are left out.
     """
-    tidy = F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09\\x0B-\\x0D]+", " "))
-    lines = docs.select("doc_id", F.col(host).alias("host"), F.explode(F.split(tidy, "\n")).alias("line"))
-    return (lines.select("doc_id", "host", F.trim("line").alias("line")).where(F.col("line") != "")
-            .select("doc_id", "host", F.xxhash64("line").alias("line"), (F.regexp_count("line", F.lit(" ")) + 1).alias("words"))
-            .groupBy("doc_id", "host", "line").agg(F.sum("words").alias("words")))
+    worded = F.filter(text_lines(), lambda line: line.rlike(WORD))
+    return docs.select("doc_id", F.col(host).alias("host"), F.explode(F.transform(worded, line_hash)).alias("line")).distinct()
 
 
 def apply_rules(docs: DataFrame, host: str = "source", most_documents: int = 20, least_content: float = 0.5,
                 least_words: int = 10, most_repeated: float = 0.2) -> DataFrame:
-    """Judge each document of ``docs`` (``doc_id, text`` and the ``host`` column).
+    """Judge each document of ``docs`` (``doc_id, text`` and the ``host`` column) and clean its text.
 
     A line found in more than ``most_documents`` documents of a host is
-    removed there. ``kept`` is false for a document with fewer than
+    removed there; ``text`` is what remains, and ``removed_words`` tells how
+    many words went. The other columns describe the text as it was. ``kept`` is false for a document with fewer than
     ``least_words`` words, with more than ``most_repeated`` of its words in
     repeated runs, or with less than ``least_content`` of its words left.
 
-    A null text has no words. Documents with a null host form one host. Rows
+    A null text has no words and stays null. Documents with a null host form one host. Rows
     that share an id count as one document when lines are compared, and each
     gets its own row in the result. An empty table gives none.
     """
     lines = host_lines(docs, host)
     frequent = lines.groupBy("host", "line").count().where(F.col("count") > most_documents)
     removed = (lines.alias("l").join(frequent.alias("f"), F.expr("l.line = f.line AND l.host <=> f.host"))
-               .groupBy("l.doc_id").agg(F.sum("l.words").alias("removed_words")).withColumnRenamed("doc_id", "found"))
-    judged = text_statistics(docs).join(removed, F.col("doc_id").eqNullSafe(F.col("found")), "left").drop("found")
+               .groupBy(F.col("l.doc_id").alias("found"), F.col("l.host").alias("on")).agg(F.collect_set("l.line").alias("taken")))
+    described = text_statistics(docs.select("doc_id", "text", F.col(host).alias("host")), "doc_id", "text", "host")
+    joined = described.join(removed, F.col("doc_id").eqNullSafe(F.col("found")) & F.col("host").eqNullSafe(F.col("on")), "left")
+    remaining = F.array_join(F.filter(text_lines(), lambda line: ~F.array_contains("taken", line_hash(line))), "\n")
+    cleaned = joined.withColumn("text", F.when(F.col("taken").isNull(), F.col("text")).otherwise(remaining))
+    judged = cleaned.withColumn("left", F.when(F.col("taken").isNull(), F.col("n_words")).otherwise(word_count("text")))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * int(100 * most_repeated))
-    left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (left >= F.col("n_words") * least_content)).alias("kept"), F.coalesce("removed_words", F.lit(0)).alias("removed_words"))
+        (~failed & (F.col("left") >= F.col("n_words") * least_content)).alias("kept"), (F.col("n_words") - F.col("left")).alias("removed_words"), "text")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The quality rules over all documents, each source being a host."""
-    return apply_rules(documents(spark, folder))
+    return apply_rules(documents(spark, folder)).drop("text")

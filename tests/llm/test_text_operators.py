@@ -49,6 +49,17 @@ def test_lines_shared_on_a_host_reject_depleted_documents(spark):
     texts = [f"{menu}\nshort {i}" for i in range(8)] + [f"{menu}\n" + " ".join(f"w{i}x{k}" for k in range(40)) for i in range(8)]
     rows = line_rules.apply_rules(table(spark, texts, ["a"]), most_documents=5).collect()
     assert {row.doc_id for row in rows if row.kept} == set(range(8, 16))
+    assert {row.doc_id: row.text for row in rows} == {i: text.removeprefix(f"{menu}\n") for i, text in enumerate(texts)}
+    assert {row.removed_words for row in rows} == {len(menu.split())}
+
+
+def test_lines_frequent_on_one_host_stay_on_others(spark):
+    texts = [f"Own {i}\n Site   MENU here\n\nsite menu here\nend {i}" for i in range(12)] + [None]
+    hosts = ["a", "a", "a", "b", None, None, None]
+    rows = {row.doc_id: row for row in line_rules.apply_rules(table(spark, texts, hosts), most_documents=3).collect()}
+    expected = {i: text if i % 7 == 3 or text is None else f"Own {i}\n\nend {i}" for i, text in enumerate(texts)}
+    assert {i: row.text for i, row in rows.items()} == expected
+    assert all(row.removed_words == (0 if texts[i] in (None, row.text) else 6) for i, row in rows.items())
 
 
 @pytest.mark.parametrize("sites,removed", [(9, False), (10, True), (40, True)])
