@@ -12,7 +12,6 @@ each takes the planned slot of its number.
 from __future__ import annotations
 
 import heapq
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +23,10 @@ from isotherm.llm.columns import documents, text_slices
 from isotherm.llm.encoder import shared_encoder
 from isotherm.llm.token_counts import tokenizer_definition
 from isotherm.llm.token_files import with_end
-from isotherm.sources.files import checkpointed
+from isotherm.sources.files import scratch_path
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-RANKED_TOGETHER = 100_000
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
+RANKED_TOGETHER = 10_000  # pieces, with all their ids
 
 
 def plan_slots(counts: dict[int, int], limit: int) -> np.ndarray:
@@ -67,25 +66,24 @@ def plan_slots(counts: dict[int, int], limit: int) -> np.ndarray:
 
 
 def token_pieces(docs: DataFrame, definition: str, limit: int, end: int) -> DataFrame:
-    """Documents as token counts of at most ``limit``, longer ones cut; the first piece takes the rest."""
+    """Documents as token ids, at most ``limit`` in a piece; the first piece of a longer one takes the rest."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value)
         for batch in text_slices(batches):
             ids, sizes = with_end(*encoder.encode(batch.column("text")), end)
-            content = ids.astype("<u4").tobytes()
             many = -(-sizes // limit)
             doc = np.repeat(np.arange(len(sizes)), many)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(many) - many, many)
             first = (sizes - (many - 1) * limit)[doc]
             start = np.where(piece > 0, first + (piece - 1) * limit, 0)
             length = np.where(piece > 0, limit, first)
-            at = (start + (np.cumsum(sizes) - sizes)[doc]) * 4
-            sums = [zlib.crc32(content[a:b]) for a, b in zip(at.tolist(), (at + 4 * length).tolist())]
+            ends = np.append(0, 4 * np.cumsum(length)).astype(np.int32)  # pieces follow each other as their ids do
+            content = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
-                 pa.array(sums, pa.int64())], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                 content], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -102,7 +100,7 @@ def numbered_by_length(pieces: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy("length", "group").agg(F.count(F.lit(1)).alias("many"))
     offsets = counts.select("length", "group", F.coalesce(F.sum("many").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "start", "ids_crc32")
+    within = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "start", "ids")
     return (rows.withColumn("place", F.row_number().over(within) - 1).join(offsets, ["length", "group"])
             .withColumn("number", F.col("place") + F.col("before")).drop("group", "place", "before"))
 
@@ -110,12 +108,16 @@ def numbered_by_length(pieces: DataFrame) -> DataFrame:
 def pack(docs: DataFrame, definition: str, limit: int = 1024, end: int = 2) -> DataFrame:
     """Pack ``docs`` (``doc_id, text``) into sequences of at most ``limit`` tokens.
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset``. Every document ends with the id ``end``; a null or
+    Returns one row per piece: ``doc_id, piece, start, length, ids,
+    sequence_id, offset``. ``ids`` holds the piece's tokens as little-endian
+    unsigned 32-bit integers; laid at ``offset``, the pieces of a sequence
+    fill it from its start without gaps. Every document ends with the id ``end``; a null or
     empty text is that id alone. Repeated rows are packed each. An empty
     table gives no rows.
     """
-    pieces = checkpointed(token_pieces(docs, definition, limit, end))
+    path = scratch_path(docs.sparkSession, "token-pieces")
+    token_pieces(docs, definition, limit, end).write.option("compression", "zstd").parquet(path)
+    pieces = docs.sparkSession.read.schema(PIECES).parquet(path)
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most ``limit`` rows
     slots = docs.sparkSession.sparkContext.broadcast(plan_slots(counts, limit))
 
@@ -126,13 +128,14 @@ def pack(docs: DataFrame, definition: str, limit: int = 1024, end: int = 2) -> D
             slot = np.searchsorted(length << 44 | first, size << 44 | number, "right") - 1
             ahead = number - first[slot]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in ("doc_id", "piece", "start", "length", "ids_crc32")),
+                [*(batch.column(name) for name in ("doc_id", "piece", "start", "length", "ids")),
                  pa.array(sequence[slot] + ahead // each[slot]), pa.array(offset[slot] + ahead % each[slot] * size)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+                ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     return numbered_by_length(pieces).mapInArrow(placed, PIECES + ", sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack(documents(spark, folder), tokenizer_definition())
+    """Where all documents lie in sequences of 1,024 tokens, with a CRC-32 of the ids packed there."""
+    return pack(documents(spark, folder), tokenizer_definition()).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -93,7 +93,8 @@ def test_packing_fills_sequences_without_gaps(definition, docs, texts):
     for doc, ids in enumerate(expected):
         ids, start = ids + [2], 0
         for number, row in enumerate(sorted(by_doc[doc], key=lambda row: row.piece)):
-            assert (row.piece, row.start, row.ids_crc32) == (number, start, crc(ids[start:start + row.length]))
+            assert (row.piece, row.start) == (number, start)
+            assert np.frombuffer(row.ids, "<u4").tolist() == ids[start:start + row.length] and len(row.ids) == 4 * row.length
             assert row.length == limit or number == 0
             start += row.length
         assert start == len(ids)
