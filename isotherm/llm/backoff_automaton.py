@@ -1,11 +1,13 @@
-"""A smoothed n-gram model run as a weighted automaton.
-
-A state is a context: the last one or two symbols, where the model knows what
-follows them. An n-gram that was seen gives its state an arc with the symbol's
-log-probability. For any other symbol the state has a failure arc, which leads
-to the context of one symbol less and costs the weight kept for the unseen.
-Reading goes once from left to right, carries the state along and adds up the
-costs of the arcs.
+"""A smoothed n-gram model read as a weighted automaton.
+
+A state is a context: the last one or two words. An n-gram that the model holds
+gives its context an arc with the word's probability. For any other word the
+context has a failure arc, which leads to the context of one word less and
+costs the weight kept for the unseen.
+
+Words and n-grams go by 64-bit keys, so arcs can lie in a table that no task
+has to hold. A part of it that covers the n-grams of some texts reads them as
+the whole would.
 """
 
 from __future__ import annotations
@@ -14,103 +16,74 @@ from dataclasses import dataclass
 
 import numpy as np
 
-END, RARE, FIRST_WORD = 0, 1, 2  # the end of a text, any word without a symbol of its own, the first that has one
-ORDER = 3
-BITS = 17  # of a symbol in an n-gram's number
-_MASK = (1 << BITS) - 1
-_LANES = 4096
+LEAST = 2  # occurrences that give an n-gram an arc; :meth:`Arcs.after` relies on what is left out having one each
+
 
+def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of a context followed by a word."""
+    mixed = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
 
-def count_ngrams(symbols: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of two and three symbols as numbers, and how often each occurs.
 
-    ``symbols`` holds texts one after the other, each closed by ``END``.
-    ``context`` tells which symbols may stand before another. A text begins in
-    the context of an end, with nothing before that.
+@dataclass
+class Ngrams:
+    """The n-grams that end at each of some tokens, given by key, and their contexts.
+
+    ``words`` holds texts one after the other, each closed by ``end``. A text
+    begins in the context of an end, with nothing before that: ``inner`` tells
+    where there is a context of two.
     """
-    before = np.append(END, symbols[:-1]).astype(np.int64)
-    earlier = np.append(END, before[:-1])
-    two = context[before]
-    three = two & context[earlier] & (before != END)
-    # The leading one keeps an n-gram of three apart from one of two.
-    return np.unique(np.concatenate([
-        (1 << 2 * BITS | before << BITS | symbols)[two], (1 << 3 * BITS | earlier << 2 * BITS | before << BITS | symbols)[three]]),
-        return_counts=True)
+
+    words: np.ndarray
+    end: int
+
+    def __post_init__(self) -> None:
+        self.before = np.append(self.end, self.words[:-1]).astype(np.int64)
+        self.two = joined(self.before, self.words)
+        self.pair = np.append(0, self.two[:-1]).astype(np.int64)
+        self.three = joined(self.pair, self.words)
+        self.inner = self.before != self.end
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct keys of one to three words, the context of each (0 for single words), and how often each occurs."""
+        keys = np.concatenate([self.words, self.two, self.three[self.inner]])
+        contexts = np.concatenate([np.zeros(len(self.words), np.int64), self.before, self.pair[self.inner]])
+        distinct, first, times = np.unique(keys, return_index=True, return_counts=True)
+        return distinct, contexts[first], times
 
 
 @dataclass
-class Automaton:
-    """Arcs in order of ``key`` (state, symbol), and each state's failure arc; state 0 has an arc for every symbol."""
+class Arcs:
+    """Known keys, ascending, with their count, and the summed count and number of the arcs that leave each."""
 
     key: np.ndarray
-    cost: np.ndarray
-    target: np.ndarray
-    failure: np.ndarray
-    failure_cost: np.ndarray
+    times: np.ndarray
+    followed: np.ndarray
+    arcs: np.ndarray
+
+    def place(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands, or -1."""
+        at = np.searchsorted(self.key, keys)
+        return np.where(np.append(self.key, 0)[at] == keys, np.where(at < len(self.key), at, -1), -1)
 
-    def costs(self, symbols: np.ndarray) -> np.ndarray:
-        """Log10 probability of each symbol, given those before it.
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        return np.append(self.times, 0)[self.place(keys)]
 
-        Long input is read in lanes side by side. A lane starts a few symbols
-        early, after which its state is that of one long reading.
+    def after(self, context: np.ndarray, gram: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probability of words after a context, given ``lower``, that after the context of one word less.
+
+        A context keeps as much weight for words not seen after it as it has
+        seen different ones (Witten and Bell). Those it has seen once have no
+        arc, and their weight goes to the unseen as well.
         """
-        size, warm = max(64, -(-len(symbols) // _LANES)), ORDER
-        lanes = -(-len(symbols) // size)
-        read = np.full(lanes * size + warm, END, np.int64)
-        read[warm:warm + len(symbols)] = symbols
-        steps = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(read, size + warm)[::size].T)
-        state, costs = np.zeros(lanes, np.int64), np.empty((size + warm, lanes))
-        for step, symbol in enumerate(steps):
-            cost, open_ = np.zeros(lanes), np.arange(lanes)
-            while len(open_):
-                here, wanted = state[open_], state[open_] << BITS | symbol[open_]
-                arc = np.minimum(np.searchsorted(self.key, wanted), len(self.key) - 1)
-                found = self.key[arc] == wanted
-                cost[open_] += np.where(found, self.cost[arc], self.failure_cost[here])
-                state[open_] = np.where(found, self.target[arc], self.failure[here])
-                open_ = open_[~found]
-            costs[step] = cost
-        return costs[warm:].T.ravel()[:len(symbols)]
-
-
-def build(single: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Automaton:
-    """An automaton from the count of each symbol and those of n-grams from :func:`count_ngrams`.
-
-    A context keeps as much weight for symbols not seen after it as it has seen
-    different ones (Witten and Bell). Contexts of two symbols need the second
-    as a context of its own.
-    """
-    order = np.argsort(gram)
-    gram, count = gram[order], count[order]
-    three = gram >= 1 << 3 * BITS
-    chance = (single + 1 / len(single)) / (single.sum() + 1)
-    words = np.unique(gram[~three] >> BITS & _MASK)
-    pairs = np.unique(gram[three] >> BITS & (1 << 2 * BITS) - 1)
-    pairs = pairs[np.isin(pairs & _MASK, words)]
-
-    def place(known: np.ndarray, wanted: np.ndarray, base: int) -> np.ndarray:
-        """State number of each context, or 0 where it is unknown."""
-        at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
-        return np.where(known[at] == wanted, base + at, 0) if len(known) else np.zeros(len(wanted), np.int64)
-
-    one_state = lambda symbol: place(words, symbol, 1)
-    two_state = lambda pair: np.where((found := place(pairs, pair, 1 + len(words))) > 0, found, one_state(pair & _MASK))
-    symbols = np.arange(len(single))
-    keys, costs, targets = [symbols], [chance], [one_state(symbols)]
-    failure, weight = np.zeros(1 + len(words) + len(pairs), np.int64), np.ones(1 + len(words) + len(pairs))
-    failure[1 + len(words):] = one_state(pairs & _MASK)
-    for size, mine in ((1, ~three), (2, three)):
-        grams, times = gram[mine], count[mine]
-        state = one_state(grams >> BITS & _MASK) if size == 1 else place(pairs, grams >> BITS & (1 << 2 * BITS) - 1, 1 + len(words))
-        grams, times, state = grams[state > 0], times[state > 0], state[state > 0]
-        met, kinds = np.bincount(state, times, len(weight)), np.bincount(state, minlength=len(weight))
-        symbol = grams & _MASK
-        lower = chance[symbol]
-        if size == 2:  # whatever followed two symbols followed the second, so that arc exists
-            known = np.concatenate(keys)
-            lower = np.concatenate(costs)[np.searchsorted(known, failure[state] << BITS | symbol)]
-        keys.append(state << BITS | symbol)
-        costs.append((times + kinds[state] * lower) / (met + kinds)[state])
-        targets.append(two_state(grams & (1 << 2 * BITS) - 1))
-        weight[np.unique(state)] = (kinds / np.maximum(met + kinds, 1))[np.unique(state)]
-    return Automaton(np.concatenate(keys), np.log10(np.concatenate(costs)), np.concatenate(targets), failure, np.log10(weight))
+        at = self.place(context)
+        met, arcs = np.append(self.times, 0)[at], np.append(self.arcs, 0)[at]
+        once = met - np.append(self.followed, 0)[at]
+        kept = arcs + 2 * once
+        return np.where(met > 0, (self.count(gram) + kept * lower) / np.maximum(met + arcs + once, 1), lower)
+
+    def probabilities(self, ngrams: Ngrams, single: np.ndarray) -> np.ndarray:
+        """Probability of each token given those before it; ``single`` holds those without a context."""
+        one = self.after(ngrams.before, ngrams.two, single)
+        return np.where(ngrams.inner, self.after(ngrams.pair, ngrams.three, one), one)

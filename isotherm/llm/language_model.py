@@ -1,21 +1,19 @@
 """Score texts with a language model learned from the corpus.
 
-A text is a sequence of words and one end mark. The model reads it in one pass
-with a weighted backoff automaton (:mod:`isotherm.llm.backoff_automaton`). Its
-symbols are the end mark, the frequent words, and one symbol for all rare
-words. A rare word then costs its share among them, and a word that the corpus
-does not hold costs the share kept for new ones.
-
-A corpus has more distinct words than a task can hold. Words above a fixed
-share of all tokens are few by definition and are sent to every task. The
-rare words of a text are joined with their counts; none of them is frequent
+A text is a sequence of words and one end mark. The model holds every word and
+the n-grams of two and three words that occur twice or more, and reads texts
+with a weighted backoff automaton (:mod:`isotherm.llm.backoff_automaton`). A
+word that the corpus does not hold costs the share kept for new ones.
+
+The model grows with the corpus, so it stays a table. Texts are dealt into
+shards of a few megabytes, and each shard is joined with the part of the model
+that its texts need. A shard asks for an n-gram once, so no n-gram is common
 enough to crowd a partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.backoff_automaton import END, FIRST_WORD, RARE, Automaton, build, count_ngrams
-from isotherm.llm.columns import documents, fold, lower_words, text_slices
-from isotherm.sources.files import checkpointed
-
-FREQUENT = 2e-5  # share of all tokens that gives a word its own symbol: 50,000 words at most
-CONTEXT = 1e-3  # share of all tokens that lets a word be a context: 1,000 words at most
+from isotherm.llm.backoff_automaton import LEAST, Arcs, Ngrams
+from isotherm.llm.columns import SLICE_BYTES, documents, fold, lower_words, text_slices
+from isotherm.sources.files import scratch_path
 
 
 class Tokens:
@@ -54,51 +49,22 @@ def hashes(values: Iterable[bytes]) -> np.ndarray:
 _END_HASH = int(hashes([b"\n"])[0])
 
 
-@dataclass
-class Frequent:
-    """The frequent words by hash, ascending, with their counts; the place of a word gives its symbol."""
-
-    words: np.ndarray
-    met: np.ndarray
-
-    def symbols(self, hashed: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(self.words, hashed)
-        found = np.append(self.words, 0)[place] == hashed
-        return np.where(hashed == _END_HASH, END, np.where(found & (place < len(self.words)), place + FIRST_WORD, RARE))
-
-
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """``key, met``: how often each token occurs in all of ``docs``, by hash."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            tokens = Tokens(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.distinct), pa.array(np.bincount(tokens.code))], ["key", "met"])
-
-    return checkpointed(docs.select("text").mapInArrow(counted, "key long, met long").groupBy("key").agg(F.sum("met").alias("met")))
+def _ngrams(tokens: Tokens) -> Ngrams:
+    return Ngrams(tokens.distinct[tokens.code], _END_HASH)
 
 
-def learn_order(docs: DataFrame, frequent: Frequent, single: np.ndarray) -> Automaton:
-    """The automaton over all of ``docs``; ``single`` holds the count of each symbol.
-
-    Only words above the share ``CONTEXT`` are contexts, and only n-grams that
-    make up a millionth of all tokens become arcs. That bounds what is
-    gathered, whatever the size of the corpus.
-    """
-    context = single >= CONTEXT * single.sum()
-    context[RARE] = False
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, context))
+def learn(docs: DataFrame) -> DataFrame:
+    """The model of ``docs``: ``key, context, times`` of all words (context 0) and of n-grams from ``LEAST`` on."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, context = shared.value
         for batch in text_slices(batches):
-            tokens = Tokens(batch.column("text").to_pylist())
-            grams, times = count_ngrams(frequent.symbols(tokens.distinct)[tokens.code], context)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(times)], ["gram", "times"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column) for column in _ngrams(Tokens(batch.column("text").to_pylist())).counted()], ["key", "context", "times"])
 
-    found = (docs.select("text").mapInArrow(counted, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-             .where(F.col("times") >= 1e-6 * float(single.sum())).toArrow())
-    return build(single, found.column("gram").to_numpy(), found.column("times").to_numpy())
+    found = docs.select("text").mapInArrow(counted, "key long, context long, times long").groupBy("key", "context").agg(F.sum("times").alias("times"))
+    path = scratch_path(docs.sparkSession, "ngrams")
+    found.where((F.col("times") >= LEAST) | (F.col("context") == 0)).write.parquet(path)
+    return docs.sparkSession.read.schema("key long, context long, times long").parquet(path)
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -111,50 +77,38 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     An empty table gives no rows; without any text to learn from, all tokens
     are new.
     """
-    tokens = count_tokens(docs.where(learn_from))
-    total, kinds, ends = tokens.agg(
-        F.coalesce(F.sum("met"), F.lit(0)), F.count("met"), F.coalesce(F.sum(F.when(F.col("key") == _END_HASH, F.col("met"))), F.lit(0))).first()
-    known = tokens.where((F.col("met") >= FREQUENT * total) & (F.col("key") != _END_HASH)).toArrow().sort_by("key")
-    frequent = Frequent(known.column("key").to_numpy(), known.column("met").to_numpy())
-    rare, rare_kinds = total - ends - int(frequent.met.sum()), kinds - (ends > 0) - len(known)
-    single = np.concatenate([[ends, rare], frequent.met])
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, single, learn_order(docs.where(learn_from), frequent, single)))
+    model = learn(docs.where(learn_from))
+    total, kinds = model.where("context = 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("times")).first()
+    leaving = model.where("context != 0").groupBy(F.col("context").alias("key")).agg(F.sum("times").alias("followed"), F.count("times").alias("arcs"))
+    states = model.select("key", "times").join(leaving, "key", "left").fillna(0)
     of_all = float(np.log10(total + 0.5 * (kinds + 1)))
-    of_rare, new = float(np.log10(rare + rare_kinds + 1)), float(np.log10(rare_kinds + 1))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, single, automaton = shared.value
-        for batch in text_slices(batches):
-            tokens, ids = Tokens(batch.column("text").to_pylist()), batch.column("doc_id")
-            symbols = frequent.symbols(tokens.distinct)[tokens.code]
-            costs, document, many = automaton.costs(symbols), tokens.document, batch.num_rows
-            own = symbols != RARE
-            met = single[symbols[own]]
-            yield pa.RecordBatch.from_arrays([
-                ids, pa.array(hashes(str(i).encode() for i in ids.to_pylist())), pa.array(np.zeros(many, bool)),
-                pa.array(np.bincount(document, minlength=many)), pa.array(np.bincount(document[own], met > 0, many).astype(np.int64)),
-                pa.array(np.bincount(document[own], np.log10(met + 0.5) - of_all, many)),
-                pa.array(np.bincount(document, costs, many))], _READ_NAMES)
-            places = np.flatnonzero(~own)
-            for start in range(0, len(places), 1 << 17):
-                part = places[start:start + (1 << 17)]
-                zero, nothing = pa.array(np.zeros(len(part), np.int64)), pa.array(np.zeros(len(part)))
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(document[part])), pa.array(tokens.distinct[tokens.code[part]]), pa.array(np.ones(len(part), bool)),
-                    zero, zero, nothing, nothing], _READ_NAMES)
-
-    # A text has a row of its own, whose key only spreads these rows over the join, and a row for each rare word.
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, _READ).join(tokens, "key", "left")
-    met = F.coalesce("met", F.lit(0))
-    base = F.when(F.col("rare"), F.log10(met + 0.5) - of_all).otherwise(F.col("base"))
-    score = F.when(F.col("rare"), F.when(met > 0, F.log10(met)).otherwise(new) - of_rare).otherwise(F.col("score"))
-    return rows.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.when(F.col("rare"), (met > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum(base).alias("base_score"), F.sum(score).alias("score"))
-
-
-_READ_NAMES = ["doc_id", "key", "rare", "n_tokens", "n_known", "base", "score"]
-_READ = "doc_id long, key long, rare boolean, n_tokens long, n_known long, base double, score double"
+    def needed(texts: pa.Table) -> pa.Table:
+        ngrams = _ngrams(Tokens(texts.column("text").to_pylist()))
+        keys = np.unique(np.concatenate([[_END_HASH], ngrams.words, ngrams.two, ngrams.three[ngrams.inner]]))
+        return pa.table({"shard": pa.array(np.full(len(keys), texts.column("shard")[0].as_py())), "key": pa.array(keys)})
+
+    def read(texts: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("key")
+        arcs = Arcs(*(known.column(name).to_numpy() for name in ("key", "times", "followed", "arcs")))
+        tokens, many = Tokens(texts.column("text").to_pylist()), texts.num_rows
+        ngrams = _ngrams(tokens)
+        met = arcs.count(ngrams.words)
+        costs = np.log10(arcs.probabilities(ngrams, np.where(met > 0, met, kinds + 1) / (total + kinds + 1)))
+        return pa.table({
+            "doc_id": texts.column("doc_id"), "n_tokens": np.bincount(tokens.document, minlength=many),
+            "n_known": np.bincount(tokens.document, met > 0, many).astype(np.int64),
+            "base_score": np.bincount(tokens.document, np.log10(met + 0.5) - of_all, many), "score": np.bincount(tokens.document, costs, many)})
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // SLICE_BYTES))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("shard", shard)
+    known = texts.groupBy("shard").applyInArrow(needed, "shard long, key long").join(states, "key")
+    scored = texts.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
+        read, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
 
 
 def scored_texts(spark: SparkSession, folder: str) -> DataFrame:

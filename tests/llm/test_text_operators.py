@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.llm import boilerplate, fingerprints, language_model, line_rules, mixing, quality, vectors
+from isotherm.llm.backoff_automaton import Arcs, Ngrams
 from isotherm.llm.components import components
 
 DOCS = "doc_id long, text string, source string, line string, count int, document string"
@@ -159,6 +160,31 @@ def test_language_model_beats_single_tokens(spark):
     assert len(nothing) == len(texts) and all(row.n_known == 0 and math.isfinite(row.score) for row in nothing)
 
 
+def test_language_model_knows_rare_ngrams(spark):
+    """Two texts in a large corpus share words that occur nowhere else; their order counts as well."""
+    rare = [f"rare{i}" for i in range(12)]
+    texts = [" ".join(rare)] * 3 + [" ".join(rare[::-1])] + [f"common words fill text {i} " * 500 for i in range(40)]
+    rows = {row.doc_id: row for row in language_model.score_texts(table(spark, texts), ~F.col("doc_id").isin(2, 3)).collect()}
+    assert rows[2].base_score == pytest.approx(rows[3].base_score)
+    assert rows[2].score > rows[3].score + 10
+
+
+def test_ngram_probabilities_sum_to_one():
+    rng = np.random.default_rng(3)
+    words = np.append(rng.integers(1, 9, 400), 99).astype(np.int64)
+    key, context, times = Ngrams(words, 99).counted()
+    kept = (times >= 2) | (context == 0)
+    key, context, times = key[kept], context[kept], times[kept]
+    leaving = [context == one for one in key]
+    arcs = Arcs(key, times, np.array([times[own].sum() for own in leaving]), np.array([own.sum() for own in leaving]))
+    known = np.unique(words)
+    single = arcs.count(known) / len(words)
+    for earlier, before in [(1, 2), (3, 3), (8, 1)]:
+        read = [Ngrams(np.array([earlier, before, word]), 99) for word in known]
+        chances = [arcs.probabilities(one, np.full(3, chance))[2] for one, chance in zip(read, single)]
+        assert sum(chances) == pytest.approx(1)
+
+
 def test_quality_on_held_out_texts(spark):
     good = sentences(200, seed=7)
     texts = good + [" ".join(word + "###" for word in (text or "x").split()) for text in good]
