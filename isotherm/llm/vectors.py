@@ -92,15 +92,16 @@ def _compare(group: pa.Table, least: float) -> pa.RecordBatch:
         embeddings = group.column("embedding").take(pa.array(rows)).combine_chunks()
         vectors = unit(embeddings.flatten().to_numpy().reshape(-1, size))
         near = nearest_pivots(vectors)
-        left, apart, base = rows, 1, rows[0]
+        left, apart = rows, 1
         while len(left := left[left + apart < end[left]]):
             # Two different blocks are compared with each other only, a block with itself in full.
             a = left[(keys[left, 3] == keys[left, 4]) | (side[left] != side[left + apart])]
             for at in range(0, len(a), 65536):
-                i = a[at:at + 65536] - base
-                near_pair = np.einsum("ij,ij->i", vectors[i], vectors[i + apart]) >= least
-                i = i[near_pair]
-                i = i[_first_common(near[i], near[i + apart]) == lists[i + base]] + base
+                i = a[at:at + 65536]
+                place = np.searchsorted(rows, i)  # vectors of other sizes may lie between two lists, not inside one
+                near_pair = np.einsum("ij,ij->i", vectors[place], vectors[place + apart]) >= least
+                i, place = i[near_pair], place[near_pair]
+                i = i[_first_common(near[place], near[place + apart]) == lists[i]]
                 np.add.at(found, i, copies[i + apart])
                 np.add.at(found, i + apart, copies[i])
                 one.append(i)

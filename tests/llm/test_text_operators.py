@@ -144,6 +144,22 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert all(found[row[0]].n_links == 0 and found[row[0]].kept for row in rows if row[0] >= 600)
 
 
+def test_vectors_of_another_size_between_labels(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for label, size in enumerate([32, 16, 32, 16, 32]):
+        vector = rng.standard_normal(size)
+        rows += [(10 * label + i, [float(x) for x in vector + 0.001 * i], label) for i in range(3)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").coalesce(1)
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = vectors.near_vectors(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == {row[0]: (2, row[0] // 10 * 10) for row in rows}
+
+
 def test_language_model_beats_single_tokens(spark):
     texts = sentences(300, seed=3)
     rows = {row.doc_id: row for row in language_model.score_texts(table(spark, texts), F.col("doc_id") % 5 != 1).collect()}
