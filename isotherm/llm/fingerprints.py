@@ -10,7 +10,8 @@ Only distinct fingerprints are indexed; copies share theirs. Inside a variant's
 list the fingerprints are compared and reduced to one link for each, never all
 pairs. A family of near copies can still crowd a list. The members of a
 crowded list are indexed once more with two of all 64 bits left out: whatever
-shares such a key is linked, so no comparison is needed there.
+shares such a key is linked to its neighbour there, after a check that the keys
+are not equal by chance.
 """
 
 from __future__ import annotations
@@ -113,11 +114,18 @@ def _near_in_lists(most: int):
     return linked
 
 
-def _same_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each row to the one before it in its list."""
-    for key, bits, _ in _runs(batches):
-        same = np.flatnonzero(key[1:] == key[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(bits[same + 1]), pa.array(bits[same])], ["a", "b"])
+def _same_key(most: int):
+    """Link each row to the one before it in its list, or past one that has the key by chance."""
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, bits, _ in _runs(batches):
+            values = bits.view(np.uint64)
+            near = [(key[apart:] == key[:-apart]) & (np.bitwise_count(values[apart:] ^ values[:-apart]) <= most) for apart in (1, 2)]
+            one, two = np.flatnonzero(near[0]), np.flatnonzero(near[1] & ~near[0][1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bits[np.concatenate([one + 1, two + 2])]), pa.array(bits[np.concatenate([one, two])])], ["a", "b"])
+
+    return linked
 
 
 def near_fingerprints(distinct: DataFrame, most: int = 2) -> DataFrame:
@@ -132,7 +140,7 @@ def near_fingerprints(distinct: DataFrame, most: int = 2) -> DataFrame:
     found = checkpointed(_indexed(distinct, halves).mapInArrow(_near_in_lists(most), "a long, b long").distinct())
     crowd = found.where("b is null").select(F.col("a").alias("bits"))
     pairs = [~(one | other) for one, other in combinations(free, 2)] if most == 2 else [~bit for bit in free]
-    return found.where("b is not null").unionByName(_indexed(crowd, pairs).mapInArrow(_same_key, "a long, b long"))
+    return found.where("b is not null").unionByName(_indexed(crowd, pairs).mapInArrow(_same_key(most), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 2) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,12 @@ def test_fingerprint_links_are_complete(spark, family):
     assert {value: found.get(value, value) for value in signed} == {value: top(value) for value in signed}
 
 
+def test_keys_equal_by_chance_do_not_link():
+    rows = pa.RecordBatch.from_arrays([pa.array([5, 5, 5, 6]), pa.array([0b1, 0b11111000, 1 << 40 | 1, 1 << 40])], ["key", "bits"])
+    (links,) = fingerprints._same_key(2)(iter([rows]))
+    assert links.to_pydict() == {"a": [1 << 40 | 1], "b": [1]}
+
+
 def test_near_duplicate_documents(spark):
     long_text = " ".join(f"w{i}" for i in range(400))
     texts = [None, long_text, "", long_text.upper(), "other words here", " "]
