@@ -17,11 +17,6 @@ TMIN = "TMIN"
 TMAX = "TMAX"
 TEMPERATURE_ELEMENTS = (TMIN, TMAX)
 
-# The characters a readable value can contain: U+0000 to U+0020 (spaces,
-# tabs, a trailing carriage return, ... around the number), digits, point,
-# signs, the exponent letters and the letters of NaN.
-_VALUE_CHARACTERS = "".join(chr(c) for c in range(0x21)) + "0123456789.+-eENa"
-
 # A readable year: the first four characters of the date, an optional sign
 # followed by ASCII digits only, up to the very end (``$`` would pass a final line break).
 _YEAR = r"^[+-]?[0-9]+\z"
@@ -51,19 +46,17 @@ def is_temperature(element: Column | str) -> Column:
 def read_value(raw_value: Column | str) -> Column:
     """Parse a value as a double, or null when it is absent or unreadable.
 
-    Characters up to U+0020 around the number are ignored. Decimal and
-    exponent notation with an optional sign are read, and so is NaN.
+    Characters up to U+0020 around the number are ignored. After an optional
+    sign comes ``NaN``, ``Infinity``, or a number in decimal, exponent or
+    hexadecimal notation (``0x1.8p1``), which may end in ``d`` or ``f``.
 
-    Spark's cast from string reads Java's number syntax, which is this
-    syntax plus forms that need other characters (``Infinity``, ``inf``,
-    hexadecimal, ``d``/``f`` suffixes, lower-case ``nan``). Removing every
-    character a readable value may contain and requiring nothing to be left
-    rules those out, so the cast alone decides the rest. Both steps are plain
-    character scans, far cheaper per row than a regular expression.
+    Spark's cast from string reads just this, and also the names in other
+    spellings (``nan``, ``inf``). No number has an N in it, so a text with
+    one must hold a name as it is written here.
     """
     raw = F.col(raw_value) if isinstance(raw_value, str) else raw_value
-    only_number_characters = F.translate(raw, _VALUE_CHARACTERS, "") == ""
-    return F.when(only_number_characters, raw.try_cast("double"))
+    named = raw.contains("n") | raw.contains("N")
+    return F.when(~named | raw.contains("NaN") | raw.contains("Infinity"), raw.try_cast("double"))
 
 
 def read_year(obs_date: Column | str) -> Column:
@@ -79,11 +72,14 @@ def read_year(obs_date: Column | str) -> Column:
     )
 
 
-def required(value: Column, what: str, line: Column | str) -> Column:
-    """``value``, or a job failure naming the line when it is null."""
+def required(value: Column, what: str, line: Column | str, source: str | None = None) -> Column:
+    """``value``, or a job failure naming the line when it is null, and its file if the column ``source`` holds it."""
     text = F.col(line) if isinstance(line, str) else line
+    place = [F.lit(" of "), F.coalesce(source, F.lit("<null>"))] if source else []
     message = F.concat(
-        F.lit(f"unreadable {what} in observation line: "),
+        F.lit(f"unreadable {what} in observation line"),
+        *place,
+        F.lit(": "),
         F.coalesce(text, F.lit("<null>")),
     )
     return F.coalesce(value, F.raise_error(message))

@@ -35,32 +35,33 @@ def temperature_rows(fields: DataFrame) -> DataFrame:
     return fields.where(is_temperature("element"))
 
 
-def typed_values(rows: DataFrame, line: str = "line") -> DataFrame:
+def typed_values(rows: DataFrame, line: str = "line", source: str | None = None) -> DataFrame:
     """Replace ``raw_value`` by a double ``value``, failing the job on a bad one.
 
     An absent, empty or non-numeric value stops the job with an error that
     quotes the line. Call it on temperature rows only: other rows are never
     parsed.
     """
-    value = required(read_value("raw_value"), "value", line)
+    value = required(read_value("raw_value"), "value", line, source)
     return rows.withColumn("value", value).drop("raw_value")
 
 
-def with_year(rows: DataFrame, line: str = "line") -> DataFrame:
+def with_year(rows: DataFrame, line: str = "line", source: str | None = None) -> DataFrame:
     """Add ``year``, the first four characters of ``obs_date``; fail when unreadable."""
-    year = required(read_year("obs_date"), "year", line)
+    year = required(read_year("obs_date"), "year", line, source)
     return rows.withColumn("year", year)
 
 
-def readings(lines: DataFrame, *, year: bool = False, line: str = "line") -> DataFrame:
+def readings(lines: DataFrame, *, year: bool = False, line: str = "line", source: str | None = None) -> DataFrame:
     """Typed temperature readings of a lines table, with the year when asked.
 
     Keeps every column of ``lines`` plus ``station_id, obs_date, element,
     value`` (and ``year``). The means jobs never read the date, so a bad year
-    only fails the jobs that ask for it.
+    only fails the jobs that ask for it. ``source`` names the column with a
+    line's file, for the message of such a failure.
     """
     # A reading's third field is TMIN or TMAX, so its line contains "TM"; a
     # byte search drops most other lines before the costlier split.
     candidates = lines.where(F.col(line).contains("TM"))
-    out = typed_values(temperature_rows(split_fields(candidates, line)), line)
-    return with_year(out, line) if year else out
+    out = typed_values(temperature_rows(split_fields(candidates, line)), line, source)
+    return with_year(out, line, source) if year else out

@@ -4,7 +4,8 @@ Every aggregating job comes in two forms. ``name_of(lines)`` works on any
 DataFrame of lines with a ``line`` column (and ``source_file`` /
 ``line_id`` where the job reports them): the ``obs_lines`` table, or text
 files read with :func:`isotherm.sources.read_lines`. ``name(spark, folder)``
-runs it over the ``obs_lines`` table in ``folder``.
+runs it over the ``obs_lines`` table in ``folder``. Where a form takes
+``source``, a column of that name tells a failed job which file to name.
 
 Reading, filtering and typing happen in the scan's stage; the aggregating
 jobs shuffle only partial aggregates.
@@ -37,14 +38,14 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 # DataFrame-level jobs --------------------------------------------------------
 
 
-def station_partials_of(lines: DataFrame) -> DataFrame:
+def station_partials_of(lines: DataFrame, source: str | None = None) -> DataFrame:
     """Sum-and-count summary per station."""
-    return summarize(measure_slots(readings(lines), keep=("station_id",)), "station_id")
+    return summarize(measure_slots(readings(lines, source=source), keep=("station_id",)), "station_id")
 
 
-def station_means_of(lines: DataFrame) -> DataFrame:
+def station_means_of(lines: DataFrame, source: str | None = None) -> DataFrame:
     """``station_id, mean_tmin, mean_tmax`` over all readings."""
-    return with_means(station_partials_of(lines))
+    return with_means(station_partials_of(lines, source))
 
 
 def file_partials_of(lines: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ def file_partials_of(lines: DataFrame) -> DataFrame:
     return summarize(slots, "source_file", "station_id")
 
 
-def station_year_partials_of(lines: DataFrame) -> DataFrame:
+def station_year_partials_of(lines: DataFrame, source: str | None = None) -> DataFrame:
     """Sum-and-count summary per station and year."""
-    slots = measure_slots(readings(lines, year=True), keep=("station_id", "year"))
+    slots = measure_slots(readings(lines, year=True, source=source), keep=("station_id", "year"))
     return summarize(slots, "station_id", "year")
 
 
@@ -65,9 +66,9 @@ def file_year_partials_of(lines: DataFrame) -> DataFrame:
     return summarize(slots, "source_file", "station_id", "year")
 
 
-def station_year_means_of(lines: DataFrame) -> DataFrame:
+def station_year_means_of(lines: DataFrame, source: str | None = None) -> DataFrame:
     """``station_id, year, mean_tmin, mean_tmax``; years without readings are absent."""
-    return with_means(station_year_partials_of(lines))
+    return with_means(station_year_partials_of(lines, source))
 
 
 def station_series_of(lines: DataFrame) -> DataFrame:

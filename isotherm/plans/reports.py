@@ -34,9 +34,9 @@ def _read_back(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def means_lines_of(lines: DataFrame) -> DataFrame:
+def means_lines_of(lines: DataFrame, source: str | None = None) -> DataFrame:
     """Means report lines (``station_id, line``) of any table with a ``line`` column."""
-    return archive.means_lines(archive.station_means_of(lines))
+    return archive.means_lines(archive.station_means_of(lines, source))
 
 
 def sharded_series_lines(yearly_means: DataFrame, shards: int) -> DataFrame:
@@ -59,11 +59,11 @@ def means_report(spark: SparkSession, input_folder: str, output_folder: str) ->
 
     Output: one line ``station, mean TMIN, mean TMAX`` per station with a
     reading, no header, stations ascending in binary order across the files
-    in name order. A reading with an absent or unreadable value fails the job
-    before anything is written.
+    in name order. A reading with an absent or unreadable value fails the job,
+    which names the line and its file, before anything is written.
     """
     files.refuse_overlap(spark, input_folder, output_folder)
-    write_report(means_lines_of(read_lines(spark, input_folder, paths=False)), output_folder)
+    write_report(means_lines_of(read_lines(spark, input_folder), "source_file"), output_folder)
     return _read_back(spark, output_folder)
 
 
@@ -72,11 +72,11 @@ def series_report(spark: SparkSession, input_folder: str, output_folder: str, sh
 
     At most ``shards`` files; each station's line in exactly one of them,
     and lines ascending by station within each file. Unreadable values or
-    years fail the job.
+    years fail the job, which names the line and its file.
     """
     files.refuse_overlap(spark, input_folder, output_folder)
-    lines = read_lines(spark, input_folder, paths=False)
-    write_series_report(archive.station_year_means_of(lines), output_folder, shards)
+    lines = read_lines(spark, input_folder)
+    write_series_report(archive.station_year_means_of(lines, "source_file"), output_folder, shards)
     return _read_back(spark, output_folder)
 
 

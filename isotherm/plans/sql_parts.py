@@ -10,16 +10,27 @@ from __future__ import annotations
 
 # Characters U+0000..U+0020 stripped around a value, and the accepted number forms.
 _TRIM = r"regexp_replace({raw}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = r"^[+-]?NaN$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
+_HEXADECIMAL = r"^[+-]?0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[dDfF]?$"
+_NAMED = r"^[+-]?(NaN|Infinity)$"
+
+
+def _hexadecimal_sql(t: str) -> str:
+    """SQL for a hexadecimal number of at most 16 digits: its digits times a power of two."""
+    digits = f"regexp_extract({t}, '0[xX]([^pP]*)', 1)"
+    places = f"4 * length(regexp_extract({digits}, '\\.(.*)', 1))"
+    power = f"CAST(regexp_extract({t}, '[pP]([+-]?[0-9]+)', 1) AS INTEGER)"
+    sign = f"CASE WHEN starts_with({t}, '-') THEN -1 ELSE 1 END"
+    return f"{sign} * TRY_CAST('0x' || replace({digits}, '.', '') AS UBIGINT) * pow(2.0, {power} - {places})"
 
 
 def value_sql(raw: str) -> str:
     """SQL for a value read as a double, null when absent or unreadable."""
     t = _TRIM.format(raw=raw)
     return (
-        f"(CASE WHEN regexp_matches({t}, '{_NUMBER}') THEN TRY_CAST({t} AS DOUBLE) "
-        f"WHEN regexp_matches({t}, '{_NAN}') THEN 'NaN'::DOUBLE END)"
+        f"(CASE WHEN regexp_matches({t}, '{_NUMBER}') THEN TRY_CAST(rtrim({t}, 'dDfF') AS DOUBLE) "
+        f"WHEN regexp_matches({t}, '{_NAMED}') THEN TRY_CAST({t} AS DOUBLE) "
+        f"WHEN regexp_matches({t}, '{_HEXADECIMAL}') THEN {_hexadecimal_sql(t)} END)"
     )
 
 

@@ -231,7 +231,8 @@ def test_command_line_reports(spark, inbox, tmp_path):
     assert 1 <= len(_files(out)) <= 2
 
 
-def test_read_lines_without_paths(spark, inbox):
-    lines = read_lines(spark, inbox, paths=False)
-    assert lines.columns == ["line"]
-    assert sorted(r.line for r in lines.collect()) == sorted(A_CSV + B_CSV)
+@pytest.mark.parametrize("report,line", [(reports.means_report, "S,18800101,TMIN,bad"), (reports.series_report, "S,188,TMIN,5")])
+def test_a_failed_report_names_the_file(spark, tmp_path, report, line):
+    _write(str(tmp_path / "in" / "1880"), "broken.csv", ["S,18800101,TMIN,1", line])
+    with pytest.raises(Exception, match=f"unreadable .* of file:.*/1880/broken.csv: {line}"):
+        report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
