@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.columns import documents, text_slices
-from isotherm.sources.files import checkpointed, scratch_path
+from isotherm.llm.columns import documents, stored, text_slices
+from isotherm.sources.files import checkpointed
 
 FIELD_BITS = 26  # the bit field has two to this power bits, 8 MB
 _COUNTED = "lang string, phrase string, length int, times long"
@@ -124,14 +124,12 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     The row with length 0 has the number of words of a language.
     """
-    spark, texts = docs.sparkSession, docs.select(
+    texts = docs.select(
         F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     tables, field = [], None
     for lengths in [range(0, min(2, longest) + 1), *(range(length, length + 1) for length in range(3, longest + 1))]:
-        path = scratch_path(spark, "phrases")
         counts = texts.mapInArrow(_counter(lengths, field), _COUNTED).groupBy("lang", "phrase", "length").agg(F.sum("times").alias("times"))
-        counts.where((F.col("times") >= least) | (F.col("length") == 0)).write.parquet(path)
-        tables.append(spark.read.schema(_COUNTED).parquet(path))
+        tables.append(stored(counts.where((F.col("times") >= least) | (F.col("length") == 0)), "phrases"))
         if lengths[-1] < longest:
             field = _bit_field(tables[-1].where(F.col("length") == lengths[-1]))
     return reduce(DataFrame.unionByName, tables)

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.sources.files import scratch_path
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 SLICE_BYTES = 4 << 20
@@ -24,6 +26,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written to a fresh scratch folder and read back, so that Spark knows its size."""
+    path = scratch_path(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def fold(doc_id: str | Column, folds: int = 5) -> Column:
     """A document's fold: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds

@@ -26,8 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.columns import documents, text_slices
-from isotherm.sources.files import checkpointed, scratch_path
+from isotherm.llm.columns import documents, stored, text_slices
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 SLIP = 199  # one in so many words of a text is read with a letter missing
@@ -57,9 +56,7 @@ def frequent_words(docs: DataFrame, read: Callable[[object, str], str], least_le
             yield pa.RecordBatch.from_arrays([pa.array([word for word, _ in kept], pa.string()), pa.array([count for _, count in kept], pa.int64())], ["word", "n"])
 
     words = docs.select("doc_id", "text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    path = scratch_path(docs.sparkSession, "words")
-    words.where(F.col("n") >= least).write.parquet(path)
-    return docs.sparkSession.read.schema("word string, n long").parquet(path)
+    return stored(words.where(F.col("n") >= least), "words")
 
 
 def _half(length: int, backwards: bool) -> int:
@@ -90,9 +87,9 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def trie(words: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Edges (``node, first, label, child``), word ends (``node, key``) and first search states of ``words`` (``key, word``)."""
-    beginnings = checkpointed(words.select("key", "word").mapInArrow(
-        _beginnings, "key long, backwards boolean, depth int, node long, next string, rest string"))
+    """Edges of each node (``node, edges``), word ends (``node, key``) and first search states of ``words`` (``key, word``)."""
+    beginnings = stored(words.select("key", "word").mapInArrow(
+        _beginnings, "key long, backwards boolean, depth int, node long, next string, rest string"), "beginnings")
     parting = beginnings.groupBy("node").agg(
         (F.min("next") != F.max("next")).alias("parts"), F.max(F.col("rest").isNotNull()).alias("starts"), F.min("next").alias("least"))
     nodes = parting.where(F.col("parts") | F.col("starts") | (F.col("least") == END)).select("node")
@@ -101,11 +98,10 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     letters = F.when(F.col("backwards"), F.reverse("word")).otherwise(F.col("word"))
     steps = F.transform(F.slice("path", 2, F.size("path")), lambda to, i: F.struct(
         F.get("path", i).node.alias("node"), letters.substr(F.get("path", i).depth + 1, to.depth - F.get("path", i).depth).alias("label"), to.node.alias("child")))
-    edges = paths.select(F.inline(steps)).groupBy("node", F.substring("label", 1, 1).alias("first")).agg(
-        F.first("label").alias("label"), F.first("child").alias("child"))
+    edges = paths.select(F.inline(steps)).groupBy("node").agg(F.collect_set(F.struct("label", "child")).alias("edges"))
     ends = beginnings.where(F.col("next") == END).select("node", "key")
     starts = beginnings.where("rest IS NOT NULL").select("key", "node", F.explode(_arrived(F.col("rest"))).alias("state")).select("key", "node", "state.*")
-    return checkpointed(edges), ends, starts
+    return stored(edges, "edges"), ends, starts
 
 
 def _arrived(rest: Column) -> Column:
@@ -115,30 +111,40 @@ def _arrived(rest: Column) -> Column:
 
 
 def _after(label: Column, rest: Column) -> Column:
-    """States after an edge: the word has its letters, or has them after one edit."""
+    """States after an edge: the word has its letters, or one in place of a later one, or one more."""
     def edited(more: int) -> Column:
         size = F.length(label) + more
-        one_edit = (F.length(rest) >= size) & (F.levenshtein(label, rest.substr(F.lit(1), size), 1) == 1)
-        return F.when(one_edit, F.struct(rest.substr(size + 1, F.length(rest)).alias("rest"), F.lit(True).alias("edited")))
+        part = rest.substr(F.lit(1), size)
+        one_edit = (F.length(rest) >= size) & (F.levenshtein(label, part, 1) == 1)
+        return F.when(one_edit if more else one_edit & (part < label), F.struct(_without(rest, size).alias("rest"), F.lit(True).alias("edited")))
 
-    with_edit = F.array_compact(F.array(edited(-1), edited(0), edited(1)))
-    return F.when(rest.startswith(label), _arrived(rest.substr(F.length(label) + 1, F.length(rest)))).otherwise(with_edit)
+    return F.when(rest.startswith(label), _arrived(_without(rest, F.length(label)))).otherwise(F.array_compact(F.array(edited(0), edited(1))))
+
+
+def _without(rest: Column, size: Column) -> Column:
+    return rest.substr(size + 1, F.length(rest))
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``key, near`` for every two of ``words`` (``key, word``) that differ by one letter, in both orders."""
+    """``key, near`` for every two of ``words`` (``key, word``) that differ by one letter, in both orders.
+
+    The search goes from the longer word to the shorter one, and from the
+    earlier letter to the later one.
+    """
     edges, ends, states = trie(words)
-    found, label = [], F.col("label")
-    states = checkpointed(states)
+    states = stored(states, "states")
+    found = [states.where("edited AND rest = ''").select("key", "node")]
     while not states.isEmpty():
+        def moved(edge: Column) -> Column:
+            exact = F.struct(_without(F.col("rest"), F.length(edge.label)).alias("rest"), F.lit(True).alias("edited"))
+            after = F.when(~F.col("edited"), _after(edge.label, F.col("rest"))).when(F.col("rest").startswith(edge.label), F.array(exact))
+            return F.transform(after, lambda state: F.struct(edge.child.alias("node"), state.rest.alias("rest"), state.edited.alias("edited")))
+
+        states = stored(states.where("NOT edited OR rest != ''").join(edges, "node").select(
+            "key", F.inline(F.flatten(F.array_compact(F.transform("edges", moved))))), "states")
         found.append(states.where("edited AND rest = ''").select("key", "node"))
-        open_ones = states.where("NOT edited").join(edges, "node").select("key", "child", F.explode(_after(label, F.col("rest"))).alias("state"))
-        exact = (states.where("edited AND rest != ''").withColumn("first", F.substring("rest", 1, 1)).join(edges, ["node", "first"])
-                 .where(F.col("rest").startswith(label))
-                 .select("key", F.col("child").alias("node"), F.col("rest").substr(F.length(label) + 1, F.length("rest")).alias("rest"), "edited"))
-        states = checkpointed(open_ones.select("key", F.col("child").alias("node"), "state.*").unionByName(exact).distinct())
-    reached = reduce(DataFrame.unionByName, found) if found else states.select("key", "node")
-    return reached.join(ends.withColumnRenamed("key", "near"), "node").select("key", "near").distinct()
+    one_way = reduce(DataFrame.unionByName, found).join(ends.withColumnRenamed("key", "near"), "node").select("key", "near")
+    return one_way.select(F.explode(F.array(F.struct("key", "near"), F.struct(F.col("near").alias("key"), F.col("key").alias("near")))).alias("pair")).select("pair.*").distinct()
 
 
 def group_spellings(words: DataFrame, ratio: int = 5) -> DataFrame:
@@ -158,15 +164,15 @@ def group_spellings(words: DataFrame, ratio: int = 5) -> DataFrame:
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near_word"))
     near = pairs.groupBy("word").agg(F.count("near").alias("n_near"), best.alias("best"))
     usual = -F.col("best.less") >= ratio * F.col("n")
-    formed = checkpointed(words.join(near, "word", "left").select(
+    formed = stored(words.join(near, "word", "left").select(
         "word", F.when(usual, F.col("best.near_word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-        F.when(usual, -F.col("best.less")).alias("form_n")))
+        F.when(usual, -F.col("best.less")).alias("form_n")), "forms")
 
     # Each round doubles how many forms a root is ahead of its word. Counts grow by the ratio with each form, so there are few.
     ahead = formed.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         further = ahead.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = checkpointed(ahead.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        joined = stored(ahead.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         ahead = joined.select("word", "root")
         if joined.where("moved").isEmpty():
             break
