@@ -113,6 +113,28 @@ def monthly_anomalies(spark: SparkSession, folder: str, base_years: tuple[int, i
     return monthly.select(*keys, anomaly("tmin"), anomaly("tmax"))
 
 
+def yearly_area_anomalies(spark: SparkSession, folder: str, base_years: tuple[int, int] = BASE_YEARS) -> DataFrame:
+    """Yearly anomalies of the whole network: stations averaged per region of five by five degrees, regions by area.
+
+    The area of a region is in proportion to the difference of the sines of its
+    latitudes. Of regions there are at most 2,592, so those of a year fit in a list.
+    """
+    corners = tables.station_registry(spark, folder).select(
+        "station_id", step_below("latitude", 5).alias("south"), step_below("longitude", 5).alias("west")).dropna()
+    regions = corners.select("station_id", F.least("south", F.lit(85)).alias("south"), F.when(F.col("west") == 180, -180).otherwise(F.col("west")).alias("west"))
+    anomalies = ("anomaly_tmin", "anomaly_tmax")
+    placed = monthly_anomalies(spark, folder, base_years).dropna("all", subset=list(anomalies)).join(regions, "station_id")
+    by_region = placed.groupBy("south", "west", "year", "month").agg(*(F.avg(name).alias(name) for name in anomalies))
+    area = F.sin(F.radians(F.col("south") + 5)) - F.sin(F.radians("south"))
+
+    def over_regions(name: str) -> Column:
+        return F.try_divide(F.sum(area * F.col(name)), F.sum(F.when(F.col(name).isNotNull(), area))).alias(name)
+
+    by_month = by_region.groupBy("year", "month").agg(F.collect_set(F.struct("south", "west")).alias("regions"), *map(over_regions, anomalies))
+    distinct = F.size(F.array_distinct(F.flatten(F.collect_list("regions")))).cast("long")
+    return by_month.groupBy("year").agg(distinct.alias("regions"), *(F.avg(name).alias(name) for name in anomalies))
+
+
 def checked_readings(lines: DataFrame) -> DataFrame:
     """Readings with their ``day`` and the ``reason`` to leave them out, null for good ones.
 

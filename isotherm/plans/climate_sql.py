@@ -73,3 +73,14 @@ dated AS (SELECT station_id, element, value, TRY_CAST(substr(digits, 1, 4) || '-
 SELECT station_id, obs_date, min(value) FILTER (element = 'TMIN') AS tmin, max(value) FILTER (element = 'TMAX') AS tmax
 FROM dated WHERE obs_date IS NOT NULL GROUP BY station_id, obs_date
 """
+
+YEARLY_AREA_ANOMALIES_SQL = f"""WITH stations AS ({MONTHLY_ANOMALIES_SQL}),
+places AS (SELECT station_id, least(floor(latitude / 5) * 5, 85) AS south, CASE WHEN longitude = 180 THEN -180 ELSE floor(longitude / 5) * 5 END AS west
+           FROM station_registry WHERE isfinite(latitude) AND isfinite(longitude)),
+regions AS (SELECT south, west, year, month, avg(anomaly_tmin) AS tmin, avg(anomaly_tmax) AS tmax, sin(radians(south + 5)) - sin(radians(south)) AS area
+            FROM stations JOIN places USING (station_id) WHERE anomaly_tmin IS NOT NULL OR anomaly_tmax IS NOT NULL GROUP BY ALL),
+months AS (SELECT year, month, sum(area * tmin) / sum(area) FILTER (tmin IS NOT NULL) AS tmin, sum(area * tmax) / sum(area) FILTER (tmax IS NOT NULL) AS tmax
+           FROM regions GROUP BY year, month),
+counts AS (SELECT year, count(DISTINCT (south, west)) AS regions FROM regions GROUP BY year)
+SELECT year, any_value(regions), avg(tmin) AS anomaly_tmin, avg(tmax) AS anomaly_tmax FROM months JOIN counts USING (year) GROUP BY year
+"""

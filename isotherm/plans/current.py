@@ -16,7 +16,7 @@ place, so no task needs all deliveries of one path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators import SUMMARY, distinct_stored, measure_slots, readings, series, summarize, with_means
@@ -94,6 +94,37 @@ def current_station_means(spark: SparkSession, folder: str) -> DataFrame:
     return with_means(totals, keep_counts=True)
 
 
+def month_of(moment: str) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int")), "month")
+
+
+def means_as_of_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Station means as they stood at the end of each month, from the first delivery's to the last one's.
+
+    Every summary of a file's content is dated: it counts from the month in
+    which its delivery arrived to the one before the next delivery of that path
+    counts. A station's summaries with the same dates are added up before they
+    are repeated for each month, so the tables are read once and a file that
+    nobody replaced costs its stations nothing more.
+    """
+    manifest = tables.deliveries(spark, folder).withColumn("month", month_of("received_at"))
+    standing = manifest.groupBy("source_file", "month").agg(F.max(F.struct("received_at", "delivery_id")).alias("last")).select(
+        "source_file", "last.delivery_id", F.col("month").alias("since"),
+        F.lead("month").over(Window.partitionBy("source_file").orderBy("month")).alias("until"))
+    first, last = manifest.agg(F.min("month"), F.max("month")).first()
+    delivered = delivery_summaries(spark, folder, year=False).join(standing, "delivery_id").select("station_id", *SUMMARY, "since", "until")
+    replaced = manifest.groupBy("source_file").agg(F.min("month").alias("until"))
+    columns = ["source_file", "station_id", *SUMMARY]
+    original = archive_file_summaries(spark, folder, year=False).select(*columns).unionByName(
+        stored_file_summaries(spark, folder, year=False).select(*columns)).join(replaced, "source_file", "left")
+    dated = delivered.unionByName(original.select("station_id", *SUMMARY, F.lit(first).cast("date").alias("since"), "until"))
+    end = F.coalesce(F.add_months("until", -1), F.lit(last).cast("date"))
+    monthly = summarize(dated, "station_id", "since", "until").where(F.col("since") <= end).withColumn(
+        "month", F.explode(F.sequence("since", end, F.expr("interval 1 month"))))
+    return with_means(summarize(monthly, "month", "station_id"), keep_counts=True)
+
+
 def current_station_year_means(spark: SparkSession, folder: str) -> DataFrame:
     """Means per station and year over current content."""
     return with_means(summarize(current_file_summaries(spark, folder, year=True), "station_id", "year"))

@@ -151,3 +151,18 @@ AFFECTED_STATIONS_SQL = _SIDES + (
     "(SELECT source_file, station_id FROM old UNION ALL SELECT source_file, station_id FROM new) "
     "GROUP BY station_id"
 )
+
+MEANS_AS_OF_MONTH_SQL = (
+    f"WITH {readings_cte()}, {STORE_DISTINCT}, {CLASSIFIED_CTE}, "
+    "months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(received_at AT TIME ZONE 'UTC')), "
+    "date_trunc('month', max(received_at AT TIME ZONE 'UTC')), INTERVAL 1 MONTH)) AS DATE) AS month FROM deliveries), "
+    "standing AS (SELECT month, source_file, arg_max(delivery_id, (received_at, delivery_id)) AS delivery_id "
+    "FROM months JOIN deliveries ON date_trunc('month', received_at AT TIME ZONE 'UTC') <= month GROUP BY month, source_file), "
+    f"old AS (SELECT source_file, station_id, {SLOTS} FROM readings "
+    "UNION ALL SELECT source_file, station_id, sum_tmin, sum_tmax, count_tmin, count_tmax FROM store), "
+    "content AS (SELECT month, old.* FROM months CROSS JOIN old ANTI JOIN standing USING (month, source_file) "
+    f"UNION ALL SELECT month, source_file, station_id, {SLOTS} "
+    "FROM (SELECT *, v AS value FROM classified WHERE status = 'reading') JOIN standing USING (delivery_id)), "
+    f"t AS (SELECT month, station_id, {SUMS} FROM content GROUP BY month, station_id) "
+    f"SELECT month, station_id, {_MEANS}, count_tmin, count_tmax FROM t"
+)

@@ -17,6 +17,7 @@ JOBS = [
     (climate.station_trends, climate_sql.STATION_TRENDS_SQL),
     (climate.monthly_anomalies, climate_sql.MONTHLY_ANOMALIES_SQL),
     (climate.clean_daily_temperatures, climate_sql.CLEAN_DAILY_TEMPERATURES_SQL),
+    (climate.yearly_area_anomalies, climate_sql.YEARLY_AREA_ANOMALIES_SQL),
 ]
 
 
