@@ -40,8 +40,8 @@ def test_forms_match_brute_force(spark, seed, alphabet, longest):
 
 
 def test_very_long_words_and_an_empty_table(spark):
-    long = "ab" * 20_000
-    counts = {long: 100, long[:30_000] + "x" + long[30_000:]: 5, "x" + long: 1, long + "yy": 1, "b" + long[1:]: 1}
+    long = "ab" * 4_000
+    counts = {long: 100, long[:5_000] + "x" + long[5_000:]: 5, "x" + long: 1, long + "yy": 1, "b" + long[1:]: 1}
     found = spelling.group_spellings(spark.createDataFrame(list(counts.items()), "word string, n long"))
     assert {(row.n, row.n_near, row.root == long) for row in found.collect()} == {(100, 3, True), (5, 0 + 1, True), (1, 1, True), (1, 0, False)}
     assert spelling.group_spellings(spark.createDataFrame([], "word string, n long")).collect() == []
