@@ -1,14 +1,16 @@
 """Score texts with a language model learned from the corpus.
 
 A text is a sequence of words and one end mark. The model holds every word and
-the n-grams of two and three words that occur twice or more, and reads texts
-with a weighted backoff automaton (:mod:`isotherm.llm.backoff_automaton`). A
-word that the corpus does not hold costs the share kept for new ones.
-
-The model grows with the corpus, so it stays a table. Texts are dealt into
-shards of a few megabytes, and each shard is joined with the part of the model
-that its texts need. A shard asks for an n-gram once, so no n-gram is common
-enough to crowd a partition.
+every n-gram of two and three words, and reads texts with a weighted backoff
+automaton (:mod:`isotherm.llm.backoff_automaton`). A word that the corpus does
+not hold costs the share kept for new ones.
+
+The model grows with the corpus, so no task holds it. Texts are kept in slices
+of a few megabytes. Each slice asks for the n-grams it has, and says how often
+it has them itself, in sorted blocks: one for each range of keys. The task of a
+range adds up what all slices say and answers each with a list of counts, in
+the order of its block. So an n-gram crosses the network once for each slice
+that has it, in about six bytes, and comes back as a number.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.backoff_automaton import LEAST, Arcs, Ngrams
-from isotherm.llm.columns import SLICE_BYTES, documents, fold, lower_words, text_slices
-from isotherm.sources.files import scratch_path
+from isotherm.llm.backoff_automaton import Automaton, Passage
+from isotherm.llm.columns import documents, fold, lower_words, stored, text_slices
+
+_SLICES = "doc_id array<long>, sizes array<int>, learned array<boolean>, code array<int>, words array<long>"
+_BLOCKS = "slice long, length int, range int, keys binary, times binary"
 
 
 class Tokens:
-    """The tokens of some texts: each word, and an empty token at the end of each text."""
+    """The tokens of some texts: each word, and an end mark after each text."""
 
     def __init__(self, texts: list[str | None]):
         spelled = [b" ".join([*lower_words(text), b"\n"]) for text in texts]
@@ -37,34 +41,78 @@ class Tokens:
         offsets = np.append(0, ends).astype(np.int64)
         coded = pa.Array.from_buffers(
             pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).dictionary_encode()
-        self.code = coded.indices.to_numpy()
-        self.distinct = hashes(coded.dictionary.to_numpy(zero_copy_only=False))
-        self.document = np.repeat(np.arange(len(texts)), np.diff(np.append(0, np.flatnonzero(content[ends - 1] == 0x0A) + 1)))
+        keys = hashes(coded.dictionary.to_numpy(zero_copy_only=False))
+        order = np.argsort(keys)
+        self.words, self.code = keys[order], np.argsort(order)[coded.indices.to_numpy()]
+        self.sizes = np.diff(np.append(-1, np.flatnonzero(content[ends - 1] == 0x0A)))
 
 
 def hashes(values: Iterable[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(value) for value in values], np.uint64).view(np.int64)
+    return np.array([xxhash.xxh64_intdigest(value) for value in values], np.uint64)
+
+
+_END = hashes([b"\n"])[0]
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers with all first bytes together, then all second bytes and so on, so that small ones compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
 
+def unpacked(content: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(content, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-_END_HASH = int(hashes([b"\n"])[0])
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        tokens = Tokens(batch.column("text").to_pylist())
+        columns = [batch.column("doc_id"), pa.array(tokens.sizes.astype(np.int32)), batch.column("learned"),
+                   pa.array(tokens.code.astype(np.int32)), pa.array(tokens.words.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column) for column in columns],
+            ["doc_id", "sizes", "learned", "code", "words"])
 
-def _ngrams(tokens: Tokens) -> Ngrams:
-    return Ngrams(tokens.distinct[tokens.code], _END_HASH)
 
+def _passage(row: pa.RecordBatch | pa.Table) -> Passage:
+    """The passage of a table with one slice."""
+    code, words, sizes = (np.asarray(row.column(name)[0].values) for name in ("code", "words", "sizes"))
+    words = words.view(np.uint64)
+    return Passage(code.astype(np.int64), words, sizes.astype(np.int64), int(np.searchsorted(words, _END)))
 
-def learn(docs: DataFrame) -> DataFrame:
-    """The model of ``docs``: ``key, context, times`` of all words (context 0) and of n-grams from ``LEAST`` on."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column) for column in _ngrams(Tokens(batch.column("text").to_pylist())).counted()], ["key", "context", "times"])
+def _ask(ranges: int):
+    """The blocks of a slice: its words (length 1) and its longer n-grams (length 2), with their counts in texts to learn from."""
+    bounds = np.array([(part << 64) // ranges for part in range(1, ranges)], np.uint64)
 
-    found = docs.select("text").mapInArrow(counted, "key long, context long, times long").groupBy("key", "context").agg(F.sum("times").alias("times"))
-    path = scratch_path(docs.sparkSession, "ngrams")
-    found.where((F.col("times") >= LEAST) | (F.col("context") == 0)).write.parquet(path)
-    return docs.sparkSession.read.schema("key long, context long, times long").parquet(path)
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                passage = _passage(row)
+                learned = np.asarray(row.column("learned")[0].values.to_numpy(zero_copy_only=False), float)
+                counts, blocks = passage.counted(np.repeat(learned, passage.sizes)), []
+                for length, (keys, times) in enumerate(zip((passage.words, passage.ngrams), counts), start=1):
+                    cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
+                    blocks += [(row.column("slice")[0].as_py(), length, part, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(times[a:b]))
+                               for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*blocks), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                    ["slice", "length", "range", "keys", "times"])
+
+    return asked
+
+
+def _answer(blocks: pa.Table) -> pa.Table:
+    """Replace each block's counts by those of all slices; ``distinct`` has the number of different keys learned, in one row."""
+    keys = [np.cumsum(unpacked(block.as_py(), np.uint64), dtype=np.uint64) for block in blocks.column("keys")]
+    known, number = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(number, np.concatenate([unpacked(block.as_py(), np.int64) for block in blocks.column("times")]), len(known)).astype(np.int64)
+    answers = np.split(totals[number], np.cumsum([len(block) for block in keys])[:-1])
+    distinct = np.zeros(len(keys), np.int64)
+    distinct[0] = np.count_nonzero(totals)
+    return pa.table({"slice": blocks.column("slice"), "length": blocks.column("length"), "range": blocks.column("range"),
+                     "times": pa.array([packed(answer) for answer in answers], pa.binary()), "distinct": distinct})
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -77,34 +125,33 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     An empty table gives no rows; without any text to learn from, all tokens
     are new.
     """
-    model = learn(docs.where(learn_from))
-    total, kinds = model.where("context = 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("times")).first()
-    leaving = model.where("context != 0").groupBy(F.col("context").alias("key")).agg(F.sum("times").alias("followed"), F.count("times").alias("arcs"))
-    states = model.select("key", "times").join(leaving, "key", "left").fillna(0)
-    of_all = float(np.log10(total + 0.5 * (kinds + 1)))
-
-    def needed(texts: pa.Table) -> pa.Table:
-        ngrams = _ngrams(Tokens(texts.column("text").to_pylist()))
-        keys = np.unique(np.concatenate([[_END_HASH], ngrams.words, ngrams.two, ngrams.three[ngrams.inner]]))
-        return pa.table({"shard": pa.array(np.full(len(keys), texts.column("shard")[0].as_py())), "key": pa.array(keys)})
-
-    def read(texts: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("key")
-        arcs = Arcs(*(known.column(name).to_numpy() for name in ("key", "times", "followed", "arcs")))
-        tokens, many = Tokens(texts.column("text").to_pylist()), texts.num_rows
-        ngrams = _ngrams(tokens)
-        met = arcs.count(ngrams.words)
-        costs = np.log10(arcs.probabilities(ngrams, np.where(met > 0, met, kinds + 1) / (total + kinds + 1)))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
+    slices = stored(rows.mapInArrow(_in_slices, _SLICES).withColumn("slice", F.monotonically_increasing_id()), "slices")
+    learned = F.aggregate(F.zip_with("sizes", "learned", lambda size, taken: F.when(taken, size.cast("long")).otherwise(0)),
+                          F.lit(0).cast("long"), lambda total, size: total + size)
+    many, total = slices.agg(F.count("slice"), F.coalesce(F.sum(learned), F.lit(0))).first()
+    blocks = slices.mapInArrow(_ask(1 + many // 2), _BLOCKS)
+    answers = stored(blocks.groupBy("length", "range").applyInArrow(
+        _answer, "slice long, length int, range int, times binary, distinct long"), "counts")
+    kinds = answers.where("length = 1").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+
+    def read(row: pa.Table, counts: pa.Table) -> pa.Table:
+        counts = counts.sort_by([("length", "ascending"), ("range", "ascending")])
+        passage = _passage(row)
+        times = np.concatenate([unpacked(block.as_py(), np.int64) for block in counts.column("times")])
+        words, ngrams = np.split(times, [len(passage.words)])
+        single = np.where(words > 0, words, kinds + 1) / (total + kinds + 1)
+        base = np.log10((words + 0.5) / (total + 0.5 * (kinds + 1)))
+        document = np.repeat(np.arange(len(passage.sizes)), passage.sizes)
+
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(document, values, len(passage.sizes))
+
         return pa.table({
-            "doc_id": texts.column("doc_id"), "n_tokens": np.bincount(tokens.document, minlength=many),
-            "n_known": np.bincount(tokens.document, met > 0, many).astype(np.int64),
-            "base_score": np.bincount(tokens.document, np.log10(met + 0.5) - of_all, many), "score": np.bincount(tokens.document, costs, many)})
-
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // SLICE_BYTES))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("shard", shard)
-    known = texts.groupBy("shard").applyInArrow(needed, "shard long, key long").join(states, "key")
-    scored = texts.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
+            "doc_id": row.column("doc_id")[0].values, "n_tokens": passage.sizes, "n_known": summed(words[passage.code] > 0).astype(np.int64),
+            "base_score": summed(base[passage.code]), "score": summed(Automaton(passage, words, ngrams, single).read())})
+
+    scored = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         read, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.llm import boilerplate, fingerprints, language_model, line_rules, mixing, quality, vectors
-from isotherm.llm.backoff_automaton import Arcs, Ngrams
+from isotherm.llm.backoff_automaton import KEPT
 from isotherm.llm.components import components
 
 DOCS = "doc_id long, text string, source string, line string, count int, document string"
@@ -167,20 +167,55 @@ def test_vectors_of_another_size_between_labels(spark):
     assert {row.vec_id: (row.n_links, row.component_id) for row in found} == {row[0]: (2, row[0] // 10 * 10) for row in rows}
 
 
-def test_language_model_beats_single_tokens(spark):
-    texts = sentences(300, seed=3)
+def model_plainly(texts, learned):
+    """Probability of a token after those before it, from dictionaries of all counts."""
+    met = Counter()
+    for text in learned:
+        words = ["", *text]
+        met.update(tuple(words[i - n:i + 1]) for i in range(1, len(words)) for n in range(3) if i >= n)
+    starts, total = len(learned), sum(len(text) for text in learned)
+    kinds = sum(len(key) == 1 for key in met)
+
+    def chance(words, i):
+        found = (met[words[i],] or kinds + 1) / (total + kinds + 1)
+        for n in (1, 2):
+            context = met[tuple(words[i - n:i])] if (n, i) != (1, 1) else starts
+            if i >= n and context:
+                found = (met[tuple(words[i - n:i + 1])] + KEPT[n - 1] * found) / (context + KEPT[n - 1])
+        return found
+
+    return met, [sum(math.log10(chance(["", *text], i)) for i in range(1, len(text) + 1)) for text in texts], chance
+
+
+def test_language_model_matches_brute_force(spark):
+    texts = sentences(300, seed=3) + ["new words only", "ban " * 700 + "kola"]
     rows = {row.doc_id: row for row in language_model.score_texts(table(spark, texts), F.col("doc_id") % 5 != 1).collect()}
     tokens = [(text or "").lower().split() + [""] for text in texts]
-    met = Counter(word for i, words in enumerate(tokens) if i % 5 != 1 for word in words)
-    total = sum(met.values())
+    learned = [words for i, words in enumerate(tokens) if i % 5 != 1]
+    met, total = Counter(word for words in learned for word in words), sum(map(len, learned))
+    _, scores, _ = model_plainly(tokens, learned)
     for i, words in enumerate(tokens):
         base = sum(math.log10((met[word] + 0.5) / (total + 0.5 * (len(met) + 1))) for word in words)
-        assert rows[i].base_score == pytest.approx(base)
+        assert (rows[i].base_score, rows[i].score) == (pytest.approx(base), pytest.approx(scores[i]))
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(met[word] > 0 for word in words), total)
     held_out = [row for i, row in rows.items() if i % 5 == 1]
-    assert sum(row.score for row in held_out) > 1.01 * sum(row.base_score for row in held_out)
-    nothing = language_model.score_texts(table(spark, texts), F.lit(False)).collect()
-    assert len(nothing) == len(texts) and all(row.n_known == 0 and math.isfinite(row.score) for row in nothing)
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+def test_language_model_without_texts_to_learn_from(spark):
+    texts = sentences(20)
+    rows = language_model.score_texts(table(spark, texts), F.lit(False)).collect()
+    assert len(rows) == len(texts) and all(row.n_known == 0 and math.isfinite(row.score) for row in rows)
+    assert language_model.score_texts(table(spark, texts).limit(0), F.lit(True)).collect() == []
+
+
+def test_probabilities_sum_to_one():
+    learned = [(text or "").split() + [""] for text in sentences(40)]
+    met, _, chance = model_plainly([], learned)
+    kinds = {key[0] for key in met if len(key) == 1}
+    for before in (["", "ban"], ["", "ban", "kola"], ["", "kola", "tun", "mevo"]):
+        unseen = sum(chance([*before, word], len(before)) for word in [*kinds, "never seen"])
+        assert unseen == pytest.approx(1)
 
 
 def test_language_model_knows_rare_ngrams(spark):
@@ -192,22 +227,6 @@ def test_language_model_knows_rare_ngrams(spark):
     assert rows[2].score > rows[3].score + 10
 
 
-def test_ngram_probabilities_sum_to_one():
-    rng = np.random.default_rng(3)
-    words = np.append(rng.integers(1, 9, 400), 99).astype(np.int64)
-    key, context, times = Ngrams(words, 99).counted()
-    kept = (times >= 2) | (context == 0)
-    key, context, times = key[kept], context[kept], times[kept]
-    leaving = [context == one for one in key]
-    arcs = Arcs(key, times, np.array([times[own].sum() for own in leaving]), np.array([own.sum() for own in leaving]))
-    known = np.unique(words)
-    single = arcs.count(known) / len(words)
-    for earlier, before in [(1, 2), (3, 3), (8, 1)]:
-        read = [Ngrams(np.array([earlier, before, word]), 99) for word in known]
-        chances = [arcs.probabilities(one, np.full(3, chance))[2] for one, chance in zip(read, single)]
-        assert sum(chances) == pytest.approx(1)
-
-
 def test_quality_on_held_out_texts(spark):
     good = sentences(200, seed=7)
     texts = good + [" ".join(word + "###" for word in (text or "x").split()) for text in good]
