@@ -26,9 +26,11 @@ def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passage:
-    """Texts one after the other: each token as a code into ``words`` (64-bit keys), and the texts' ``sizes`` in tokens.
+    """Texts one after the other: each token as a code into ``words`` (keys of 64 bits), and the texts' ``sizes`` in tokens.
 
-    Every text ends with the token ``end``, and is read as if one stood before it.
+    Every text ends with the token ``end``, and is read as if one stood before
+    it. N-grams go by keys of 56 bits: of a million million, one in 70,000
+    shares the key, and so the count, of another.
     """
 
     code: np.ndarray
@@ -45,7 +47,9 @@ class Passage:
         self.inner[starts] = False
         two = joined(self.words[self.before], key)
         three = joined(np.append(two[:1], two[:-1]), key)[self.inner]
-        self.ngrams, first, number = np.unique(np.concatenate([two, three]), return_index=True, return_inverse=True)
+        self.ngrams, number = np.unique(np.concatenate([two, three]) >> np.uint64(8), return_inverse=True)
+        first = np.zeros(len(self.ngrams), np.int64)
+        first[number[::-1]] = np.arange(len(number))[::-1]
         self.two, self.three = number[:len(two)], np.full(len(two), -1)
         self.three[self.inner] = number[len(two):]
         # Where each n-gram occurs first, for those of two words and those of three.

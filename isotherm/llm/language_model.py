@@ -10,7 +10,7 @@ of a few megabytes. Each slice asks for the n-grams it has, and says how often
 it has them itself, in sorted blocks: one for each range of keys. The task of a
 range adds up what all slices say and answers each with a list of counts, in
 the order of its block. So an n-gram crosses the network once for each slice
-that has it, in about six bytes, and comes back as a number.
+that has it, in about five bytes, and comes back as a number.
 """
 
 from __future__ import annotations
@@ -26,25 +26,25 @@ from pyspark.sql import functions as F
 from isotherm.llm.backoff_automaton import Automaton, Passage
 from isotherm.llm.columns import documents, fold, lower_words, stored, text_slices
 
-_SLICES = "doc_id array<long>, sizes array<int>, learned array<boolean>, code array<int>, words array<long>"
+_SLICES = "doc_id array<long>, learned array<boolean>, tokens long, content binary"
 _BLOCKS = "slice long, length int, range int, keys binary, times binary"
 
 
-class Tokens:
-    """The tokens of some texts: each word, and an end mark after each text."""
+def spelled(texts: list[str | None]) -> bytes:
+    """Texts with a space after each word and a line break after each text."""
+    return b"".join(b" ".join([*lower_words(text), b"\n"]) for text in texts)
 
-    def __init__(self, texts: list[str | None]):
-        spelled = [b" ".join([*lower_words(text), b"\n"]) for text in texts]
-        joined = b"".join(spelled)
-        content = np.frombuffer(joined, np.uint8)
-        ends = np.flatnonzero((content == 0x20) | (content == 0x0A)) + 1
-        offsets = np.append(0, ends).astype(np.int64)
-        coded = pa.Array.from_buffers(
-            pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).dictionary_encode()
-        keys = hashes(coded.dictionary.to_numpy(zero_copy_only=False))
-        order = np.argsort(keys)
-        self.words, self.code = keys[order], np.argsort(order)[coded.indices.to_numpy()]
-        self.sizes = np.diff(np.append(-1, np.flatnonzero(content[ends - 1] == 0x0A)))
+
+def passage(content: bytes) -> Passage:
+    """The tokens of spelled texts: each word, and an end mark after each text."""
+    letters = np.frombuffer(content, np.uint8)
+    ends = np.flatnonzero((letters == 0x20) | (letters == 0x0A)) + 1
+    coded = pa.Array.from_buffers(
+        pa.large_binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(content)]).dictionary_encode()
+    keys = hashes(coded.dictionary.to_numpy(zero_copy_only=False))
+    order = np.argsort(keys)
+    sizes = np.diff(np.append(-1, np.flatnonzero(letters[ends - 1] == 0x0A)))
+    return Passage(np.argsort(order)[coded.indices.to_numpy()], keys[order], sizes, int(np.searchsorted(keys[order], _END)))
 
 
 def hashes(values: Iterable[bytes]) -> np.ndarray:
@@ -54,45 +54,47 @@ def hashes(values: Iterable[bytes]) -> np.ndarray:
 _END = hashes([b"\n"])[0]
 
 
+def squeezed(content: bytes) -> bytes:
+    """Compressed bytes, with their number in front."""
+    return len(content).to_bytes(8, "little") + pa.compress(content, "zstd", asbytes=True)
+
+
+def released(content: bytes) -> bytes:
+    return pa.decompress(content[8:], int.from_bytes(content[:8], "little"), "zstd", asbytes=True)
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers with all first bytes together, then all second bytes and so on, so that small ones compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return squeezed(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
 def unpacked(content: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(content, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(released(content), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        tokens = Tokens(batch.column("text").to_pylist())
-        columns = [batch.column("doc_id"), pa.array(tokens.sizes.astype(np.int32)), batch.column("learned"),
-                   pa.array(tokens.code.astype(np.int32)), pa.array(tokens.words.view(np.int64))]
+        content = [spelled([text]) for text in batch.column("text").to_pylist()]
+        sizes = np.array([text.count(b" ") + 1 for text in content])
+        lists = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(name)) for name in ("doc_id", "learned")]
+        learned = int(sizes[np.asarray(batch.column("learned").to_pylist(), bool)].sum())
         yield pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column) for column in columns],
-            ["doc_id", "sizes", "learned", "code", "words"])
-
-
-def _passage(row: pa.RecordBatch | pa.Table) -> Passage:
-    """The passage of a table with one slice."""
-    code, words, sizes = (np.asarray(row.column(name)[0].values) for name in ("code", "words", "sizes"))
-    words = words.view(np.uint64)
-    return Passage(code.astype(np.int64), words, sizes.astype(np.int64), int(np.searchsorted(words, _END)))
+            [*lists, pa.array([learned]), pa.array([squeezed(b"".join(content))])], ["doc_id", "learned", "tokens", "content"])
 
 
 def _ask(ranges: int):
     """The blocks of a slice: its words (length 1) and its longer n-grams (length 2), with their counts in texts to learn from."""
-    bounds = np.array([(part << 64) // ranges for part in range(1, ranges)], np.uint64)
+    bounds = np.array([(part << 56) // ranges for part in range(1, ranges)], np.uint64)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1)
-                passage = _passage(row)
-                learned = np.asarray(row.column("learned")[0].values.to_numpy(zero_copy_only=False), float)
-                counts, blocks = passage.counted(np.repeat(learned, passage.sizes)), []
-                for length, (keys, times) in enumerate(zip((passage.words, passage.ngrams), counts), start=1):
+                read = passage(released(row.column("content")[0].as_py()))
+                learned = np.array(row.column("learned")[0].as_py(), float)
+                counts, blocks = read.counted(np.repeat(learned, read.sizes)), []
+                for length, (keys, times) in enumerate(zip((read.words >> np.uint64(8), read.ngrams), counts), start=1):
                     cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
                     blocks += [(row.column("slice")[0].as_py(), length, part, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(times[a:b]))
                                for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
@@ -127,9 +129,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
     slices = stored(rows.mapInArrow(_in_slices, _SLICES).withColumn("slice", F.monotonically_increasing_id()), "slices")
-    learned = F.aggregate(F.zip_with("sizes", "learned", lambda size, taken: F.when(taken, size.cast("long")).otherwise(0)),
-                          F.lit(0).cast("long"), lambda total, size: total + size)
-    many, total = slices.agg(F.count("slice"), F.coalesce(F.sum(learned), F.lit(0))).first()
+    many, total = slices.agg(F.count("slice"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     blocks = slices.mapInArrow(_ask(1 + many // 2), _BLOCKS)
     answers = stored(blocks.groupBy("length", "range").applyInArrow(
         _answer, "slice long, length int, range int, times binary, distinct long"), "counts")
@@ -137,21 +137,21 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
 
     def read(row: pa.Table, counts: pa.Table) -> pa.Table:
         counts = counts.sort_by([("length", "ascending"), ("range", "ascending")])
-        passage = _passage(row)
+        texts = passage(released(row.column("content")[0].as_py()))
         times = np.concatenate([unpacked(block.as_py(), np.int64) for block in counts.column("times")])
-        words, ngrams = np.split(times, [len(passage.words)])
+        words, ngrams = np.split(times, [len(texts.words)])
         single = np.where(words > 0, words, kinds + 1) / (total + kinds + 1)
         base = np.log10((words + 0.5) / (total + 0.5 * (kinds + 1)))
-        document = np.repeat(np.arange(len(passage.sizes)), passage.sizes)
+        document = np.repeat(np.arange(len(texts.sizes)), texts.sizes)
 
         def summed(values: np.ndarray) -> np.ndarray:
-            return np.bincount(document, values, len(passage.sizes))
+            return np.bincount(document, values, len(texts.sizes))
 
         return pa.table({
-            "doc_id": row.column("doc_id")[0].values, "n_tokens": passage.sizes, "n_known": summed(words[passage.code] > 0).astype(np.int64),
-            "base_score": summed(base[passage.code]), "score": summed(Automaton(passage, words, ngrams, single).read())})
+            "doc_id": row.column("doc_id")[0].values, "n_tokens": texts.sizes, "n_known": summed(words[texts.code] > 0).astype(np.int64),
+            "base_score": summed(base[texts.code]), "score": summed(Automaton(texts, words, ngrams, single).read())})
 
-    scored = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+    scored = slices.drop("learned", "tokens").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         read, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
