@@ -26,10 +26,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def stored(table: DataFrame, label: str) -> DataFrame:
+def stored(table: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``table`` written to a fresh scratch folder and read back, so that Spark knows its size."""
     path = scratch_path(table.sparkSession, label)
-    table.write.parquet(path)
+    table.write.option("compression", compression).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -83,12 +83,13 @@ def host_lines(docs: DataFrame, host: str) -> DataFrame:
     return docs.select("doc_id", F.col(host).alias("host"), F.explode(F.transform(worded, line_hash)).alias("line")).distinct()
 
 
-def apply_rules(docs: DataFrame, host: str = "source", most_documents: int = 20, least_content: float = 0.5,
+def apply_rules(docs: DataFrame, host: str = "source", most_share: float = 0.1, most_documents: int = 20, least_content: float = 0.5,
                 least_words: int = 10, most_repeated: float = 0.2) -> DataFrame:
     """Judge each document of ``docs`` (``doc_id, text`` and the ``host`` column) and clean its text.
 
-    A line found in more than ``most_documents`` documents of a host is
-    removed there; ``text`` is what remains, and ``removed_words`` tells how
+    A line found in more than ``most_share`` of a host's documents is removed
+    there, if these are more than ``most_documents``; a share is no sign on a
+    small host. ``text`` is what remains, and ``removed_words`` tells how
     many words went. The other columns describe the text as it was. ``kept`` is false for a document with fewer than
     ``least_words`` words, with more than ``most_repeated`` of its words in
     repeated runs, or with less than ``least_content`` of its words left.
@@ -98,7 +99,9 @@ def apply_rules(docs: DataFrame, host: str = "source", most_documents: int = 20,
     gets its own row in the result. An empty table gives none.
     """
     lines = host_lines(docs, host)
-    frequent = lines.groupBy("host", "line").count().where(F.col("count") > most_documents)
+    sizes = docs.groupBy(F.col(host).alias("on")).agg((F.count(F.lit(1)) * most_share).alias("most"))
+    frequent = (lines.groupBy("host", "line").count().where(F.col("count") > most_documents)
+                .join(sizes, F.col("host").eqNullSafe(F.col("on"))).where(F.col("count") > F.col("most")).select("host", "line"))
     removed = (lines.alias("l").join(frequent.alias("f"), F.expr("l.line = f.line AND l.host <=> f.host"))
                .groupBy(F.col("l.doc_id").alias("found"), F.col("l.host").alias("on")).agg(F.collect_set("l.line").alias("taken")))
     described = text_statistics(docs.select("doc_id", "text", F.col(host).alias("host")), "doc_id", "text", "host")

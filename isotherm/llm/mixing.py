@@ -139,13 +139,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), slopes: Sequence[
 
 
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents of a planned mix in training order, repeated as often as they are taken.
+    """The documents of a planned mix in training order, repeated as often as they are taken; ties go by ``doc_id``.
 
     Keeps the columns of ``docs``; clashing names cannot arise, since the
     plan's columns are added to a single struct of the row.
     """
     kept = docs.select(F.struct("*").alias("document"), F.col("source").cast("string"), order_key("doc_id").alias("key"))
-    return mixed(kept, plan).select("document", F.explode("positions").alias("position")).orderBy("position").select("document.*")
+    return mixed(kept, plan).select("document", F.explode("positions").alias("position")).orderBy("position", "document.doc_id").select("document.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,26 +7,30 @@ of lengths, which has one count for each possible length however many
 documents there are. Sequences that are filled alike stay together as a range
 of sequence numbers. The documents are then numbered within their length, and
 each takes the planned slot of its number.
+
+One plan for all documents wastes the least space, but joins early and late
+ones. To keep a training order, it is cut into windows that are planned each on
+their own. Only places and lengths are moved for this; the token ids join at
+the end.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.columns import documents, text_slices
+from isotherm.llm.columns import documents, stored, text_slices
 from isotherm.llm.encoder import shared_encoder
 from isotherm.llm.token_counts import tokenizer_definition
 from isotherm.llm.token_files import with_end
-from isotherm.sources.files import scratch_path
+from isotherm.operators.ordering import with_position
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
-RANKED_TOGETHER = 10_000  # pieces, with all their ids
+RANKED_TOGETHER = 100_000  # pieces
 
 
 def plan_slots(counts: dict[int, int], limit: int) -> np.ndarray:
@@ -66,7 +70,7 @@ def plan_slots(counts: dict[int, int], limit: int) -> np.ndarray:
 
 
 def token_pieces(docs: DataFrame, definition: str, limit: int, end: int) -> DataFrame:
-    """Documents as token ids, at most ``limit`` in a piece; the first piece of a longer one takes the rest."""
+    """Documents (``doc_id, text, place``) as token ids, at most ``limit`` in a piece; the first piece of a longer one takes the rest."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,56 +87,83 @@ def token_pieces(docs: DataFrame, definition: str, limit: int, end: int) -> Data
             content = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
-                 content], ["doc_id", "piece", "start", "length", "ids"])
+                 content, batch.column("place").take(pa.array(doc))], ["doc_id", "piece", "start", "length", "ids", "place"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.mapInArrow(cut, f"doc_id long, piece int, start long, length long, ids binary, place {docs.schema['place'].dataType.simpleString()}")
 
 
 def numbered_by_length(pieces: DataFrame) -> DataFrame:
-    """Add ``number``, counting the pieces of each length from 0.
+    """Add ``number``, counting the pieces of each length from 0 by ``position``.
 
-    Half of all pieces may have the same length. So each length is split by
-    hash into groups of bounded size, which are numbered on their own and
-    moved up by the counts of the groups before them.
+    Half of all pieces may have the same length. So positions are split into
+    groups of bounded size, which are numbered on their own and moved up by
+    the counts of the groups before them.
     """
-    groups = 1 + pieces.count() // RANKED_TOGETHER
-    rows = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    rows = pieces.withColumn("group", F.floor(F.col("position") / RANKED_TOGETHER))
     earlier = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy("length", "group").agg(F.count(F.lit(1)).alias("many"))
     offsets = counts.select("length", "group", F.coalesce(F.sum("many").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "start", "ids")
-    return (rows.withColumn("place", F.row_number().over(within) - 1).join(offsets, ["length", "group"])
-            .withColumn("number", F.col("place") + F.col("before")).drop("group", "place", "before"))
+    within = Window.partitionBy("length", "group").orderBy("position")
+    return (rows.withColumn("rank", F.row_number().over(within) - 1).join(offsets, ["length", "group"])
+            .withColumn("number", F.col("rank") + F.col("before")).drop("group", "rank", "before"))
 
 
-def pack(docs: DataFrame, definition: str, limit: int = 1024, end: int = 2) -> DataFrame:
-    """Pack ``docs`` (``doc_id, text``) into sequences of at most ``limit`` tokens.
+def slots_taken(slots: np.ndarray, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces, given by length and number within it, in a plan."""
+    size, first, each, sequence, offset = slots.T
+    slot = np.searchsorted(size << 44 | first, length << 44 | number, "right") - 1
+    ahead = number - first[slot]
+    return sequence[slot] + ahead // each[slot], offset[slot] + ahead % each[slot] * length
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids,
-    sequence_id, offset``. ``ids`` holds the piece's tokens as little-endian
-    unsigned 32-bit integers; laid at ``offset``, the pieces of a sequence
-    fill it from its start without gaps. Every document ends with the id ``end``; a null or
-    empty text is that id alone. Repeated rows are packed each. An empty
-    table gives no rows.
-    """
-    path = scratch_path(docs.sparkSession, "token-pieces")
-    token_pieces(docs, definition, limit, end).write.option("compression", "zstd").parquet(path)
-    pieces = docs.sparkSession.read.schema(PIECES).parquet(path)
+
+def _planned_together(pieces: DataFrame, limit: int) -> DataFrame:
+    """``key, position, sequence, offset`` of all pieces in one plan."""
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most ``limit`` rows
-    slots = docs.sparkSession.sparkContext.broadcast(plan_slots(counts, limit))
+    slots = pieces.sparkSession.sparkContext.broadcast(plan_slots(counts, limit))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, first, each, sequence, offset = slots.value.T
         for batch in batches:
-            size, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
-            slot = np.searchsorted(length << 44 | first, size << 44 | number, "right") - 1
-            ahead = number - first[slot]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in ("doc_id", "piece", "start", "length", "ids")),
-                 pa.array(sequence[slot] + ahead // each[slot]), pa.array(offset[slot] + ahead % each[slot] * size)],
-                ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
+            taken = slots_taken(slots.value, batch.column("length").to_numpy(), batch.column("number").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("position"), *map(pa.array, taken)], ["key", "position", "sequence", "offset"])
+
+    return numbered_by_length(pieces).mapInArrow(placed, "key long, position long, sequence long, offset long")
+
 
-    return numbered_by_length(pieces).mapInArrow(placed, PIECES + ", sequence_id long, offset long")
+def _planned_by_window(pieces: DataFrame, limit: int, window: int) -> DataFrame:
+    """``key, position, sequence, offset`` of pieces, each ``window`` of them planned on their own."""
+
+    def placed(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "ascending"), ("position", "ascending")])
+        length = group.column("length").to_numpy()
+        sizes, starts, counts = np.unique(length, return_index=True, return_counts=True)
+        slots = plan_slots(dict(zip(sizes.tolist(), counts.tolist())), limit)
+        sequence, offset = slots_taken(slots, length, np.arange(len(length)) - np.repeat(starts, counts))
+        return pa.table({"key": group.column("key"), "position": group.column("position"),
+                         "sequence": group.column("window").to_numpy() * window + sequence, "offset": offset})
+
+    windows = pieces.select("key", "position", "length", F.floor((F.col("position") - 1) / window).alias("window"))
+    return windows.groupBy("window").applyInArrow(placed, "key long, position long, sequence long, offset long")
+
+
+def pack(docs: DataFrame, definition: str, limit: int = 1024, end: int = 2, order: Sequence[str] = ("doc_id",),
+         window: int | None = None) -> DataFrame:
+    """Pack ``docs`` (``doc_id, text`` and the columns of ``order``) into sequences of at most ``limit`` tokens.
+
+    Returns one row per piece: ``doc_id, piece, start, length, ids,
+    sequence_id, offset``. ``ids`` holds the piece's tokens as little-endian
+    unsigned 32-bit integers; laid at ``offset``, the pieces of a sequence
+    fill it from its start without gaps. Sequence ids ascend with the earliest
+    document by ``order`` that a sequence holds, and may skip numbers. With a
+    ``window``, a sequence only joins pieces of the same so many in that order.
+    Every document ends with the id ``end``; a null or empty text is that id
+    alone. Repeated rows are packed each. An empty table gives no rows.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.struct(*order).alias("place"))
+    pieces = stored(token_pieces(texts, definition, limit, end).withColumn("key", F.monotonically_increasing_id()), "token-pieces", "zstd")
+    light = with_position(pieces.select("key", "length", "piece", "place"), "place", "piece")
+    planned = _planned_by_window(light, limit, window) if window else _planned_together(light, limit)
+    places = planned.select("key", F.min("position").over(Window.partitionBy("sequence")).alias("sequence_id"), "offset")
+    return pieces.drop("place").join(places, "key").drop("key")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,15 @@ def test_lines_shared_on_a_host_reject_depleted_documents(spark):
     assert {row.removed_words for row in rows} == {len(menu.split())}
 
 
+@pytest.mark.parametrize("times", [1, 10])
+def test_the_line_limit_grows_with_the_host(spark, times):
+    """A menu on a fifth of a host's documents goes, a common sentence on one in 15 stays, whatever the host's size."""
+    rows = [(i, f"{'Home News Contact' if i % 5 == 0 else f'own {i}'}\n{'It rained.' if i % 15 == 1 else f'line {i}'}", "a") for i in range(150 * times)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {row.doc_id: row.text for row in line_rules.apply_rules(docs, most_documents=8).collect()}
+    assert found == {i: text.removeprefix("Home News Contact\n") for i, text, _ in rows}
+
+
 def test_lines_frequent_on_one_host_stay_on_others(spark):
     texts = [f"Own {i}\n Site   MENU here\n\nsite menu here\nend {i}" for i in range(12)] + [None]
     hosts = ["a", "a", "a", "b", None, None, None]

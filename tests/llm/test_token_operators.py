@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from isotherm.llm import simple8b
@@ -83,8 +84,9 @@ def test_simple8b_round_trip(count, most):
     assert (simple8b.decode(words, blocks, count) == values).all()
 
 
-def test_packing_fills_sequences_without_gaps(definition, docs, texts):
-    limit, rows = 64, pack(docs, definition, limit=64).collect()
+@pytest.mark.parametrize("window", [None, 200])
+def test_packing_fills_sequences_without_gaps(definition, docs, texts, window):
+    limit, rows = 64, pack(docs, definition, limit=64, window=window).collect()
     expected = encoded(definition, texts)
     by_doc, by_sequence = {}, {}
     for row in rows:
@@ -104,7 +106,18 @@ def test_packing_fills_sequences_without_gaps(definition, docs, texts):
             assert row.offset == end
             end += row.length
         assert end <= limit
-    assert len(by_sequence) <= -(-sum(len(ids) + 1 for ids in expected) // limit) + 1
+    assert len(by_sequence) <= -(-sum(len(ids) + 1 for ids in expected) // limit) + 1 + (len(rows) // window if window else 0)
+
+
+def test_sequences_follow_the_given_order(spark, definition):
+    rows = [(i % 7, "word " * (1 + i * 37 % 50), 1000 - i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, turn int").repartition(5)
+    packed = pack(docs.withColumn("doc_id", F.col("turn").cast("long")), definition, limit=64, order=["turn"]).collect()
+    earliest = {}
+    for row in packed:
+        earliest[row.sequence_id] = min(row.doc_id, earliest.get(row.sequence_id, row.doc_id))
+    assert [earliest[sequence] for sequence in sorted(earliest)] == sorted(earliest.values())
+    assert min(earliest) == 1 and len(packed) == len(rows)
 
 
 def test_plan_matches_best_fit_over_single_documents():
