@@ -1,12 +1,16 @@
 """Near-duplicate embeddings found through the order of their nearest pivots.
 
-A vector is described by the few reference points, or pivots, nearest to it.
-Vectors that nearly coincide see the same pivots, so they are looked up in
-inverted lists instead of being compared with every other vector. A list
-belongs to a combination of pivots and holds the vectors that have all of
-them among their nearest; meeting in a list means sharing that many. Two
-vectors may share several lists. The pair is checked in the one that belongs
-to their first common pivots, so each pair is checked and counted once.
+A vector is described by the reference points, or pivots, nearest to it, in
+order. Vectors that nearly coincide see nearly the same pivots first, so they
+are looked up in inverted lists instead of being compared with every other
+vector. A vector is posted under its first few pivots, its homes. Two vectors
+of a list are compared if they share another pivot besides it, two at least.
+They may meet several times; the pair counts where their first common home and
+their first other common pivot come together.
+
+Pivots grow in number with the square root of the table, so pairs of pivots
+grow with the table itself and a vector is compared with about as many others
+at every size.
 
 The check is the exact cosine in double precision. Equal vectors are looked up
 once. A list longer than a block is dealt over several tasks, each of which
@@ -15,9 +19,9 @@ compares one block with another.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +31,26 @@ from pyspark.sql import functions as F
 from isotherm.llm.components import components, smallest_reachable
 from isotherm.sources.files import checkpointed
 
-PIVOTS = 128
-NEAREST = 5
+LEAST_PIVOTS = 128
+NEAREST = 10  # pivots that describe a vector
 BLOCK = 2_000
 GROUP = ["label", "size", "list", "block", "other_block"]
 
 
+def pivots_for(vectors: int) -> int:
+    """How many pivots serve a group of vectors: six times the square root of their number."""
+    return max(LEAST_PIVOTS, round(6 * math.sqrt(vectors)))
+
+
+def homes_for(count: int) -> int:
+    """How many of its nearest pivots a vector is posted under; with more pivots, near vectors agree less on the first."""
+    return max(4, (count.bit_length() - 1) // 3 + 1)
+
+
 @lru_cache(maxsize=4)
-def pivots(size: int) -> np.ndarray:
+def pivots(size: int, count: int) -> np.ndarray:
     """Reference directions for vectors of a size; fixed, so every task sees the same."""
-    points = np.random.default_rng(size).standard_normal((PIVOTS, size))
+    points = np.random.default_rng(size).standard_normal((count, size))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -47,72 +61,83 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def nearest_pivots(vectors: np.ndarray) -> np.ndarray:
-    """The numbers of each unit vector's nearest pivots, ascending."""
-    return np.sort(np.argsort(-(vectors @ pivots(vectors.shape[1]).T), axis=1, kind="stable")[:, :NEAREST], axis=1)
+def nearest_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each unit vector's nearest pivots among ``count``, nearest first."""
+    closeness = vectors @ pivots(vectors.shape[1], count).T
+    near = np.argpartition(-closeness, NEAREST, axis=1)[:, :NEAREST]
+    order = np.argsort(-np.take_along_axis(closeness, near, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(near, order, axis=1)
+
 
+def _describe(count: int):
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of each batch with the nearest pivots of their vectors."""
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes).tolist():
+                same = batch.filter(pa.array(sizes == size))
+                for start in range(0, same.num_rows, 256):
+                    part = same.slice(start, 256)
+                    near = nearest_pivots(unit(part.column("embedding").flatten().to_numpy().reshape(-1, size)), count)
+                    ends = pa.array(np.arange(len(near) + 1, dtype=np.int32) * NEAREST)
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.ListArray.from_arrays(ends, pa.array(near.ravel().astype(np.int32)))],
+                        [*part.schema.names, "near"])
 
-def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each list that a vector belongs to: one for each two of its nearest pivots."""
-    twos = np.array(list(combinations(range(NEAREST), 2)))
-    for batch in batches:
-        sizes = batch.column("size").to_numpy()
-        for size in np.unique(sizes).tolist():
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                part = part.filter(pa.array(part.column("size").to_numpy() == size))
-                vectors = part.column("embedding").flatten().to_numpy().reshape(-1, size)
-                if not len(vectors):
-                    continue
-                near = nearest_pivots(unit(vectors))
-                row = pa.array(np.repeat(np.arange(len(near)), len(twos)))
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(name).take(row) for name in ("vec_id", "copies", "label", "size", "embedding")),
-                     pa.array((near[:, twos[:, 0]] * PIVOTS + near[:, twos[:, 1]]).ravel().astype(np.int32))],
-                    ["vec_id", "copies", "label", "size", "embedding", "list"])
+    return described
 
 
-def _first_common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The list in which two vectors meet first, from the nearest pivots of each."""
-    common = np.sort(np.where((one[:, :, None] == other[:, None, :]).any(axis=2), one, PIVOTS), axis=1)
-    return common[:, 0] * PIVOTS + common[:, 1]
+def meeting(one: np.ndarray, other: np.ndarray, homes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first home that the vectors of each pair share, and the first other pivot; above all pivots if none."""
+    none = np.iinfo(one.dtype).max
+    home = np.where((one[:, :homes, None] == other[:, None, :homes]).any(axis=2), one[:, :homes], none).min(axis=1)
+    shared = (one[:, :, None] == other[:, None, :]).any(axis=2) & (one != home[:, None])
+    return home, np.where(shared, one, none).min(axis=1)
 
 
-def _compare(group: pa.Table, least: float) -> pa.RecordBatch:
+def _compare(group: pa.Table, least: float, homes: int) -> pa.RecordBatch:
     """Links found in whole lists (sorted by ``GROUP``): each row's count, and one linked id."""
     keys = np.stack([group.column(name).to_numpy() for name in GROUP], axis=1)
     ids, copies = group.column("vec_id").to_numpy(), group.column("copies").to_numpy()
     side, lists = group.column("side").to_numpy(), group.column("list").to_numpy()
-    new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
-    end = np.append(np.flatnonzero(new)[1:], len(ids))[np.cumsum(new) - 1]
+    near = group.column("near").combine_chunks().flatten().to_numpy().reshape(-1, NEAREST)
+    number = np.cumsum(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+    whole = keys[:, 3] == keys[:, 4]
     found, one, other = np.zeros(len(ids), np.int64), [], []
     sizes = group.column("size").to_numpy()
     for size in np.unique(sizes).tolist():
         rows = np.flatnonzero(sizes == size)
-        embeddings = group.column("embedding").take(pa.array(rows)).combine_chunks()
-        vectors = unit(embeddings.flatten().to_numpy().reshape(-1, size))
-        near = nearest_pivots(vectors)
-        left, apart = rows, 1
+        vectors = unit(group.column("embedding").take(pa.array(rows)).combine_chunks().flatten().to_numpy().reshape(-1, size))
+        # Within a list, the vectors that share a second pivot come to stand together.
+        place, column = np.nonzero(near[rows] != lists[rows, None])
+        second = near[rows[place], column]
+        order = np.lexsort((second, number[rows[place]]))
+        place, second = place[order], second[order]
+        row = rows[place]
+        new = np.append(True, (second[1:] != second[:-1]) | (number[row[1:]] != number[row[:-1]]))
+        end = np.append(np.flatnonzero(new)[1:], len(row))[np.cumsum(new) - 1]
+        left, apart = np.arange(len(row)), 1
         while len(left := left[left + apart < end[left]]):
             # Two different blocks are compared with each other only, a block with itself in full.
-            a = left[(keys[left, 3] == keys[left, 4]) | (side[left] != side[left + apart])]
-            for at in range(0, len(a), 65536):
-                i = a[at:at + 65536]
-                place = np.searchsorted(rows, i)  # vectors of other sizes may lie between two lists, not inside one
-                near_pair = np.einsum("ij,ij->i", vectors[place], vectors[place + apart]) >= least
-                i, place = i[near_pair], place[near_pair]
-                i = i[_first_common(near[place], near[place + apart]) == lists[i]]
-                np.add.at(found, i, copies[i + apart])
-                np.add.at(found, i + apart, copies[i])
+            pairs = left[whole[row[left]] | (side[row[left]] != side[row[left + apart]])]
+            for at in range(0, len(pairs), 65536):
+                a = pairs[at:at + 65536]
+                a = a[np.einsum("ij,ij->i", vectors[place[a]], vectors[place[a + apart]]) >= least]
+                i, j = row[a], row[a + apart]
+                home, shared = meeting(near[i], near[j], homes)
+                first = (home == lists[i]) & (shared == second[a])
+                i, j = i[first], j[first]
+                np.add.at(found, i, copies[j])
+                np.add.at(found, j, copies[i])
                 one.append(i)
-                other.append(i + apart)
+                other.append(j)
             apart += 1
     root = smallest_reachable(np.concatenate(one), np.concatenate(other), len(ids)) if one else np.arange(len(ids))
     linked = np.flatnonzero(found)
     return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]]), pa.array(found[linked])], ["a", "b", "links"])
 
 
-def _compare_lists(least: float):
+def _compare_lists(least: float, homes: int):
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -121,11 +146,11 @@ def _compare_lists(least: float):
             cut = int(np.argmax(same))  # where the batch's last list begins, which the next batch may continue
             if cut or held and any(held[-1].column(name)[held[-1].num_rows - 1] != value for name, value in zip(GROUP, last)):
                 done = pa.Table.from_batches([*held, batch.slice(0, cut)])
-                yield _compare(done, least)
+                yield _compare(done, least, homes)
                 held = []
             held.append(batch.slice(cut))
         if held:
-            yield _compare(pa.Table.from_batches(held), least)
+            yield _compare(pa.Table.from_batches(held), least, homes)
 
     return compared
 
@@ -157,16 +182,20 @@ def near_vectors(table: DataFrame, least: float = 0.93) -> DataFrame:
     rows = table.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding")
     distinct = checkpointed(rows.where(usable).groupBy("label", "embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).withColumn("size", F.size("embedding")))
+    largest = distinct.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
+    count = pivots_for(largest)
+    homes = homes_for(count)
     kind = dict(table.dtypes)["embedding"]
-    postings = checkpointed(distinct.mapInArrow(
-        _post, f"vec_id long, copies long, label long, size int, embedding {kind}, list int"))
-    found = checkpointed(_dealt(postings).mapInArrow(_compare_lists(least), "a long, b long, links long"))
+    described = checkpointed(distinct.select("vec_id", "copies", "label", "size", "embedding").mapInArrow(
+        _describe(count), f"vec_id long, copies long, label long, size int, embedding {kind}, near array<int>"))
+    postings = described.withColumn("list", F.explode(F.slice("near", 1, homes)))
+    found = checkpointed(_dealt(postings).mapInArrow(_compare_lists(least, homes), "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))
     joined = components(found.select("a", "b")).select(F.col("node").alias("vec_id"), "component")
-    described = distinct.join(links, "vec_id", "left").join(joined, "vec_id", "left").select(
+    grouped = distinct.join(links, "vec_id", "left").join(joined, "vec_id", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         F.coalesce("component", "vec_id").alias("component"))
-    return rows.join(described, ["label", "embedding"], "left").select(
+    return rows.join(grouped, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
         (F.col("vec_id") == F.coalesce("component", "vec_id")).alias("kept"))

@@ -157,9 +157,48 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert sum(found[row[0]].n_links for row in plain) >= 0.9 * counts.sum() > 0
     assert all(found[row[0]].n_links <= count for row, count in zip(plain, counts))
     assert found[500].component_id == 0 and not found[500].kept
+    for row, links in zip(plain, linked):
+        reached = {i for i, hit in enumerate(links) if hit} | {plain.index(row)}
+        while len(wider := reached | {int(i) for i in np.flatnonzero(linked[sorted(reached)].any(axis=0))}) > len(reached):
+            reached = wider
+        assert found[row[0]].component_id == min(plain[i][0] for i in reached)
     assert all(found[row[0]].n_links == 0 and found[row[0]].kept for row in rows if row[0] >= 600)
 
 
+def test_vector_blocks_find_the_same_links(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    center = rng.standard_normal(16)
+    rows = [(i, [float(x) for x in center + 0.2 * rng.standard_normal(16)], 1) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    whole = sorted(vectors.near_vectors(table).collect())
+    monkeypatch.setattr(vectors, "BLOCK", 7)
+    assert sorted(vectors.near_vectors(table).collect()) == whole
+    assert sum(row.n_links for row in whole) > 60
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+@pytest.mark.parametrize("size", [2_000, 16_000, 128_000])
+def test_near_vectors_meet_at_every_table_size(size):
+    """Pairs exactly at the limit meet in a list, and others seldom, however many vectors there are."""
+    rng = np.random.default_rng(size)
+    one = vectors.unit(rng.standard_normal((1_500, 64)))
+    aside = rng.standard_normal(one.shape)
+    aside = vectors.unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    count = vectors.pivots_for(size)
+    homes = vectors.homes_for(count)
+
+    def met(a, b):
+        home, shared = vectors.meeting(a, b, homes)
+        return (np.maximum(home, shared) < count).mean()
+
+    near = vectors.nearest_pivots(one, count)
+    assert met(near, vectors.nearest_pivots(0.93 * one + np.sqrt(1 - 0.93 ** 2) * aside, count)) >= 0.93
+    assert np.mean([met(near, np.roll(near, turn, axis=0)) for turn in range(1, 100)]) * size < 150
+
+
 def test_vectors_of_another_size_between_labels(spark):
     rng = np.random.default_rng(6)
     rows = []
