@@ -21,11 +21,12 @@ Layouts:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.operators import series
 from isotherm.plans import archive, current, history
 from isotherm.sources import files, read_lines, read_report, tables
-from isotherm.sources.text import write_lines, write_reducer_layout, write_report
+from isotherm.sources.text import read_numbered_lines, write_lines, write_reducer_layout, write_report
 
 
 def _read_back(spark: SparkSession, output: str) -> DataFrame:
@@ -104,8 +105,6 @@ def reducer_layout_report(spark: SparkSession, folder: str, output: str | None =
     Returns ``station_id, shard, line`` where ``shard`` is the number in the
     name of the file the line was read from.
     """
-    from pyspark.sql import functions as F
-
     output = output or files.scratch_path(spark, "series-report-by-reducer")
     tables.refuse_table_overlap(spark, folder, output)
     write_reducer_layout(spark, archive.format_series(spark, folder), output, shards)
@@ -149,3 +148,22 @@ def current_series_report(spark: SparkSession, folder: str, output: str | None =
     tables.refuse_table_overlap(spark, folder, output)
     write_series_report(current.current_station_year_means(spark, folder), output, shards)
     return _read_back(spark, output)
+
+
+def archive_by_station(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rewrite the archive as text files ordered by station and day; read them back as ``file, line_no, line``.
+
+    A station's history then lies in one file or a few neighbouring ones. All
+    elements and repeated lines stay; header lines, blank lines and carriage
+    returns at the end of lines go. Rows are dealt by ranges of station and day,
+    so a station with very many lines spans several files.
+    """
+    output = output or files.scratch_path(spark, "archive-by-station")
+    tables.refuse_table_overlap(spark, folder, output)
+    lines = tables.obs_lines(spark, folder).select(F.rtrim("line", F.lit("\r")).alias("line"))
+    fields = F.split("line", ",", 3)
+    header = (F.get(fields, F.lit(0)) == "ID") & (F.coalesce(F.get(fields, F.lit(1)), F.lit("")) == "DATE")
+    day = F.replace(F.coalesce(F.get(fields, F.lit(1)), F.lit("")), F.lit("-"), F.lit(""))
+    kept = lines.where(F.col("line").rlike(r"[^\x00-\x20]") & ~header)
+    write_lines(kept.orderBy(F.get(fields, F.lit(0)), day), output)
+    return read_numbered_lines(spark, output)

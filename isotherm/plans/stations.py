@@ -145,6 +145,43 @@ def neighbour_differences(spark: SparkSession, folder: str, radius_km: float = 5
         (F.col("mean_tmax") - F.col("near_tmax")).alias("diff_tmax"))
 
 
+def twin_stations(spark: SparkSession, folder: str, least_shared: int = 30, percent: int = 80) -> DataFrame:
+    """Pairs of stations that report the same values on the same days, as one station does under two ids.
+
+    They share at least ``least_shared`` readings, which are ``percent`` or more
+    of those of the station with fewer. Equal readings of a station count once.
+
+    A twin can lack only so many of the smaller station's readings. So among any
+    readings that outnumber these by ``k``, it has ``k`` or more. The search
+    takes each station's rarest ones, which few others hold, and only pairs that
+    pass are compared in full.
+    """
+    reading = ["day", "element", "value"]
+    taken = readings(tables.obs_lines(spark, folder).select("line")).where(finite() & (F.col("value") != MISSING))
+    distinct = taken.select("station_id", F.replace("obs_date", F.lit("-"), F.lit("")).alias("day"), "element", "value").distinct()
+    station = Window.partitionBy("station_id")
+    rows = files.checkpointed(distinct.withColumn("readings", F.count("value").over(station)).where(F.col("readings") >= least_shared))
+
+    holders = rows.groupBy(*reading).count().where("count > 1")
+    needed = F.greatest(F.lit(least_shared), F.ceil(F.col("readings") * percent / 100))
+    lacking = F.col("readings") - needed
+    hits = F.least(needed, lacking + 10)
+    rarest = (rows.join(holders, reading, "left").withColumn("place", F.row_number().over(station.orderBy(F.coalesce("count", F.lit(1)))))
+              .where((F.col("place") <= lacking + hits) & F.col("count").isNotNull()))
+    other = rows.select(*reading, F.col("station_id").alias("other_id"), F.col("readings").alias("other_readings"))
+    larger = F.struct("other_readings", "other_id") > F.struct("readings", "station_id")
+    likely = files.checkpointed(rarest.join(other, reading).where(larger).groupBy("station_id", "readings", "other_id", "other_readings")
+                                .count().where(F.col("count") >= hits).drop("count"))
+
+    shared = (likely.join(rows.drop("readings"), "station_id").join(other.drop("other_readings"), ["other_id", *reading])
+              .groupBy(*likely.columns).agg(F.count("value").alias("shared")).where(F.col("shared") >= needed))
+    first = F.col("station_id") < F.col("other_id")
+    return shared.select(
+        F.least("station_id", "other_id").alias("station_id"), F.greatest("station_id", "other_id").alias("twin_id"),
+        F.when(first, F.col("readings")).otherwise(F.col("other_readings")).alias("readings"),
+        F.when(first, F.col("other_readings")).otherwise(F.col("readings")).alias("twin_readings"), "shared")
+
+
 def add_temperature_ranges(spark: SparkSession, lines: DataFrame, table: str) -> None:
     """Add the readings of ``lines`` to the stored summaries at ``table``, created first if need be.
 

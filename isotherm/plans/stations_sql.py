@@ -59,6 +59,16 @@ SELECT y.station_id, y.year, count(*) AS neighbours, any_value(y.tmin) - avg(o.t
 FROM yearly y JOIN pairs p USING (station_id) JOIN yearly o ON o.station_id = p.neighbour AND o.year = y.year GROUP BY y.station_id, y.year
 """
 
+TWIN_STATIONS_SQL = f"""{_TAKEN},
+distinct_readings AS (SELECT DISTINCT station_id, replace(obs_date, '-', '') AS day, element, value + 0.0 AS value FROM taken),
+counts AS (SELECT station_id, count(*) AS readings FROM distinct_readings GROUP BY station_id),
+pairs AS (SELECT a.station_id, b.station_id AS twin_id, count(*) AS shared FROM distinct_readings a
+          JOIN distinct_readings b USING (day, element, value) WHERE a.station_id < b.station_id GROUP BY ALL)
+SELECT p.station_id, twin_id, a.readings, b.readings AS twin_readings, shared
+FROM pairs p JOIN counts a ON a.station_id = p.station_id JOIN counts b ON b.station_id = twin_id
+WHERE shared >= 30 AND shared * 100 >= 80 * least(a.readings, b.readings)
+"""
+
 # Exact percentiles; the stored summaries may be off by one percentage point in rank.
 TEMPERATURE_PERCENTILES_SQL = f"""{_TAKEN}
 SELECT station_id, CAST(substr(replace(obs_date, '-', ''), 5, 2) AS INTEGER) AS month, element, count(*) AS readings,

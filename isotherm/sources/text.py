@@ -8,7 +8,7 @@ station, and replace whatever the output folder held before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import java_partition
@@ -93,3 +93,14 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"),
                 F.col("value").alias("line"))
     )
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, line_no, line``: the lines of a folder's files with their place in their file, from 1.
+
+    The lines of one file meet in one task, so files should have the usual size of a part file.
+    """
+    text = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    return text.select("file", F.row_number().over(Window.partitionBy("file").orderBy("start", "row")).cast("long").alias("line_no"), "line")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 
 import pytest
 
@@ -15,6 +16,7 @@ JOBS = [
     (stations.warm_spells, stations_sql.WARM_SPELLS_SQL),
     (stations.station_breakpoints, stations_sql.STATION_BREAKPOINTS_SQL),
     (stations.neighbour_differences, stations_sql.NEIGHBOUR_DIFFERENCES_SQL),
+    (stations.twin_stations, stations_sql.TWIN_STATIONS_SQL),
 ]
 
 
@@ -46,6 +48,28 @@ def test_a_jump_is_dated(spark, tmp_path):
     assert rows == {"TMAX": (15, 1907, 3, 1), "TMIN": (12, 1905, 0, 0)}
 
 
+def test_twins_with_gaps_and_corrections_are_found(spark, tmp_path):
+    """Made-up stations: copies of one series that lack or change up to a fifth of it, and some that go beyond."""
+    rng = random.Random(3)
+    days = [(datetime.date(2001, 1, 1) + datetime.timedelta(i)).strftime("%Y%m%d") for i in range(200)]
+    lines = []
+    for number, length in enumerate([200, 200, 100, 37, 30, 29]):
+        series = {day: rng.randrange(-50, 50) for day in days[:length]}
+        changes = {"": 0, "a": length // 10, "b": length // 5, "c": length // 5 + 1, "d": length // 2}
+        for name, changed in changes.items():
+            other = set(rng.sample(sorted(series), changed))
+            lines += [f"S{number}{name},{day},TMIN,{value + 1000 if day in other else value}" for day, value in series.items()]
+        lines += [f"S{number}long,{day},TMIN,{value}.0" for day, value in series.items()]
+        lines += [f"S{number}long,{day},TMAX,{rng.randrange(100)}" for day in days]
+    lines += [f"{name},{day},TMAX,0" for name in ("stuck", "stuck too", "-0") for day in days]
+    folder = write_tables(spark, str(tmp_path), obs_lines=obs_rows({"/a.csv": lines + lines[:50]}))
+    found = stations.twin_stations(spark, folder).collect()
+    assert_same_rows(found, duck(folder, stations_sql.TWIN_STATIONS_SQL))
+    pairs = {(row.station_id, row.twin_id) for row in found}
+    assert {("S0", "S0b"), ("S3", "S3long"), ("S4", "S4long"), ("stuck", "stuck too")} <= pairs
+    assert ("S0", "S0c") not in pairs and not any(one.startswith("S5") for one, _ in pairs)
+
+
 def test_neighbours_near_poles_and_the_date_line(spark):
     places = [("north1", 89.9, 0.0), ("north2", 89.9, 180.0), ("north3", 89.9, -90.0), ("pole", 90.0, 77.0), ("east", 10.0, 179.9), ("west", 10.0, -179.9),
               ("line", 10.0, 180.0), ("same", 10.0, -180.0), ("far", 10.0, 179.0), ("south", -90.0, 0.0), ("south2", -89.6, 50.0), ("unknown", None, 1.0)]

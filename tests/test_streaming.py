@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.plans import archive, current, deliveries, store
+from isotherm.sources import files
 from isotherm.streaming import deliveries as delivery_streams
+from isotherm.streaming import logs
 from isotherm.streaming import observations as observation_streams
 from tests.support import assert_same_rows, obs_rows, write_tables
 
@@ -191,3 +193,23 @@ def test_compacted_streams_survive_restarts(spark, tables_dir, scratch):
     snapshots = [n for n in os.listdir(os.path.join(state, "totals_snapshots")) if n.startswith("epoch=")]
     assert snapshots and all(os.path.exists(os.path.join(state, "totals_snapshots", n, "_COMPLETE"))
                              for n in snapshots)
+
+
+def test_reads_stay_level_over_many_batches(spark, scratch, monkeypatch):
+    """After 50 batches, a batch looks at the folders since the last snapshot only."""
+    table = os.path.join(scratch, "level-log")
+    looks = []
+    exists = files.exists
+    monkeypatch.setattr(files, "exists", lambda session, path: looks.append(path) or exists(session, path))
+    most = {}
+    for epoch in range(50):
+        rows = spark.createDataFrame([(epoch % 7, epoch)], "key long, value long").coalesce(1)
+        logs.write_epoch(rows, table, epoch)
+        looks.clear()
+        state = logs.read_latest(spark, table, "key long, value long", ["key"], up_to=epoch)
+        most[epoch // 10] = max(most.get(epoch // 10, 0), len(looks))
+        if epoch % 10 == 9:
+            assert sorted(map(tuple, state.collect())) == sorted((e % 7, e) for e in range(epoch - 6, epoch + 1))
+            logs.compact(spark, table, "key long, value long", epoch - 1, logs.latest_per(["key"]))
+    assert most[4] == most[1] <= 25
+    assert len(logs.read_state(spark, table, "key long, value long", up_to=49).inputFiles()) <= 10
