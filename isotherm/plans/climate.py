@@ -135,13 +135,14 @@ def yearly_area_anomalies(spark: SparkSession, folder: str, base_years: tuple[in
     return by_month.groupBy("year").agg(distinct.alias("regions"), *(F.avg(name).alias(name) for name in anomalies))
 
 
-def checked_readings(lines: DataFrame) -> DataFrame:
+def checked_readings(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Readings with their ``day`` and the ``reason`` to leave them out, null for good ones.
 
     An absent or unreadable value fails the job. It is read first, so that no
-    other reason hides it.
+    other reason hides it. If not ``strict``, it becomes null instead.
     """
-    rows = temperature_rows(split_fields(lines)).withColumn("value", required(read_value("raw_value"), "value", "line"))
+    value = read_value("raw_value")
+    rows = temperature_rows(split_fields(lines)).withColumn("value", required(value, "value", "line") if strict else value)
     written = F.regexp_extract("obs_date", r"^([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})\z", 0)
     day = F.regexp_replace(written, r"^(....)-?(..)-?(..)$", "$1-$2-$3").try_cast("date")
     flag = F.get(F.split("line", ",", 7), F.lit(5))

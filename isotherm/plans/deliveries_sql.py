@@ -166,3 +166,21 @@ MEANS_AS_OF_MONTH_SQL = (
     f"t AS (SELECT month, station_id, {SUMS} FROM content GROUP BY month, station_id) "
     f"SELECT month, station_id, {_MEANS}, count_tmin, count_tmax FROM t"
 )
+
+_DELIVERED_DAYS = f"""WITH {readings_cte("delivery_lines", "line_id, delivery_id, line")},
+dated AS (SELECT *, TRY_CAST(substr(digits, 1, 4) || '-' || substr(digits, 5, 2) || '-' || substr(digits, 7, 2) AS DATE) AS day
+  FROM (SELECT *, replace(obs_date, '-', '') AS digits FROM readings)
+  WHERE isfinite(value) AND value <> -9999 AND regexp_full_match(obs_date, '[0-9]{{8}}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND NOT regexp_matches(coalesce(string_split(line, ',')[6], ''), '[^\\x00-\\x20]')),
+arrived AS (SELECT *, CAST(floor(epoch(received_at) / 86400) AS INTEGER) - (day - DATE '1970-01-01') > 30 AS late
+  FROM dated JOIN deliveries USING (delivery_id) WHERE day IS NOT NULL)"""
+
+DAILY_EXTREMES_SQL = f"""{_DELIVERED_DAYS}
+SELECT day AS obs_date, min(value) FILTER (element = 'TMIN') AS lowest,
+  first(station_id ORDER BY value, station_id) FILTER (element = 'TMIN') AS lowest_station,
+  max(value) FILTER (element = 'TMAX') AS highest,
+  first(station_id ORDER BY value DESC, station_id) FILTER (element = 'TMAX') AS highest_station
+FROM arrived WHERE NOT late GROUP BY day
+"""
+
+LATE_DELIVERED_READINGS_SQL = f"{_DELIVERED_DAYS} SELECT line_id FROM arrived WHERE late"
