@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from isotherm.llm import boilerplate, fingerprints, language_model, line_rules, mixing, quality, vectors
@@ -310,3 +312,56 @@ def test_mix_meets_its_targets(spark):
     assert ordered.columns == docs.columns
     assert sum(len((row.text or "").split()) for row in ordered.collect()) == sum(row.taken for row in rows)
     assert mixing.mix(docs.limit(0))[0].count() == 0
+
+
+def test_spread_lines_match_brute_force(spark):
+    """Random texts over many sites, with lines that differ in case and spacing only, against plain counting."""
+    rng = np.random.default_rng(12)
+    pool = [f"line number {i} " + "word " * int(rng.choice([0, 1, 25])) for i in range(40)] + ["two words", "", "  "]
+    rows = []
+    for i in range(240):
+        lines = [pool[j] for j in np.minimum(rng.geometric(0.08, rng.integers(0, 9)) - 1, len(pool) - 1)]
+        text = "\n".join(line.upper().replace(" ", "  ") if rng.random() < 0.2 else line for line in lines)
+        rows.append((i, None if i % 50 == 7 else f"site {rng.integers(0, 14)}", None if i % 60 == 9 else text))
+
+    def plain(line):
+        return " ".join(line.lower().split())
+
+    sites, first = {}, {}
+    for doc_id, site, text in rows:
+        for line in map(plain, (text or "").split("\n")):
+            sites.setdefault(line, set()).update({site} - {None})
+            first.setdefault(line, doc_id)
+
+    def stays(doc_id, line):
+        words = len(line.split())
+        return words < 3 or len(sites[line]) < (2 if words >= 20 else 10) or first[line] == doc_id
+
+    expected = {}
+    for doc_id, _, text in rows:
+        left = [line for line in (text or "").split("\n") if stays(doc_id, plain(line))]
+        expected[doc_id] = (None if text is None else "\n".join(left), len((text or "").split("\n")) - len(left))
+    found = boilerplate.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {row.doc_id: (row.text, row.removed_lines) for row in found.collect()} == expected
+    assert sum(removed for _, removed in expected.values()) > 50
+
+
+def test_fingerprints_match_brute_force(spark):
+    texts = [None, "", "One", "one TWO", "a b c", "a b c a b c a b c", "\u00c9t\u00e9 \u00e9t\u00e9\tx\ny z", "w " * 5000 + "end of it"]
+    texts += [" ".join(f"w{(i * j) % 17}" for j in range(30 + i)) for i in range(1, 20)]
+
+    def fingerprint(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), seed=42) for shingle in shingles]
+        return f"{sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)):016x}"
+
+    folder_rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.fingerprint for row in fingerprints.near_duplicates(folder_rows).collect()}
+    assert found == {i: fingerprint(text) for i, text in enumerate(texts)}
+
+
+def test_empty_tables_give_no_rows(spark):
+    empty = spark.createDataFrame([], "doc_id long, source string, text string")
+    assert boilerplate.remove_spread_lines(empty).collect() == []
+    assert fingerprints.near_duplicates(empty).collect() == []
