@@ -27,9 +27,13 @@ def finite(value: str = "value") -> Column:
     return F.abs(value) < float("inf")  # NaN sorts above infinity
 
 
-def daily_extremes(lines: DataFrame) -> DataFrame:
-    """``station_id, element, day, value``: a day's lowest TMIN and highest TMAX over good, finite readings."""
-    good = checked_readings(lines).where(F.col("reason").isNull() & finite())
+def good_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's finite readings that have a calendar day and no quality flag."""
+    return checked_readings(tables.obs_lines(spark, folder).select("line")).where(F.col("reason").isNull() & finite())
+
+
+def daily_extremes(good: DataFrame) -> DataFrame:
+    """``station_id, element, day, value``: a day's lowest TMIN and highest TMAX."""
     extreme = F.when(F.col("element") == TMIN, F.min("value")).otherwise(F.max("value"))
     return good.groupBy("station_id", "element", "day").agg(extreme.alias("value"))
 
@@ -38,23 +42,39 @@ def filled_daily_temperatures(spark: SparkSession, folder: str, longest_gap: int
     """Daily temperatures per station, with gaps of up to ``longest_gap`` days filled along a straight line.
 
     ``tmin_filled`` and ``tmax_filled`` tell filled values from measured ones.
+
+    Each day looks for the measured values around it, no further than a gap can
+    reach, and gives a row for itself and for the days without readings that
+    follow it. So a task sorts one row per day and gathers nothing after that.
     """
-    daily = daily_extremes(tables.obs_lines(spark, folder).select("line"))
-    following = Window.partitionBy("station_id").orderBy("element", "day")
-    after = F.lead(F.struct("element", "day", "value")).over(following)
-    days = F.when(F.col("after.element") == F.col("element"), F.datediff("after.day", "day"))
-    steps = daily.withColumn("after", after).withColumn("days", days).withColumn(
-        "step", F.explode(F.sequence(F.lit(0), F.when(F.col("days") <= longest_gap + 1, F.col("days") - 1).otherwise(0))))
-    value = F.when(F.col("step") == 0, F.col("value")).otherwise(
-        F.col("value") + (F.col("after.value") - F.col("value")) * F.col("step") / F.col("days"))
-    rows = steps.select("station_id", F.date_add("day", F.col("step")).alias("obs_date"), "element", value.alias("value"), (F.col("step") > 0).alias("filled"))
+    is_min = F.col("element") == TMIN
+    daily = good_readings(spark, folder).groupBy("station_id", F.unix_date("day").alias("day")).agg(
+        F.min(F.when(is_min, F.col("value"))).alias("tmin"), F.max(F.when(~is_min, F.col("value"))).alias("tmax"))
+    station = Window.partitionBy("station_id").orderBy("day")
+    until, after = station.rangeBetween(-longest_gap, 0), station.rangeBetween(1, longest_gap + 1)
+
+    def measured(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct("day", F.col(name).alias("value")))
+
+    def in_reach(name: str) -> Column:
+        return F.col(f"{name}_after.day") - F.col(f"{name}_until.day") <= longest_gap + 1
+
+    around = daily.select("station_id", "day", *(
+        column for name in ("tmin", "tmax") for column in (
+            F.last(measured(name), ignorenulls=True).over(until).alias(f"{name}_until"),
+            F.first(measured(name), ignorenulls=True).over(after).alias(f"{name}_after"))))
+    empty = F.least("tmin_after.day", "tmax_after.day") - F.col("day") - 1
+    steps = F.sequence(F.lit(0), F.when(in_reach("tmin") | in_reach("tmax"), empty).otherwise(0))
+    days = around.withColumn("step", F.explode(steps)).withColumn("day", F.col("day") + F.col("step"))
 
-    def of(element: str, column: str) -> Column:
-        return F.max(F.when(F.col("element") == element, F.col(column)))
+    def value(name: str) -> Column:
+        start, end = F.col(f"{name}_until"), F.col(f"{name}_after")
+        on_line = start["value"] + (end["value"] - start["value"]) * (F.col("day") - start["day"]) / (end["day"] - start["day"])
+        return F.when(F.col("day") == start["day"], start["value"]).when(in_reach(name), on_line)
 
-    return rows.groupBy("station_id", "obs_date").agg(
-        of(TMIN, "value").alias("tmin"), of(TMAX, "value").alias("tmax"),
-        of(TMIN, "filled").alias("tmin_filled"), of(TMAX, "filled").alias("tmax_filled"))
+    rows = days.select("station_id", "day", value("tmin").alias("tmin"), value("tmax").alias("tmax"), "tmin_until", "tmax_until")
+    return rows.select("station_id", F.date_from_unix_date("day").alias("obs_date"), "tmin", "tmax", *(
+        F.when(F.col(name).isNotNull(), F.col("day") > F.col(f"{name}_until.day")).alias(f"{name}_filled") for name in ("tmin", "tmax")))
 
 
 def warm_spells(spark: SparkSession, folder: str, base_years: tuple[int, int] = BASE_YEARS, percent: int = 90,
@@ -63,7 +83,7 @@ def warm_spells(spark: SparkSession, folder: str, base_years: tuple[int, int] =
 
     Stations without a maximum in the base years have no threshold and give no rows.
     """
-    daily = daily_extremes(tables.obs_lines(spark, folder).select("line")).where(F.col("element") == TMAX)
+    daily = daily_extremes(good_readings(spark, folder)).where(F.col("element") == TMAX)
     station = Window.partitionBy("station_id")
     in_base = F.year("day").between(*base_years)
     ranked = daily.withColumn("base", in_base).withColumn(

@@ -41,6 +41,27 @@ def test_short_gaps_are_filled_on_a_line(spark, tmp_path):
     assert {(row.tmax, row.tmax_filled) for row in rows} == {(None, None)}
 
 
+def test_gaps_of_both_elements_overlap(spark, tmp_path):
+    """Made-up readings that lack each element on days of its own, so that short and long gaps cross."""
+    rng = random.Random(5)
+    lines = []
+    for station, share in (("A", 0.9), ("B", 0.5), ("C", 0.25), ("D", 0.1)):
+        for i in range(400):
+            day = (datetime.date(1999, 12, 1) + datetime.timedelta(i)).strftime("%Y%m%d")
+            lines += [f"{station},{day},{element},{rng.randrange(-99, 99)}" for element in ("TMIN", "TMAX", "TMAX") if rng.random() < share]
+    folder = write_tables(spark, str(tmp_path), obs_lines=obs_rows({"/a.csv": lines}))
+    found = stations.filled_daily_temperatures(spark, folder)
+    assert_same_rows(rounded(found.collect()), rounded(duck(folder, stations_sql.FILLED_DAILY_TEMPERATURES_SQL)))
+
+
+def test_filling_gathers_nothing_after_the_window(spark, tmp_path):
+    """A table of all filled days in the memory of a task would grow with the number of stations."""
+    folder = write_tables(spark, str(tmp_path), obs_lines=obs_rows({"/a.csv": ["S,20240101,TMIN,1"]}))
+    plan = stations.filled_daily_temperatures(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    above, window, below = plan.partition("Window")
+    assert window and "Aggregate" in below and "Aggregate" not in above
+
+
 def test_a_jump_is_dated(spark, tmp_path):
     lines = [f"S,{year}0101,TMAX,{10 if year < 1907 else 13}" for year in range(1900, 1915)] + [f"S,{year}0101,TMIN,4.1" for year in range(1900, 1912)]
     folder = write_tables(spark, str(tmp_path), obs_lines=obs_rows({"/a.csv": lines}))
