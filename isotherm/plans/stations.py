Twin stations (twin_stations): shuffle the readings three times, not eight

Symptom: the search for stations recorded under two ids shuffled several times the size of the archive it reads.
Evidence: for 0.11 GB of lines, 532 MB were written to shuffles and 380 MB read; counting holders, ranking and comparing each moved all readings anew, even with no pair to compare.
Fix: holders and ranks are counted by windows, readings that only one station has are dropped before the search, and the likely pairs are stored, so that Spark knows their size and joins them without a shuffle of all readings while they are few.
Effect: at 1 GB of input CPU 1005 -> 980 s, shuffle 5.97 -> 2.99 GB, spill 0.00 -> 0.05 GB, read 0.77 -> 0.77 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 6713 -> 5832 s, shuffle 47.10 -> 30.06 GB, spill 0.22 -> 0.13 GB, read 4.59 -> 4.59 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 1611 -> 906 MB; with hot keys, at 1 GB of input CPU 1054 -> 772 s, shuffle 5.92 -> 2.99 GB, spill 0.01 -> 0.05 GB, read 0.77 -> 0.77 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 537 -> 570 MB.

@@ -174,26 +174,34 @@ def twin_stations(spark: SparkSession, folder: str, least_shared: int = 30, perc
     A twin can lack only so many of the smaller station's readings. So among any
     readings that outnumber these by ``k``, it has ``k`` or more. The search
     takes each station's rarest ones, which few others hold, and only pairs that
-    pass are compared in full.
+    pass are compared in full. Readings that no other station has are left out
+    once they are counted, as no pair shares them.
     """
     reading = ["day", "element", "value"]
     taken = readings(tables.obs_lines(spark, folder).select("line")).where(finite() & (F.col("value") != MISSING))
     distinct = taken.select("station_id", F.replace("obs_date", F.lit("-"), F.lit("")).alias("day"), "element", "value").distinct()
     station = Window.partitionBy("station_id")
-    rows = files.checkpointed(distinct.withColumn("readings", F.count("value").over(station)).where(F.col("readings") >= least_shared))
+    counted = (distinct.withColumn("holders", F.count("station_id").over(Window.partitionBy(*reading)))
+               .withColumn("place", F.row_number().over(station.orderBy("holders")))
+               .withColumns({"readings": F.count("value").over(station), "common": F.count_if(F.col("holders") > 1).over(station)}))
+    rows = files.checkpointed(counted.where((F.col("holders") > 1) & (F.col("common") >= least_shared)).drop("holders"))
 
-    holders = rows.groupBy(*reading).count().where("count > 1")
     needed = F.greatest(F.lit(least_shared), F.ceil(F.col("readings") * percent / 100))
     lacking = F.col("readings") - needed
     hits = F.least(needed, lacking + 10)
-    rarest = (rows.join(holders, reading, "left").withColumn("place", F.row_number().over(station.orderBy(F.coalesce("count", F.lit(1)))))
-              .where((F.col("place") <= lacking + hits) & F.col("count").isNotNull()))
+    rarest = rows.where((F.col("place") <= lacking + hits) & (F.col("common") >= needed)).drop("place", "common")
     other = rows.select(*reading, F.col("station_id").alias("other_id"), F.col("readings").alias("other_readings"))
     larger = F.struct("other_readings", "other_id") > F.struct("readings", "station_id")
-    likely = files.checkpointed(rarest.join(other, reading).where(larger).groupBy("station_id", "readings", "other_id", "other_readings")
-                                .count().where(F.col("count") >= hits).drop("count"))
-
-    shared = (likely.join(rows.drop("readings"), "station_id").join(other.drop("other_readings"), ["other_id", *reading])
+    found = (rarest.join(other, reading).where(larger).groupBy("station_id", "readings", "other_id", "other_readings")
+             .count().where(F.col("count") >= hits).drop("count"))
+
+    # Spark knows the size of a stored table. While the pairs are few, it sends them to the readings instead of shuffling all readings.
+    pairs = files.scratch_path(spark, "likely-twins")
+    found.write.parquet(pairs)
+    likely = spark.read.schema(found.schema).parquet(pairs)
+    own = likely.join(rows.select("station_id", *reading), "station_id")
+    theirs = other.drop("other_readings").join(likely.select("other_id"), "other_id", "left_semi")
+    shared = (own.join(theirs, ["other_id", *reading])
               .groupBy(*likely.columns).agg(F.count("value").alias("shared")).where(F.col("shared") >= needed))
     first = F.col("station_id") < F.col("other_id")
     return shared.select(

@@ -91,6 +91,34 @@ def test_twins_with_gaps_and_corrections_are_found(spark, tmp_path):
     assert ("S0", "S0c") not in pairs and not any(one.startswith("S5") for one, _ in pairs)
 
 
+def test_twins_among_odd_lines(spark, tmp_path):
+    """Made-up lines: an empty station id, a null line, repeats, and readings that only one station has."""
+    days = [f"200101{day:02}" for day in range(1, 32)]
+    lines = [f"{name},{day},TMIN,{day}" for name in ("", "A", "B") for day in days] + [f"B,{day},TMAX,{day}7" for day in days[:7]]
+    lines += [f"C,{day},TMIN,{day}" for day in days[:29]] + [f"C,{day},TMAX,1" for day in days] + [None, "A", "A,20010101,TMIN,-9999"]
+    folder = write_tables(spark, str(tmp_path / "in"), obs_lines=obs_rows({"/a.csv": lines, "/b.csv": lines}))
+    found = stations.twin_stations(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [("", "A", 31, 31, 31), ("", "B", 31, 38, 31), ("A", "B", 31, 38, 31)]
+    assert_same_rows(found, duck(folder, stations_sql.TWIN_STATIONS_SQL))
+    empty = write_tables(spark, str(tmp_path / "empty"), obs_lines=[])
+    assert stations.twin_stations(spark, empty).collect() == []
+
+
+def test_few_pairs_of_stations_are_sent_to_the_readings(spark, tmp_path):
+    """Two stations with many readings: only the last join, of readings with readings, shuffles."""
+    lines = [f"{name},{1900 + i // 300}{i % 300},TMIN,{i * 7919 % 10007}" for name in "AB" for i in range(20000)]
+    folder = write_tables(spark, str(tmp_path), obs_lines=obs_rows({"/a.csv": lines}))
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        twins = stations.twin_stations(spark, folder)
+        plan = twins._jdf.queryExecution().executedPlan().toString()
+        assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
+        assert [tuple(row) for row in twins.collect()] == [("A", "B", 20000, 20000, 20000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+
+
 def test_neighbours_near_poles_and_the_date_line(spark):
     places = [("north1", 89.9, 0.0), ("north2", 89.9, 180.0), ("north3", 89.9, -90.0), ("pole", 90.0, 77.0), ("east", 10.0, 179.9), ("west", 10.0, -179.9),
               ("line", 10.0, 180.0), ("same", 10.0, -180.0), ("far", 10.0, 179.0), ("south", -90.0, 0.0), ("south2", -89.6, 50.0), ("unknown", None, 1.0)]
