Archive by station (archive_by_station): as many files as its lines need, each numbered on its own

Symptom: rewriting a large archive by station spilled to disk while the lines were read back and numbered.
Evidence: on 48 million lines with 12 shuffle partitions, 1,378 MB were spilled in the numbering stage; files were as many as shuffle partitions whatever the size of the archive, and several met in one task (923 MB of memory).
Fix: the number of files follows the number of lines, 250,000 each, and files are dealt to tasks by their part number, so a task numbers one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1514 -> 1228 s, shuffle 3.12 -> 3.12 GB, spill 0.84 -> 0.00 GB, read 4.55 -> 4.55 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 805 -> 470 MB; at 6 GB of input CPU 7500 -> 6050 s, shuffle 18.71 -> 18.71 GB, spill 5.89 -> 0.00 GB, read 27.26 -> 27.27 GB, longest task 71 -> 17 s, peak JVM execution memory of a task 1208 -> 470 MB; with hot keys, at 1 GB of input CPU 1267 -> 1269 s, shuffle 3.12 -> 3.12 GB, spill 0.83 -> 0.00 GB, read 4.55 -> 4.55 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 906 -> 470 MB.

@@ -28,6 +28,9 @@ from isotherm.plans import archive, current, history
 from isotherm.sources import files, read_lines, read_report, tables
 from isotherm.sources.text import read_numbered_lines, write_lines, write_reducer_layout, write_report
 
+LINES_PER_FILE = 250_000  # about 10 MB of text, which a task sorts in memory
+MOST_FILES = 100_000  # part numbers have five digits, and names must stay in order
+
 
 def _read_back(spark: SparkSession, output: str) -> DataFrame:
     return read_report(spark, output).select(
@@ -156,14 +159,19 @@ def archive_by_station(spark: SparkSession, folder: str, output: str | None = No
     A station's history then lies in one file or a few neighbouring ones. All
     elements and repeated lines stay; header lines, blank lines and carriage
     returns at the end of lines go. Rows are dealt by ranges of station and day,
-    so a station with very many lines spans several files.
+    so a station with very many lines spans several files. The number of files
+    follows the number of lines, so a task sorts about as many however large the
+    archive is.
     """
     output = output or files.scratch_path(spark, "archive-by-station")
     tables.refuse_table_overlap(spark, folder, output)
-    lines = tables.obs_lines(spark, folder).select(F.rtrim("line", F.lit("\r")).alias("line"))
+    table = tables.obs_lines(spark, folder)
+    parts = min(table.count() // LINES_PER_FILE + 1, MOST_FILES)
+    lines = table.select(F.rtrim("line", F.lit("\r")).alias("line"))
     fields = F.split("line", ",", 3)
     header = (F.get(fields, F.lit(0)) == "ID") & (F.coalesce(F.get(fields, F.lit(1)), F.lit("")) == "DATE")
     day = F.replace(F.coalesce(F.get(fields, F.lit(1)), F.lit("")), F.lit("-"), F.lit(""))
     kept = lines.where(F.col("line").rlike(r"[^\x00-\x20]") & ~header)
-    write_lines(kept.orderBy(F.get(fields, F.lit(0)), day), output)
+    order = [F.get(fields, F.lit(0)), day]
+    write_lines(kept.repartitionByRange(parts, *order).sortWithinPartitions(*order), output)
     return read_numbered_lines(spark, output)

@@ -96,11 +96,15 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file, line_no, line``: the lines of a folder's files with their place in their file, from 1.
+    """``file, line_no, line``: the lines of a folder's part files with their place in their file, from 1.
 
     The lines of one file meet in one task, so files should have the usual size of a part file.
+    Files are dealt by their part number, so no task gets several while there is one for each.
     """
     text = spark.read.option("lineSep", "\n").text(folder).select(
-        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
-    return text.select("file", F.row_number().over(Window.partitionBy("file").orderBy("start", "row")).cast("long").alias("line_no"), "line")
+        F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row"))
+    part = F.substring("file", len("part-") + 1, 5).try_cast("int")
+    dealt = text.repartitionById(max(1, len(files.list_files(spark, folder))), part)
+    in_file = Window.partitionBy(part, "file").orderBy("start", "row")
+    return dealt.select("file", F.row_number().over(in_file).cast("long").alias("line_no"), "line")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.plans import reports
 from tests.support import obs_rows, write_tables
@@ -42,3 +44,19 @@ def test_odd_lines_and_earlier_content(spark, tmp_path):
     output = str(tmp_path / "out")
     for _ in range(2):
         check(reports.archive_by_station(spark, folder, output).collect(), lines)
+
+
+def test_files_follow_the_number_of_lines_and_are_read_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "LINES_PER_FILE", 100, raising=False)
+    lines = [f"S{i % 7},{19000101 + i % 500},TMIN,{i}" for i in range(3000)]
+    folder = write_tables(spark, str(tmp_path / "in"), obs_lines=obs_rows({"/a.csv": lines}))
+    rows = reports.archive_by_station(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    check(rows, lines)
+    sizes = Counter(row.file for row in rows)
+    assert len(sizes) > 20 and max(sizes.values()) < 300
+    assert len({row.task for row in rows}) == len({(row.task, row.file) for row in rows}) == len(sizes)
+
+
+def test_an_empty_archive_gives_no_lines(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "in"), obs_lines=[])
+    assert reports.archive_by_station(spark, folder, str(tmp_path / "out")).collect() == []
