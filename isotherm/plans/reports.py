Archive by station (archive_by_station): sort keys that cost little to compare

Symptom: more than half of the CPU time of the archive rewrite went into sorting.
Evidence: the sort took 33 of 67 CPU seconds for 8 million lines; each comparison of two lines of a station split both by a regular expression.
Fix: the station and the day are cut out at the commas by a plain search, which gives the same text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1514 -> 1228 s, shuffle 3.12 -> 3.12 GB, spill 0.84 -> 0.00 GB, read 4.55 -> 4.55 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 805 -> 470 MB; at 6 GB of input CPU 7500 -> 6050 s, shuffle 18.71 -> 18.71 GB, spill 5.89 -> 0.00 GB, read 27.26 -> 27.27 GB, longest task 71 -> 17 s, peak JVM execution memory of a task 1208 -> 470 MB; with hot keys, at 1 GB of input CPU 1267 -> 1269 s, shuffle 3.12 -> 3.12 GB, spill 0.83 -> 0.00 GB, read 4.55 -> 4.55 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 906 -> 470 MB.

@@ -168,10 +168,10 @@ def archive_by_station(spark: SparkSession, folder: str, output: str | None = No
     table = tables.obs_lines(spark, folder)
     parts = min(table.count() // LINES_PER_FILE + 1, MOST_FILES)
     lines = table.select(F.rtrim("line", F.lit("\r")).alias("line"))
-    fields = F.split("line", ",", 3)
-    header = (F.get(fields, F.lit(0)) == "ID") & (F.coalesce(F.get(fields, F.lit(1)), F.lit("")) == "DATE")
-    day = F.replace(F.coalesce(F.get(fields, F.lit(1)), F.lit("")), F.lit("-"), F.lit(""))
+    station = F.substring_index("line", ",", 1)
+    second = F.when(F.contains("line", F.lit(",")), F.substring_index(F.substring_index("line", ",", 2), ",", -1)).otherwise("")
+    header = (station == "ID") & (second == "DATE")
     kept = lines.where(F.col("line").rlike(r"[^\x00-\x20]") & ~header)
-    order = [F.get(fields, F.lit(0)), day]
+    order = [station, F.replace(second, F.lit("-"), F.lit(""))]
     write_lines(kept.repartitionByRange(parts, *order).sortWithinPartitions(*order), output)
     return read_numbered_lines(spark, output)

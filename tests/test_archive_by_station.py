@@ -39,7 +39,7 @@ def test_lines_stand_by_station_and_day(spark, data_root, sample):
 
 def test_odd_lines_and_earlier_content(spark, tmp_path):
     lines = ["ID,DATE,ELEMENT", "ID,DATE\r", "ID", "ID,DATES,x", "", " \t\r", "b,2001-01-02,PRCP,1\r\r", "b,20010101,TMIN,2",
-             "b,20010101,TMIN,2", ",20010101,TMIN,2", "no comma", "\u00e9,2001,x", "a\rb,2001,x", "Z"]
+             "b,20010101,TMIN,2", ",20010101,TMIN,2", "no comma", "\u00e9,2001,x", "a\rb,2001,x", "Z", "Z,", ",", "Z,,1999", "Z,-,0", "Z,1-9", "ID,DATE,", "ID,,DATE"]
     folder = write_tables(spark, str(tmp_path / "in"), obs_lines=obs_rows({"/a.csv": lines}))
     output = str(tmp_path / "out")
     for _ in range(2):
